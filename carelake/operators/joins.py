@@ -14,6 +14,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, keys: Sequence[str],
                    drop: Sequence[str] = ("row_id",), how: str = "inner") -> DataFrame:
     """Attach dimension attributes to each fact row by equal ``keys``; each key appears once.
 
+    Output columns: the fact columns in their order, then the dimension's non-key columns.
+
     ``drop`` names dimension columns removed first (the record id by default, which both sides
     carry). Any other non-key name present on both sides fails the job before it runs.
 
@@ -27,7 +29,9 @@ def join_dimension(fact: DataFrame, dim: DataFrame, keys: Sequence[str],
     clashes = sorted(c for c in dim.columns if c.lower() in fact_names and c.lower() not in key_set)
     if clashes:
         raise ValueError(f"columns present on both sides of the join: {clashes}")
-    return fact.join(dim, list(keys), how)
+    joined = fact.join(dim, list(keys), how)
+    dim_rest = [c for c in dim.columns if c.lower() not in key_set]
+    return joined.select(*[F.col(f"`{c}`") for c in fact.columns + dim_rest])
 
 
 def attribute_to_interval(events: DataFrame, intervals: DataFrame, entity: str,

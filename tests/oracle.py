@@ -14,10 +14,6 @@ TABLES = ("patients", "admissions", "icustays", "d_icd_diagnoses", "diagnoses_ic
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
@@ -27,6 +23,23 @@ def _norm(value):
     return value
 
 
+def _sort_key(row):
+    # Coarse float rounding only orders rows; equality is checked with a tolerance below.
+    return tuple((0, "") if v is None else
+                 (1, round(v, 3)) if isinstance(v, float) and not math.isnan(v) else
+                 (2, repr(v)) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def duck_rows(sql: str, data_dir: str):
     con = duckdb.connect()
     for t in TABLES:
@@ -36,13 +49,17 @@ def duck_rows(sql: str, data_dir: str):
     return rel.columns, rel.fetchall()
 
 
+def assert_same_rows(got_rows, want_rows):
+    got = sorted((tuple(_norm(v) for v in r) for r in got_rows), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_rows), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    if bad:
+        exact_missing = Counter(want) - Counter(got)
+        raise AssertionError(f"{len(bad)} rows differ, e.g. {bad[:3]}; missing e.g. {list(exact_missing)[:3]}")
+
+
 def assert_matches_sql(df, sql: str, data_dir: str):
     cols, expected = duck_rows(sql, data_dir)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
-    want = Counter(tuple(_norm(v) for v in row) for row in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")
+    assert_same_rows(df.collect(), expected)
