@@ -76,7 +76,7 @@ WITH a AS (SELECT DISTINCT HADM_ID AS hadm_id FROM admissions),
 s AS {_STAYS},
 g AS (SELECT hadm_id, count(*) AS icu_stays,
              sum(CASE WHEN intime IS NOT NULL AND outtime IS NOT NULL THEN date_diff('second', intime, outtime) / 3600.0 END) AS icu_hours,
-             (arg_min({'u': first_careunit}, (intime, icustay_id)) FILTER (WHERE intime IS NOT NULL)).u AS first_careunit
+             (arg_min(struct_pack(u := first_careunit), (intime, icustay_id)) FILTER (WHERE intime IS NOT NULL)).u AS first_careunit
       FROM s GROUP BY 1)
 SELECT a.hadm_id, coalesce(g.icu_stays, 0) AS icu_stays, coalesce(g.icu_hours, 0.0) AS icu_hours, g.first_careunit
 FROM a LEFT JOIN g ON a.hadm_id = g.hadm_id
