@@ -190,3 +190,19 @@ SELECT hadm_id, subject_id, CASE WHEN subject_id IS NULL THEN 'null_subject' ELS
 FROM {_FACT} WHERE subject_id IS NULL
    OR subject_id NOT IN (SELECT SUBJECT_ID FROM patients WHERE SUBJECT_ID IS NOT NULL)
 """
+
+
+# Share of each admission-type stratum drawn for review, and the default seed.
+REVIEW_FRACTION = 0.1
+REVIEW_SEED = 20240
+
+
+def admissions_stratified_sample(admissions_fact: DataFrame, fraction: float = REVIEW_FRACTION,
+                                 seed: int = REVIEW_SEED) -> DataFrame:
+    from carelake.operators.sampling import stratified_sample
+
+    return stratified_sample(admissions_fact, F.upper(F.trim("admission_type")), ["hadm_id"], fraction, seed)
+
+
+def run_admissions_stratified_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return admissions_stratified_sample(_fact(spark, source_dir))

@@ -111,3 +111,12 @@ WITH n AS (SELECT ROW_ID, SUBJECT_ID, HADM_ID, trim(CATEGORY) AS category,
            FROM {_NOTES} WHERE coalesce(trim(ISERROR), '') <> '1')
 SELECT ROW_ID AS row_id, SUBJECT_ID AS subject_id, HADM_ID AS hadm_id, category, hits FROM n WHERE hits > 0
 """
+
+
+def run_notes_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the cleaned notes table into the shared working area and return it as stored."""
+    from carelake.session import work_dir
+
+    path = work_dir(spark, "notes-clean")
+    notes_clean(_notes(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

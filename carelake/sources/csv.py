@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from carelake.session import checkpoint_dir
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 # Inferred column types, most specific first, with the accepted text of each.
@@ -44,6 +46,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .schema(with_corrupt).csv(path))
     _check_header(spark, path, schema, multi_line)
+    # Spark refuses queries that touch only the corrupt-record column of a raw CSV scan, so
+    # the parsed result is checkpointed once into the shared folder and both outputs read it.
+    checkpoint_dir(spark)
+    raw = raw.checkpoint(eager=True)
     rows = raw.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     quarantine = raw.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_record"))
     return rows, quarantine
