@@ -70,3 +70,13 @@ def age_band(age) -> Column:
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier), zone-free."""
     return F.timestamp_diff("SECOND", _c(start), _c(end))
+
+
+def event_time(wall_clock) -> Column:
+    """A zone-free wall-clock time as a TIMESTAMP read in UTC, for watermarks and windows.
+
+    Built from its calendar fields, so the result does not depend on the session time zone.
+    """
+    c = _c(wall_clock)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.extract(F.lit("SECOND"), c), F.lit("UTC"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.dedup import dedup_by_key, drop_exact_repeats
+from carelake.operators.dedup import dedup_by_key, dedup_by_keys, drop_exact_repeats
 from carelake.plans.silver import fact_admissions_enriched
 from carelake.session import work_dir
 
@@ -23,6 +23,17 @@ BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
 
 
+def _staged(spark: SparkSession, df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
+    """Write ``df`` to a new staging folder in the shared area and read it back (lineage cut).
+
+    Read with the written schema, so an empty batch gives an empty frame rather than an error.
+    """
+    staging = work_dir(spark, name)
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(BUCKET) if partitioned else writer).parquet(staging)
+    return spark.read.schema(df.schema).parquet(staging)
+
+
 def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -64,9 +75,8 @@ def merge_lowest_record(spark: SparkSession, path: str, batch: DataFrame, key: s
     touched = F.broadcast(tagged.select(BUCKET).distinct())
     affected = stored.join(touched, BUCKET, "left_semi")
     merged = dedup_by_key(affected.unionByName(tagged.select(*stored.columns)), key)
-    staging = work_dir(spark, "merge-staging")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    _dynamic(spark.read.parquet(staging).write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
+    staged = _staged(spark, merged, "merge-staging")
+    _dynamic(staged.write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
     return read_bucketed(spark, path)
 
 
@@ -79,9 +89,7 @@ def append_new_records(spark: SparkSession, path: str, delivery: DataFrame, key:
     fresh = drop_exact_repeats(delivery)
     if _path_exists(spark, path):
         fresh = fresh.join(spark.read.parquet(path).select(key), key, "left_anti")
-    staging = work_dir(spark, "append-staging")
-    fresh.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("append").parquet(path)
+    _staged(spark, fresh, "append-staging", partitioned=False).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -113,9 +121,7 @@ def refresh_enriched(spark: SparkSession, enriched_path: str, admissions_path: s
                .unionByName(stored_adm.join(batch_keys, "hadm_id", "left_semi").select("subject_id"))
                .unionByName(patients_batch.select("subject_id"))
                .filter(F.col("subject_id").isNotNull()).distinct())
-    touched_path = work_dir(spark, "touched-subjects")
-    touched.write.parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
+    touched = _staged(spark, touched, "touched-subjects", partitioned=False)
 
     adm = merge_lowest_record(spark, admissions_path, admissions_batch, "hadm_id", buckets)
     pat = merge_lowest_record(spark, patients_path, patients_batch, "subject_id", buckets)
@@ -126,7 +132,33 @@ def refresh_enriched(spark: SparkSession, enriched_path: str, admissions_path: s
     touched_buckets = F.broadcast(touched.select(key_bucket("subject_id", buckets).alias(BUCKET)).distinct())
     kept = (stored.join(touched_buckets, BUCKET, "left_semi")
                   .join(touched, "subject_id", "left_anti"))
-    staging = work_dir(spark, "refresh-staging")
-    kept.unionByName(recomputed.select(*stored.columns)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    _dynamic(spark.read.parquet(staging).write.mode("overwrite").partitionBy(BUCKET)).parquet(enriched_path)
+    staged = _staged(spark, kept.unionByName(recomputed.select(*stored.columns)), "refresh-staging")
+    _dynamic(staged.write.mode("overwrite").partitionBy(BUCKET)).parquet(enriched_path)
     return read_bucketed(spark, enriched_path)
+
+
+def replace_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
+                   keep: str = "batch", buckets: int = DEFAULT_BUCKETS) -> None:
+    """Upsert ``batch`` rows into the bucketed table at ``path`` by ``keys``.
+
+    ``keep='batch'`` replaces stored rows with the batch's; ``keep='min_<column>'`` keeps, per
+    key, the row with the smaller value of that column. Only touched buckets are rewritten.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    tagged = batch.withColumn(BUCKET, bucket)
+    if not _path_exists(spark, path):
+        tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
+    stored = spark.read.parquet(path)
+    tagged = tagged.select(*stored.columns)
+    touched = F.broadcast(tagged.select(BUCKET).distinct())
+    affected = stored.join(touched, BUCKET, "left_semi")
+    if keep == "batch":
+        merged = affected.join(tagged.select(*keys), keys, "left_anti").unionByName(tagged)
+    elif keep.startswith("min_"):
+        column = keep[len("min_"):]
+        merged = dedup_by_keys(affected.unionByName(tagged), keys, [F.col(column).asc()])
+    else:
+        raise ValueError("keep must be 'batch' or 'min_<column>'")
+    staged = _staged(spark, merged, "upsert-staging")
+    _dynamic(staged.write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
