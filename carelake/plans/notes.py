@@ -120,3 +120,12 @@ def run_notes_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     path = work_dir(spark, "notes-clean")
     notes_clean(_notes(spark, source_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+NOTES_CLEAN_SQL = """
+SELECT DISTINCT ROW_ID AS row_id, SUBJECT_ID AS subject_id, HADM_ID AS hadm_id, trim(CATEGORY) AS category,
+       CHARTTIME AS charttime, STORETIME AS storetime,
+       regexp_replace(regexp_replace(regexp_replace(TEXT, '\\r\\n', '\\n', 'g'), '\\r', '\\n', 'g'),
+                      '^\\s+|\\s+$', '', 'g') AS text
+FROM noteevents WHERE coalesce(trim(ISERROR), '') <> '1'
+"""
