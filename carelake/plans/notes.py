@@ -125,7 +125,7 @@ def run_notes_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 NOTES_CLEAN_SQL = """
 SELECT DISTINCT ROW_ID AS row_id, SUBJECT_ID AS subject_id, HADM_ID AS hadm_id, trim(CATEGORY) AS category,
        CHARTTIME AS charttime, STORETIME AS storetime,
-       regexp_replace(regexp_replace(regexp_replace(TEXT, '\\r\\n', '\\n', 'g'), '\\r', '\\n', 'g'),
+       regexp_replace(regexp_replace(regexp_replace(TEXT, '\\r\\n', chr(10), 'g'), '\\r', chr(10), 'g'),
                       '^\\s+|\\s+$', '', 'g') AS text
 FROM noteevents WHERE coalesce(trim(ISERROR), '') <> '1'
 """

@@ -102,8 +102,9 @@ def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder with every field quoted, so commas, quotes and line breaks survive."""
+    """Write a headed CSV folder with every field quoted, so commas, quotes, line breaks and edge
+    blanks survive; null and empty text are both written as an empty field."""
     (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
-       .option("quoteAll", "true").option("nullValue", None).option("emptyValue", '""')
+       .option("quoteAll", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("nullValue", None).option("emptyValue", '""')
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
        .csv(path))
