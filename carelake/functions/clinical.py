@@ -80,3 +80,9 @@ def event_time(wall_clock) -> Column:
     c = _c(wall_clock)
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
                             F.extract(F.lit("SECOND"), c), F.lit("UTC"))
+
+
+def hour_start(wall_clock) -> Column:
+    """Start of the clock hour of a zone-free wall-clock time, still zone-free."""
+    c = _c(wall_clock)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2**63, to map a signed 64-bit hash onto [0, 1).
+# Number of distinct 64-bit hash values, to map a signed hash onto [0, 1).
 _HASH_SPAN = float(2 ** 64)
 
 

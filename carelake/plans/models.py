@@ -19,7 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.clinical import is_abnormal, stay_days
+from carelake.functions.clinical import is_abnormal
 from carelake.functions.parsing import parse_date
 from carelake.operators.dedup import drop_exact_repeats
 from carelake.plans.silver import dim_patients, fact_admissions, fact_admissions_enriched

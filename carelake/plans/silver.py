@@ -9,7 +9,6 @@ stored patient and admission tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.functions.clinical import age_years, stay_days
 from carelake.functions.sqltext import age, day, stay, ts

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, TimestampNTZType
 
-from carelake.functions.clinical import event_time, is_abnormal
+from carelake.functions.clinical import event_time, hour_start, is_abnormal
 from carelake.plans.incremental import replace_by_key
 
 # Event-time state bounds.
@@ -62,7 +62,7 @@ def hourly_counts_stream(spark: SparkSession, stream: DataFrame, sink: str, chec
     counts = (stream.withColumn("__event_time", event_time("CHARTTIME"))
               .withWatermark("__event_time", watermark)
               .groupBy(F.window("__event_time", "1 hour").alias("w"), F.col("ITEMID").alias("itemid"),
-                       F.date_trunc("hour", "CHARTTIME").alias("window_start"))
+                       hour_start("CHARTTIME").alias("window_start"))
               .agg(F.count("*").alias("results"))
               .select("itemid", "window_start", "results"))
 

@@ -2,7 +2,6 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from carelake.operators.dedup import dedup_by_key
 from carelake.operators.topk import top_cooccurring_pairs
