@@ -63,34 +63,39 @@ def _check_header(spark: SparkSession, path: str, schema: StructType, multi_line
 
 
 def infer_types(text: DataFrame) -> DataFrame:
-    """One row per column of an all-text frame: (column, type), from a single aggregate pass.
+    """One row per column of an all-text frame: (position, column, type), in one aggregate pass.
 
     Empty and null fields are ignored; a column without values is 'string'. Otherwise the type
     is the first of int (32-bit), bigint (64-bit), double, timestamp (``YYYY-MM-DD HH:MM:SS``
     naming a real time) that every value fits, else string.
+
+    The cells are unpivoted to (position, value) and grouped by position, so the five checks
+    are generated once whatever the number of columns, and each map task combines its cells
+    before the small shuffle.
     """
-    checks = []
-    for i, name in enumerate(text.columns):
-        v = F.col(f"`{name}`")
-        present = v.isNotNull() & (v != "")
-        fits = {
-            "int": v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull(),
-            "bigint": v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull(),
-            "double": v.rlike(DOUBLE_PATTERN) & v.try_cast("double").isNotNull(),
-            "timestamp": v.rlike(TIMESTAMP_PATTERN) & v.try_cast("timestamp_ntz").isNotNull(),
-        }
-        checks.append(F.count_if(present).alias(f"n{i}"))
-        for t, ok in fits.items():
-            checks.append(F.count_if(present & ~ok).alias(f"{t}{i}"))
-    stats = text.agg(*checks)
-    entries = []
-    for i, name in enumerate(text.columns):
-        chosen = F.lit("string")
-        for t in reversed(INFERRED_TYPES[:-1]):
-            chosen = F.when(F.col(f"{t}{i}") == 0, F.lit(t)).otherwise(chosen)
-        chosen = F.when(F.col(f"n{i}") == 0, F.lit("string")).otherwise(chosen)
-        entries.append(F.struct(F.lit(i).alias("position"), F.lit(name).alias("column"), chosen.alias("type")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.position", "e.column", "e.type")
+    names = text.columns
+    cells = text.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").alias("v")) for i, c in enumerate(names)
+    ])).alias("cell")).select("cell.position", "cell.v")
+    v = F.col("v")
+    present = v.isNotNull() & (v != "")
+    fits = {
+        "int": v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull(),
+        "bigint": v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull(),
+        "double": v.rlike(DOUBLE_PATTERN) & v.try_cast("double").isNotNull(),
+        "timestamp": v.rlike(TIMESTAMP_PATTERN) & v.try_cast("timestamp_ntz").isNotNull(),
+    }
+    stats = cells.groupBy("position").agg(
+        F.count_if(present).alias("n"), *[F.count_if(present & ~ok).alias(t) for t, ok in fits.items()])
+    # One row per header column, so columns without any cell (a header-only file) still appear.
+    positions = text.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("position"))
+    stats = positions.join(stats, "position", "left")
+    chosen = F.lit("string")
+    for t in reversed(INFERRED_TYPES[:-1]):
+        chosen = F.when(F.col(t) == 0, F.lit(t)).otherwise(chosen)
+    chosen = F.when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit("string")).otherwise(chosen)
+    column = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("position") + 1)
+    return stats.select("position", column.alias("column"), chosen.alias("type")).orderBy("position")
 
 
 def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
