@@ -1,36 +1,195 @@
-"""Gap-based grouping of each entity's time intervals (episodes, readmission chains)."""
+"""Ordered per-entity steps that stay balanced when one entity holds a large share of rows.
+
+A window partitioned by entity sorts each entity's whole timeline in one task. Here rows are
+instead range-partitioned on (entity, start, tie), so a very busy entity is split over several
+tasks. Each task works on its sorted slice with pandas; the only thing that crosses task
+boundaries is a one-row summary per partition (where the slice starts and ends), which the
+driver chains into a carry for the next partition. The result is the same as the window form.
+
+* :func:`gap_groups` numbers intervals into groups (ICU episodes, readmission chains).
+* :func:`next_in_order` attaches the following row of the same entity (next admission).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from carelake.functions.clinical import seconds_between
+from carelake.session import checkpoint_dir
 
+_PID = "__partition"
 
-def gap_groups(df: DataFrame, entity: str, start: str, end: str, tie: str,
-               gap_seconds: int, against: str = "max_end") -> DataFrame:
-    """Number each entity's intervals into groups, adding ``group_id`` (first ``tie`` of the group).
 
-    Rows are taken by ``start``, ties by ``tie``. A row continues the current group when its
-    start is at most ``gap_seconds`` after the reference end, else it opens a new group. The
-    reference end is the latest end of all earlier rows of the entity (``against='max_end'``,
-    overlapping stays merge) or the end of the previous row (``against='previous_end'``).
+def _ordered(df: DataFrame, entity: str, start: str, tie: str, partitions: int | None) -> DataFrame:
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, entity, start, tie).sortWithinPartitions(entity, start, tie)
+    # A reliable checkpoint pins the partitioning, so both passes see the same slices even if
+    # an executor is lost between them.
+    return ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
-    Implemented with running window frames partitioned by entity: one shuffle, no self-join.
-    Each entity's timeline is sorted inside one task; Spark's window operator spills sorted
-    partitions to disk, so a very long timeline is slow but does not fail.
-    """
-    ordered = Window.partitionBy(entity).orderBy(F.col(start), F.col(tie))
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+def _micros(series: pd.Series) -> np.ndarray:
+    return series.to_numpy(dtype="datetime64[us]").astype("int64")
+
+
+def _segments(entities: np.ndarray):
+    """(begin, end) index ranges of consecutive equal entities."""
+    if len(entities) == 0:
+        return []
+    change = np.flatnonzero(pd.Series(entities).ne(pd.Series(entities).shift()).to_numpy())
+    bounds = list(change) + [len(entities)]
+    return [(bounds[i], bounds[i + 1]) for i in range(len(change))]
+
+
+def _group_slice(starts, ends, ties, gap, against, carry):
+    """Group ids for one entity's rows of one slice, given the entity's state before the slice."""
+    n = len(starts)
     if against == "max_end":
-        reference = F.max(end).over(earlier)
-    elif against == "previous_end":
-        reference = F.lag(end).over(ordered)
+        before = np.maximum.accumulate(np.concatenate(([np.iinfo(np.int64).min], ends[:-1])))
+        if carry is not None:
+            before = np.maximum(before, carry["max_end"])
     else:
+        before = np.concatenate(([np.iinfo(np.int64).min], ends[:-1]))
+        if carry is not None:
+            before[0] = carry["last_end"]
+    has_reference = before != np.iinfo(np.int64).min
+    distance = starts - np.where(has_reference, before, starts)
+    new_group = ~has_reference | (distance > gap)
+    labels = pd.Series(ties, dtype="Int64").where(pd.Series(new_group)).ffill()
+    if carry is not None:
+        labels = labels.fillna(carry["group"])
+    groups = labels.to_numpy(dtype="int64") if n else np.array([], dtype="int64")
+    state = {"max_end": int(max(ends.max(), carry["max_end"]) if carry else ends.max()),
+             "last_end": int(ends[-1]), "group": int(groups[-1])}
+    return groups, state
+
+
+def gap_groups(df: DataFrame, entity: str, start: str, end: str, tie: str, gap_seconds: int,
+               against: str = "max_end", partitions: int | None = None) -> DataFrame:
+    """Add ``group_id`` (the ``tie`` of each group's first row) to each entity's intervals.
+
+    Rows are taken by ``start``, ties by ``tie`` (an integer id). A row continues the current
+    group when its start is at most ``gap_seconds`` after the reference end, else it opens a
+    new group. The reference end is the latest end of all earlier rows of the entity
+    (``against='max_end'``: overlapping stays merge) or the previous row's end
+    (``against='previous_end'``). Rows need non-null entity, start and end.
+    """
+    if against not in ("max_end", "previous_end"):
         raise ValueError("against must be 'max_end' or 'previous_end'")
-    starts_group = reference.isNull() | (seconds_between(reference, F.col(start)) > F.lit(gap_seconds))
-    flagged = df.withColumn("__new_group", F.when(starts_group, F.col(tie)))
-    cumulative = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    return (flagged.withColumn("group_id", F.last("__new_group", ignorenulls=True).over(cumulative))
-                   .drop("__new_group"))
+    gap = gap_seconds * 1_000_000
+    ordered = _ordered(df, entity, start, tie, partitions)
+    spark = df.sparkSession
+
+    def summarize(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        entities = pdf[entity].to_numpy()
+        first, last = _segments(entities)[0], _segments(entities)[-1]
+        b, e = last
+        starts, ends, ties = _micros(pdf[start])[b:e], _micros(pdf[end])[b:e], pdf[tie].to_numpy("int64")[b:e]
+        _, local = _group_slice(starts, ends, ties, gap, against, None)
+        if against == "max_end":
+            prefix = np.maximum.accumulate(np.concatenate(([np.iinfo(np.int64).min], ends[:-1])))
+        else:
+            prefix = np.concatenate(([np.iinfo(np.int64).min], ends[:-1]))
+        candidates = np.flatnonzero((np.arange(len(starts)) > 0) & (starts - prefix > gap))
+        cand = candidates[-1] if len(candidates) else None
+        yield pd.DataFrame({
+            "pid": [int(pdf[_PID].iloc[0])], "first_entity": [entities[first[0]]], "last_entity": [entities[-1]],
+            "whole": [first == last], "first_start": [int(starts[0])], "first_tie": [int(ties[0])],
+            "cand_start": [int(starts[cand]) if cand is not None else None],
+            "cand_tie": [int(ties[cand]) if cand is not None else None],
+            "max_end": [int(ends.max())], "last_end": [int(ends[-1])], "group": [local["group"]]})
+
+    entity_type = df.schema[entity].dataType.simpleString()
+    summary_schema = (f"pid int, first_entity {entity_type}, last_entity {entity_type}, whole boolean, "
+                      "first_start long, first_tie long, cand_start long, cand_tie long, max_end long, "
+                      "last_end long, `group` long")
+    summaries = sorted(ordered.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["pid"])
+
+    carries, state = {}, None
+    for s in summaries:
+        carry = state if state is not None and state["entity"] == s["first_entity"] else None
+        carries[s["pid"]] = carry
+        if s["whole"] and carry is not None:
+            reference = carry["max_end"] if against == "max_end" else carry["last_end"]
+            if s["cand_tie"] is not None and (against == "previous_end" or s["cand_start"] - reference > gap):
+                group = s["cand_tie"]
+            elif s["first_start"] - reference > gap:
+                group = s["first_tie"]
+            else:
+                group = carry["group"]
+            state = {"entity": s["last_entity"], "max_end": max(carry["max_end"], s["max_end"]),
+                     "last_end": s["last_end"], "group": group}
+        else:
+            state = {"entity": s["last_entity"], "max_end": s["max_end"], "last_end": s["last_end"],
+                     "group": s["group"]}
+
+    def assign(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        carry = carries.get(int(pdf[_PID].iloc[0]))
+        starts, ends, ties = _micros(pdf[start]), _micros(pdf[end]), pdf[tie].to_numpy("int64")
+        groups = np.empty(len(pdf), dtype="int64")
+        for i, (b, e) in enumerate(_segments(pdf[entity].to_numpy())):
+            groups[b:e], _ = _group_slice(starts[b:e], ends[b:e], ties[b:e], gap, against, carry if i == 0 else None)
+        yield pdf.drop(columns=[_PID]).assign(group_id=groups)
+
+    out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID] + [StructField("group_id", LongType())])
+    del spark
+    return ordered.mapInPandas(assign, out_schema)
+
+
+def next_in_order(df: DataFrame, entity: str, start: str, tie: str, carry_columns: Sequence[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``next_<c>`` for each ``carry_columns`` c: the values of the entity's following row
+    in (start, tie) order, or null for its last row."""
+    ordered = _ordered(df, entity, start, tie, partitions)
+    entity_type = df.schema[entity].dataType.simpleString()
+    fields = {c: df.schema[c].dataType.simpleString() for c in carry_columns}
+
+    def firsts(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        row = pdf.iloc[0]
+        yield pd.DataFrame({"pid": [int(row[_PID])], "entity": [row[entity]], **{c: [row[c]] for c in carry_columns}})
+
+    schema = f"pid int, entity {entity_type}, " + ", ".join(f"`{c}` {t}" for c, t in fields.items())
+    heads = sorted(ordered.mapInPandas(firsts, schema).collect(), key=lambda r: r["pid"])
+    following = {}
+    for current, nxt in zip(heads, heads[1:]):
+        following[current["pid"]] = nxt.asDict()
+
+    def attach(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        after = following.get(int(pdf[_PID].iloc[0]))
+        same_next = (pdf[entity].shift(-1) == pdf[entity]).to_numpy()
+        continues = after is not None and pdf[entity].iloc[-1] == after["entity"]
+        out = pdf.drop(columns=[_PID])
+        for c in carry_columns:
+            values = pdf[c].astype("Int64") if pd.api.types.is_integer_dtype(pdf[c]) else pdf[c]
+            shifted = values.shift(-1).where(same_next)
+            if continues:
+                shifted.iloc[-1] = after[c]
+            out[f"next_{c}"] = shifted
+        yield out
+
+    out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID]
+                            + [StructField(f"next_{c}", df.schema[c].dataType) for c in carry_columns])
+    return ordered.mapInPandas(attach, out_schema)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import age_band, seconds_between, stay_days
 from carelake.functions.sqltext import age, day, stay, ts
-from carelake.operators.sessions import gap_groups
+from carelake.operators.sessions import gap_groups, next_in_order
 from carelake.plans.silver import (
     dim_patients, fact_admissions, fact_admissions_enriched, fact_icustays,
 )
@@ -19,11 +19,10 @@ CHAIN_GAP_SECONDS = READMISSION_DAYS * 86400
 
 def readmissions_30d(admissions_fact: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Each admission with the patient's next admission and whether it began within ``days``."""
-    base = admissions_fact.filter(F.col("subject_id").isNotNull() & F.col("admittime").isNotNull())
-    ordered = Window.partitionBy("subject_id").orderBy("admittime", "hadm_id")
-    nxt = (base.withColumn("next_hadm_id", F.lead("hadm_id").over(ordered))
-               .withColumn("next_admit", F.lead("admittime").over(ordered)))
-    gap = seconds_between("dischtime", "next_admit") / 86400.0
+    base = (admissions_fact.filter(F.col("subject_id").isNotNull() & F.col("admittime").isNotNull())
+            .select("hadm_id", "subject_id", "admittime", "dischtime"))
+    nxt = next_in_order(base, "subject_id", "admittime", "hadm_id", ["hadm_id", "admittime"])
+    gap = seconds_between("dischtime", "next_admittime") / 86400.0
     return nxt.select("hadm_id", "subject_id", "next_hadm_id", gap.alias("gap_days"),
                       F.coalesce(gap <= days, F.lit(False)).alias("readmit_30d"))
 

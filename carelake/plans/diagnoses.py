@@ -214,3 +214,32 @@ SELECT h.SUBJECT_ID AS subject_id, count(*) AS matching_rows, count(DISTINCT h.H
        any_value(f.HADM_ID) AS first_hadm_id
 FROM h LEFT JOIN f ON f.SUBJECT_ID = h.SUBJECT_ID GROUP BY h.SUBJECT_ID
 """
+
+
+def mortality_by_primary_category(diagnoses: DataFrame, admissions_fact: DataFrame) -> DataFrame:
+    """In-hospital death rate per category of the admission's primary diagnosis."""
+    primary = primary_diagnosis(diagnoses).select("hadm_id", icd_category("icd9_code").alias("category"))
+    outcome = admissions_fact.select("hadm_id", "hospital_expire_flag")
+    return (primary.join(outcome, "hadm_id")
+                   .groupBy("category")
+                   .agg(F.count("*").alias("admissions"),
+                        F.count_if(F.col("hospital_expire_flag") == 1).alias("deaths"))
+                   .withColumn("death_rate", F.col("deaths") / F.col("admissions")))
+
+
+def run_mortality_by_primary_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    adm = fact_admissions(read_extract(spark, source_dir, "admissions"))
+    return mortality_by_primary_category(_diagnoses(spark, source_dir), adm)
+
+
+MORTALITY_BY_PRIMARY_CATEGORY_SQL = f"""
+WITH p AS ({PRIMARY_DIAGNOSIS_SQL}),
+a AS (SELECT HADM_ID, HOSPITAL_EXPIRE_FLAG FROM admissions
+      QUALIFY row_number() OVER (PARTITION BY HADM_ID ORDER BY ROW_ID) = 1),
+c AS (SELECT CASE WHEN icd9_code LIKE 'E%' THEN substr(icd9_code, 1, 4) ELSE substr(icd9_code, 1, 3) END AS category,
+             a.HOSPITAL_EXPIRE_FLAG AS flag
+      FROM p JOIN a ON a.HADM_ID = p.hadm_id)
+SELECT category, count(*) AS admissions, count(*) FILTER (WHERE flag = 1) AS deaths,
+       (count(*) FILTER (WHERE flag = 1))::DOUBLE / count(*) AS death_rate
+FROM c GROUP BY 1
+"""

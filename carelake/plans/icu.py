@@ -99,3 +99,36 @@ SELECT subject_id, min(intime) AS episode_start, max(outtime) AS episode_end, co
        arg_min(icustay_id, (intime, icustay_id)) AS first_icustay_id
 FROM g GROUP BY subject_id, grp
 """
+
+
+# ICU stays followed by another stay of the same admission within this many hours count as
+# early ICU readmissions (bounce-backs).
+BOUNCE_BACK_HOURS = 72
+
+
+def icu_readmission_72h(stays: DataFrame, hours: int = BOUNCE_BACK_HOURS) -> DataFrame:
+    """For every ICU stay with both times, the next stay of the same admission and whether it
+    began within ``hours`` of this stay's exit (overlaps count, as negative gaps)."""
+    from pyspark.sql import Window
+
+    timed = stays.filter(F.col("intime").isNotNull() & F.col("outtime").isNotNull())
+    ordered = Window.partitionBy("hadm_id").orderBy("intime", "icustay_id")
+    nxt = (timed.withColumn("next_icustay_id", F.lead("icustay_id").over(ordered))
+                .withColumn("next_intime", F.lead("intime").over(ordered)))
+    gap = seconds_between("outtime", "next_intime") / 3600.0
+    return nxt.select("icustay_id", "hadm_id", "next_icustay_id", gap.alias("gap_hours"),
+                      F.coalesce(gap <= hours, F.lit(False)).alias("readmitted_72h"))
+
+
+def run_icu_readmission_72h(spark: SparkSession, source_dir: str) -> DataFrame:
+    return icu_readmission_72h(_stays(spark, source_dir))
+
+
+ICU_READMISSION_72H_SQL = f"""
+WITH s AS (SELECT * FROM {_STAYS} WHERE intime IS NOT NULL AND outtime IS NOT NULL),
+n AS (SELECT *, lead(icustay_id) OVER w AS next_icustay_id, lead(intime) OVER w AS next_intime FROM s
+      WINDOW w AS (PARTITION BY hadm_id ORDER BY intime, icustay_id))
+SELECT icustay_id, hadm_id, next_icustay_id, date_diff('second', outtime, next_intime) / 3600.0 AS gap_hours,
+       coalesce(date_diff('second', outtime, next_intime) / 3600.0 <= 72, false) AS readmitted_72h
+FROM n
+"""
