@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.clinical import seconds_between
 from carelake.functions.sqltext import ts
-from carelake.operators.sessions import gap_groups
+from carelake.operators.sessions import gap_groups, next_in_order
 from carelake.plans.silver import fact_admissions, fact_icustays
 from carelake.sources.extracts import read_extract
 
@@ -109,12 +109,9 @@ BOUNCE_BACK_HOURS = 72
 def icu_readmission_72h(stays: DataFrame, hours: int = BOUNCE_BACK_HOURS) -> DataFrame:
     """For every ICU stay with both times, the next stay of the same admission and whether it
     began within ``hours`` of this stay's exit (overlaps count, as negative gaps)."""
-    from pyspark.sql import Window
-
-    timed = stays.filter(F.col("intime").isNotNull() & F.col("outtime").isNotNull())
-    ordered = Window.partitionBy("hadm_id").orderBy("intime", "icustay_id")
-    nxt = (timed.withColumn("next_icustay_id", F.lead("icustay_id").over(ordered))
-                .withColumn("next_intime", F.lead("intime").over(ordered)))
+    timed = (stays.filter(F.col("intime").isNotNull() & F.col("outtime").isNotNull())
+             .select("icustay_id", "hadm_id", "intime", "outtime"))
+    nxt = next_in_order(timed, "hadm_id", "intime", "icustay_id", ["icustay_id", "intime"])
     gap = seconds_between("outtime", "next_intime") / 3600.0
     return nxt.select("icustay_id", "hadm_id", "next_icustay_id", gap.alias("gap_hours"),
                       F.coalesce(gap <= hours, F.lit(False)).alias("readmitted_72h"))
