@@ -193,3 +193,49 @@ def next_in_order(df: DataFrame, entity: str, start: str, tie: str, carry_column
     out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID]
                             + [StructField(f"next_{c}", df.schema[c].dataType) for c in carry_columns])
     return ordered.mapInPandas(attach, out_schema)
+
+
+def running_total(df: DataFrame, entity: str, order: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``running_<value>``: the sum of ``value`` over the entity's rows up to and including
+    each row in ``order`` (``order`` must be unique within an entity), split like the above."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    ordered = (df.repartitionByRange(n, entity, order).sortWithinPartitions(entity, order)
+                 .withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True))
+    entity_type = df.schema[entity].dataType.simpleString()
+
+    def tails(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        entities = pdf[entity].to_numpy()
+        b, e = _segments(entities)[-1]
+        yield pd.DataFrame({"pid": [int(pdf[_PID].iloc[0])], "first_entity": [entities[0]],
+                            "last_entity": [entities[-1]], "whole": [b == 0],
+                            "tail_sum": [int(pdf[value].iloc[b:e].sum())]})
+
+    summaries = sorted(ordered.mapInPandas(
+        tails, f"pid int, first_entity {entity_type}, last_entity {entity_type}, whole boolean, tail_sum long").collect(),
+        key=lambda r: r["pid"])
+    carries, state = {}, None
+    for s in summaries:
+        carry = state[1] if state is not None and state[0] == s["first_entity"] else 0
+        carries[s["pid"]] = carry
+        state = (s["last_entity"], carry + s["tail_sum"] if s["whole"] else s["tail_sum"])
+
+    def accumulate(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        carry = carries.get(int(pdf[_PID].iloc[0]), 0)
+        totals = pdf.groupby(pdf[entity].ne(pdf[entity].shift()).cumsum())[value].cumsum().to_numpy("int64")
+        first = _segments(pdf[entity].to_numpy())[0]
+        totals[first[0]:first[1]] += carry
+        yield pdf.drop(columns=[_PID]).assign(**{f"running_{value}": totals})
+
+    out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID]
+                            + [StructField(f"running_{value}", LongType())])
+    return ordered.mapInPandas(accumulate, out_schema)

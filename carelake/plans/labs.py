@@ -15,6 +15,7 @@ from carelake.functions.clinical import is_abnormal, lab_value_kind
 from carelake.functions.sqltext import abnormal, ts
 from carelake.operators.dedup import dedup_by_keys, drop_exact_repeats
 from carelake.operators.joins import attribute_to_interval
+from carelake.operators.sessions import running_total
 from carelake.plans.silver import fact_admissions, fact_icustays
 from carelake.sources.extracts import read_extract
 
@@ -112,18 +113,20 @@ def lab_admission_attribution(lab: DataFrame, admissions_fact: DataFrame) -> Dat
 def lab_median_exact(lab: DataFrame) -> DataFrame:
     """Exact median of numeric results per test.
 
-    Results are first counted per (test, value), so the ordered scan per test runs over its
-    distinct values rather than its rows; the two middle ranks are then located by running sums.
+    Results are first counted per (test, value), so the ordered scan runs over each test's
+    distinct values rather than its rows; running counts come from a range-partitioned pass,
+    so even a test with very many distinct values is split over tasks. The two middle ranks
+    are then located and averaged.
     """
     counts = (lab_records(lab.filter(F.col("VALUENUM").isNotNull()), "ITEMID", "VALUENUM")
               .groupBy("ITEMID", "VALUENUM").agg(F.count("*").alias("c")))
-    ordered = Window.partitionBy("ITEMID").orderBy("VALUENUM")
-    ranked = (counts.withColumn("upto", F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-                    .withColumn("n", F.sum("c").over(Window.partitionBy("ITEMID"))))
+    sizes = counts.groupBy("ITEMID").agg(F.sum("c").alias("n"))
+    ranked = running_total(counts, "ITEMID", "VALUENUM", "c").join(sizes, "ITEMID")
     low_rank = F.floor((F.col("n") + 1) / 2)
     high_rank = F.floor(F.col("n") / 2) + 1
-    holds = lambda r: (F.col("upto") - F.col("c") < r) & (r <= F.col("upto"))
-    return (ranked.groupBy(F.col("ITEMID").alias("itemid"))
+    holds = lambda r: (F.col("running_c") - F.col("c") < r) & (r <= F.col("running_c"))
+    middle = ranked.filter(holds(low_rank) | holds(high_rank))
+    return (middle.groupBy(F.col("ITEMID").alias("itemid"))
                   .agg(F.first("n").alias("numeric_results"),
                        F.max(F.when(holds(low_rank), F.col("VALUENUM"))).alias("low"),
                        F.max(F.when(holds(high_rank), F.col("VALUENUM"))).alias("high"))

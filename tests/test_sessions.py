@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from carelake.operators.sessions import gap_groups, next_in_order
+from carelake.operators.sessions import gap_groups, next_in_order, running_total
 
 BASE = dt.datetime(2150, 1, 1)
 
@@ -60,3 +60,21 @@ def test_next_in_order_matches_brute_force(spark, data, parts):
         for a, b in zip(items, items[1:] + [None]):
             expected[a[1]] = (b[1], b[2]) if b else (None, None)
     assert got == expected
+
+
+counts = st.lists(st.tuples(st.sampled_from([7, 7, 7, 8, 9]), st.integers(0, 1000), st.integers(1, 5)),
+                  min_size=1, max_size=50, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=counts, parts=st.integers(1, 9))
+def test_running_total_matches_brute_force(spark, data, parts):
+    df = spark.createDataFrame(data, "item int, v int, c long")
+    got = {(r["item"], r["v"]): r["running_c"] for r in running_total(df, "item", "v", "c", parts).collect()}
+    expected = {}
+    for item in {d[0] for d in data}:
+        total = 0
+        for _, v, c in sorted(d for d in data if d[0] == item):
+            total += c
+            expected[(item, v)] = total
+    assert got == expected
