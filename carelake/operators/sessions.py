@@ -85,7 +85,6 @@ def gap_groups(df: DataFrame, entity: str, start: str, end: str, tie: str, gap_s
         raise ValueError("against must be 'max_end' or 'previous_end'")
     gap = gap_seconds * 1_000_000
     ordered = _ordered(df, entity, start, tie, partitions)
-    spark = df.sparkSession
 
     def summarize(batches):
         frames = [b for b in batches if len(b)]
@@ -93,7 +92,8 @@ def gap_groups(df: DataFrame, entity: str, start: str, end: str, tie: str, gap_s
             return
         pdf = pd.concat(frames)
         entities = pdf[entity].to_numpy()
-        first, last = _segments(entities)[0], _segments(entities)[-1]
+        segments = _segments(entities)
+        first, last = segments[0], segments[-1]
         b, e = last
         starts, ends, ties = _micros(pdf[start])[b:e], _micros(pdf[end])[b:e], pdf[tie].to_numpy("int64")[b:e]
         _, local = _group_slice(starts, ends, ties, gap, against, None)
@@ -147,7 +147,6 @@ def gap_groups(df: DataFrame, entity: str, start: str, end: str, tie: str, gap_s
         yield pdf.drop(columns=[_PID]).assign(group_id=groups)
 
     out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID] + [StructField("group_id", LongType())])
-    del spark
     return ordered.mapInPandas(assign, out_schema)
 
 

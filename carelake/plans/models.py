@@ -1,7 +1,7 @@
 """Models over the curated tables, trained and applied with Spark ML (distributed end to end).
 
 Splits are by record id (``id % 5 == 0`` is held out), so they are reproducible and need no
-random sampling. Fitted pipelines are saved under a folder passed in, so they can be loaded for
+random sampling. Fitted models are saved under a folder passed in, so they can be loaded for
 scoring elsewhere.
 """
 

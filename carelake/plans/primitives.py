@@ -1,6 +1,6 @@
 """Single-operator jobs over the raw extracts: each applies one reusable step to a whole table.
 
-They are the smallest runnable units of the library and show each operator's contract on real
+They are the smallest runnable units of the library and show each operator's behaviour on real
 extracts: renaming, dropping, typed conversion, de-duplication, dimension joins, stay length and
 age arithmetic.
 """
