@@ -21,6 +21,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large inputs: many shuffle partitions that adaptive execution coalesces towards
+# the advisory size, scan splits of the same size, and skew thresholds for splitting hot join
+# partitions. Pass as ``extra`` to :func:`build_session` on a cluster.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(app_name: str = "carelake", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above."""
