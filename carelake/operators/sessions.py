@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from carelake.session import checkpoint_dir
+from carelake.session import checkpoint_dir, ensure_importable_on_workers
 
 _PID = "__partition"
 
@@ -29,6 +29,7 @@ def _ordered(df: DataFrame, entity: str, start: str, tie: str, partitions: int |
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
+    ensure_importable_on_workers(spark)
     ranged = df.repartitionByRange(n, entity, start, tie).sortWithinPartitions(entity, start, tie)
     # A reliable checkpoint pins the partitioning, so both passes see the same slices even if
     # an executor is lost between them.
@@ -200,6 +201,7 @@ def running_total(df: DataFrame, entity: str, order: str, value: str, partitions
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
+    ensure_importable_on_workers(spark)
     ordered = (df.repartitionByRange(n, entity, order).sortWithinPartitions(entity, order)
                  .withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True))
     entity_type = df.schema[entity].dataType.simpleString()

@@ -71,3 +71,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the shared folder for one run of one job."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_importable_on_workers(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of pandas-based tasks.
+
+    On a cluster the package is expected to be installed on executors or passed with
+    ``--py-files``. In local mode it is zipped once per application and added with
+    ``addPyFile``, so tasks work whatever the working directory of the process.
+    """
+    sc = spark.sparkContext
+    master = sc.master or ""
+    if not master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="carelake-pyfiles-"), "carelake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

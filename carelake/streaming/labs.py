@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType, Time
 
 from carelake.functions.clinical import event_time, hour_start, is_abnormal
 from carelake.plans.incremental import replace_by_key
+from carelake.session import ensure_importable_on_workers
 
 # Event-time state bounds.
 DEDUP_WATERMARK = "14 days"
@@ -127,6 +128,7 @@ def abnormal_alerts_stream(spark: SparkSession, stream: DataFrame, sink: str, ch
     first found and again only if a late result moves it earlier; the sink keeps one row per
     subject, so the final table is independent of arrival order.
     """
+    ensure_importable_on_workers(spark)
     abnormal = (stream.filter(is_abnormal("FLAG"))
                 .withColumn("__event_time", event_time("CHARTTIME"))
                 .withWatermark("__event_time", watermark)
