@@ -33,13 +33,20 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
     return spark.read.options(**csv_options(multi_line)).option("inferSchema", "false").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Read a headed CSV with a declared schema bound by header name.
-
-    Returns (rows, quarantine). A header that does not name the schema's columns fails the
-    read. Lines whose fields do not fit the schema are not returned; they go to the quarantine
-    as ``raw_record`` text.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Read a headed CSV, with a declared schema bound by header name or with inferred types.
+
+    Returns (rows, quarantine). With a schema, a header that does not name the schema's
+    columns fails the read, and lines whose fields do not fit are not returned; they go to the
+    quarantine as ``raw_record`` text. Without a schema, names come from the header and types
+    are inferred from the text as the bronze load does; nothing is quarantined.
     """
+    if schema is None:
+        text = read_csv_text(spark, path, multi_line)
+        types = {r["column"]: r["type"] for r in infer_types(text).collect()}
+        empty = spark.createDataFrame([], StructType([StructField("raw_record", StringType())]))
+        return apply_types(text, types), empty
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
     raw = (spark.read.options(**csv_options(multi_line))
            .option("enforceSchema", "false").option("mode", "PERMISSIVE")

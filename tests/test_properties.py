@@ -41,3 +41,17 @@ def test_pruned_pair_counts_equal_brute_force(spark, data, k):
                 counts[(ordered[x], ordered[y])] = counts.get((ordered[x], ordered[y]), 0) + 1
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
     assert got == [(n + 1, a, b, c) for n, ((a, b), c) in enumerate(ranked)]
+
+
+def test_enriched_holds_exactly_admissions_of_known_patients(spark, odd):
+    from carelake.plans import silver
+
+    adm = silver.run_fact_admissions(spark, odd)
+    pat = silver.run_dim_patients(spark, odd)
+    enriched = silver.fact_admissions_enriched(adm, pat)
+    known = {r["subject_id"] for r in pat.collect() if r["subject_id"] is not None}
+    expected = sorted(r["hadm_id"] for r in adm.collect() if r["subject_id"] in known)
+    assert sorted(r["hadm_id"] for r in enriched.collect()) == expected
+    survivors = {tuple(r) for r in silver.run_fact_admissions(spark, odd).select("row_id", "hadm_id").collect()}
+    raw = {(r["ROW_ID"], r["HADM_ID"]) for r in spark.read.parquet(f"{odd}/admissions.parquet").collect()}
+    assert survivors <= raw

@@ -73,3 +73,11 @@ def test_overwrite_replaces_rows_and_register_keeps_files(spark, folder):
         register_external(spark, "spark_catalog.test_layer.nothing", f"{folder}/missing")
     with pytest.raises(AnalysisException):
         read_table(spark, "spark_catalog.test_layer.no_such_table").schema
+
+
+def test_read_without_schema_infers_types(spark, folder):
+    path = _write(folder, "I.csv", "ROW_ID,WHEN,CODE\n1,2150-01-01 10:00:00,V30\n2,,0389\n")
+    rows, quarantine = read_csv(spark, path, multi_line=False)
+    assert dict(rows.dtypes) == {"ROW_ID": "int", "WHEN": "timestamp_ntz", "CODE": "string"}
+    assert sorted(r["CODE"] for r in rows.collect()) == ["0389", "V30"]
+    assert quarantine.count() == 0
