@@ -129,3 +129,27 @@ SELECT icustay_id, hadm_id, next_icustay_id, date_diff('second', outtime, next_i
        coalesce(date_diff('second', outtime, next_intime) / 3600.0 <= 72, false) AS readmitted_72h
 FROM n
 """
+
+
+def icu_unit_transfers(stays: DataFrame) -> DataFrame:
+    """Per (first unit, last unit) pair: stays, stays that changed unit, and mean hours of those."""
+    timed = F.col("intime").isNotNull() & F.col("outtime").isNotNull()
+    return (stays.groupBy("first_careunit", "last_careunit")
+                 .agg(F.count("*").alias("stays"),
+                      F.count_if(~F.col("first_careunit").eqNullSafe(F.col("last_careunit"))).alias("moved"),
+                      F.avg(F.when(timed, seconds_between("intime", "outtime") / 3600.0)).alias("mean_hours")))
+
+
+def run_icu_unit_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return icu_unit_transfers(_stays(spark, source_dir))
+
+
+ICU_UNIT_TRANSFERS_SQL = f"""
+SELECT first_careunit, last_careunit, count(*) AS stays,
+       count(*) FILTER (WHERE first_careunit IS DISTINCT FROM last_careunit) AS moved,
+       avg(CASE WHEN intime IS NOT NULL AND outtime IS NOT NULL THEN date_diff('second', intime, outtime) / 3600.0 END) AS mean_hours
+FROM (SELECT FIRST_CAREUNIT AS first_careunit, LAST_CAREUNIT AS last_careunit, {ts('INTIME')} AS intime,
+             {ts('OUTTIME')} AS outtime
+      FROM icustays QUALIFY row_number() OVER (PARTITION BY ICUSTAY_ID ORDER BY ROW_ID) = 1)
+GROUP BY 1, 2
+"""

@@ -129,3 +129,34 @@ SELECT DISTINCT ROW_ID AS row_id, SUBJECT_ID AS subject_id, HADM_ID AS hadm_id,
                       '^\\s+|\\s+$', '', 'g') AS text
 FROM noteevents WHERE coalesce(trim(ISERROR), '') <> '1'
 """
+
+
+# De-identification placeholders left in note text, such as [*Name*] or [**Date**].
+PLACEHOLDER_PATTERN = r"\[\*+[^\]\*]*\*+\]"
+
+
+def note_placeholders(notes: DataFrame) -> DataFrame:
+    """De-identification audit: per note category and placeholder kind, occurrences and notes.
+
+    Placeholders are extracted inside the scan and repeats removed over (note, category,
+    placeholder list), so the text itself is never shuffled.
+    """
+    per_note = drop_exact_repeats(notes.select(
+        "ROW_ID", F.trim("CATEGORY").alias("category"),
+        F.regexp_extract_all("TEXT", F.lit(PLACEHOLDER_PATTERN), 0).alias("found")))
+    kinds = (per_note.select("ROW_ID", "category", F.explode("found").alias("placeholder"))
+             .withColumn("kind", F.regexp_replace("placeholder", r"[\[\]\*]", "")))
+    return kinds.groupBy("category", "kind").agg(F.count("*").alias("occurrences"),
+                                                 F.countDistinct("ROW_ID").alias("notes"))
+
+
+def run_note_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return note_placeholders(_notes(spark, source_dir))
+
+
+NOTE_PLACEHOLDERS_SQL = """
+WITH n AS (SELECT DISTINCT * FROM noteevents),
+p AS (SELECT ROW_ID, trim(CATEGORY) AS category, unnest(regexp_extract_all(TEXT, '\\[\\*+[^\\]\\*]*\\*+\\]')) AS placeholder FROM n),
+k AS (SELECT ROW_ID, category, regexp_replace(placeholder, '[\\[\\]\\*]', '', 'g') AS kind, count(*) AS hits FROM p GROUP BY 1, 2, 3)
+SELECT category, kind, CAST(sum(hits) AS BIGINT) AS occurrences, count(*) AS notes FROM k GROUP BY 1, 2
+"""

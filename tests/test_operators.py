@@ -81,3 +81,19 @@ def test_text_helpers(spark):
     assert row["hits"] == 4
     special = spark.createDataFrame([("a.b a.b axb",)], "t string").select(count_occurrences("t", "a.b")).first()[0]
     assert special == 2
+
+
+def test_strict_date_and_int_casts_fail_on_bad_text(spark):
+    dates = spark.createDataFrame([("2100-03-01",), ("2100-02-29",)], "dob string")
+    with pytest.raises(PySparkException, match="dob"):
+        cast_dates(dates, ["DOB"]).collect()
+    ints = spark.createDataFrame([("12",), ("<5",)], "value string")
+    with pytest.raises(PySparkException, match="value"):
+        cast_ints(ints, ["value"]).collect()
+    assert [r["value"] for r in cast_ints(ints.filter("value = '12'"), ["value"]).collect()] == [12]
+
+
+def test_unknown_on_error_mode_is_rejected(spark):
+    df = spark.createDataFrame([("1",)], "v string")
+    with pytest.raises(ValueError):
+        cast_ints(df, ["v"], on_error="skip")

@@ -18,6 +18,8 @@ CASES = [
     (icu.run_icu_daily_census, icu.ICU_DAILY_CENSUS_SQL),
     (icu.run_icu_episodes, icu.ICU_EPISODES_SQL),
     (icu.run_icu_readmission_72h, icu.ICU_READMISSION_72H_SQL),
+    (icu.run_icu_unit_transfers, icu.ICU_UNIT_TRANSFERS_SQL),
+    (notes.run_note_placeholders, notes.NOTE_PLACEHOLDERS_SQL),
     (diagnoses.run_mortality_by_primary_category, diagnoses.MORTALITY_BY_PRIMARY_CATEGORY_SQL),
     (admissions.run_readmissions_30d, admissions.READMISSIONS_30D_SQL),
     (admissions.run_admission_chains, admissions.ADMISSION_CHAINS_SQL),
