@@ -39,27 +39,34 @@ def top_cooccurring_pairs(memberships: DataFrame, group: str, item: str, k: int,
         limit = first_guess
         while True:
             candidates = ranked_items.limit(limit).select("i")
-            pairs = _pair_counts(members, candidates)
+            pairs = _pair_counts(members, candidates, limit)
             best = pairs.orderBy(F.desc("groups"), "item_a", "item_b").limit(k).cache()
             rows = best.count()
             total_items = item_counts.count()
             if rows < k:
                 if limit >= total_items:
                     return _ranked(best)
+                best.unpersist()
                 limit = total_items
                 continue
             kth = best.agg(F.min("groups")).first()[0]
             needed = item_counts.filter(F.col("n") >= kth).count()
             if needed <= limit:
                 return _ranked(best)
+            best.unpersist()
             limit = needed
     finally:
         item_counts.unpersist()
 
 
-def _pair_counts(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    # Candidate items are at most a few thousand names: a bounded broadcast.
-    kept = members.join(F.broadcast(candidates), "i")
+# Largest candidate list sent to every task; beyond it the candidates are joined by shuffle.
+MAX_BROADCAST_CANDIDATES = 100_000
+
+
+def _pair_counts(members: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
+    # The candidate list has at most ``limit`` rows, so its broadcast size is known in advance.
+    side = F.broadcast(candidates) if limit <= MAX_BROADCAST_CANDIDATES else candidates
+    kept = members.join(side, "i")
     per_group = kept.groupBy("g").agg(F.array_sort(F.collect_list("i")).alias("items"))
     pairs = per_group.select(F.explode(F.expr(
         "flatten(transform(items, (a, n) -> transform(slice(items, n + 2, size(items)), b -> struct(a AS item_a, b AS item_b))))"

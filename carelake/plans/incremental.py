@@ -10,6 +10,7 @@ never overwrites files it is still reading and a retried task cannot observe hal
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +53,22 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table with data files exists at ``path``.
+
+    A missing folder, or one holding no data files yet (an empty first write), is new. Any
+    other failure to read propagates, so a storage hiccup can never make a merge start over.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return False
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
 
 
 def merge_lowest_record(spark: SparkSession, path: str, batch: DataFrame, key: str,
