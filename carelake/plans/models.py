@@ -59,19 +59,21 @@ def mortality_features(enriched: DataFrame) -> DataFrame:
         "los_f": F.coalesce(F.col("length_of_stay_days"), F.lit(-1)).cast("double"),
         "los_missing": F.col("length_of_stay_days").isNull().cast("double"),
         "chart_f": F.coalesce(F.col("has_chartevents_data"), F.lit(0)).cast("double"),
-        "diagnosis_text": F.coalesce(F.lower(F.col("diagnosis")), F.lit("")),
         "label": F.col("hospital_expire_flag").cast("double"),
     })
 
 
 def train_mortality_model(features: DataFrame, model_path: str) -> PipelineModel:
+    """Logistic regression on one-hot admission attributes, capped age and stay length.
+
+    Free-text diagnosis tokens were left out: on small cohorts they overfit and lowered the
+    held-out ROC area.
+    """
     cats, cat_vecs = _categorical_stages(ADMISSION_CATEGORIES)
-    tokens = RegexTokenizer(inputCol="diagnosis_text", outputCol="dx_tokens", pattern=r"[^a-z0-9]+")
-    tf = HashingTF(inputCol="dx_tokens", outputCol="dx_tf", numFeatures=1 << 12)
-    assemble = VectorAssembler(inputCols=cat_vecs + ["dx_tf", "age_f", "los_f", "los_missing", "chart_f"],
+    assemble = VectorAssembler(inputCols=cat_vecs + ["age_f", "los_f", "los_missing", "chart_f"],
                                outputCol="features")
     lr = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=cats + [tokens, tf, assemble, lr]).fit(features.filter(~held_out("hadm_id")))
+    model = Pipeline(stages=cats + [assemble, lr]).fit(features.filter(~held_out("hadm_id")))
     model.write().overwrite().save(model_path)
     return model
 
