@@ -124,13 +124,18 @@ def refresh_enriched(spark: SparkSession, enriched_path: str, admissions_path: s
     """Merge new admission and patient records, then recompute enriched rows of touched subjects.
 
     A subject is touched when a batch admission names it, when a batch record re-assigns one of
-    its stored admissions, or when a batch patient record carries it. Only buckets of touched
+    its stored admissions, or when a batch patient record carries it. Rerunning after an
+    interruption gives the same table. Only buckets of touched
     subjects are rewritten in the enriched table; the result equals a full rebuild.
     """
     stored_adm = read_bucketed(spark, admissions_path)
+    stored_enriched = read_bucketed(spark, enriched_path)
     batch_keys = admissions_batch.select("hadm_id").distinct()
+    # The enriched rows of batch admissions name their current patient even if the admission
+    # merge already ran in an interrupted earlier attempt, so a rerun still finds every subject.
     touched = (admissions_batch.select("subject_id")
                .unionByName(stored_adm.join(batch_keys, "hadm_id", "left_semi").select("subject_id"))
+               .unionByName(stored_enriched.join(batch_keys, "hadm_id", "left_semi").select("subject_id"))
                .unionByName(patients_batch.select("subject_id"))
                .filter(F.col("subject_id").isNotNull()).distinct())
     touched = _staged(spark, touched, "touched-subjects", partitioned=False)
