@@ -33,6 +33,20 @@ MIN_RESULTS_FOR_RATE = 100
 OUTLIER_Z = 4.0
 
 
+def store_lab_results(lab: DataFrame, name: str, buckets: int, path: str | None = None,
+                      fmt: str = "parquet") -> None:
+    """Store lab results as a catalog table bucketed and sorted by record id.
+
+    Repeats share their record id, so on this table the repeat removal at the start of every
+    lab report is already satisfied by the scan's partitioning and needs no shuffle; only the
+    per-test partial aggregates move between tasks.
+    """
+    writer = lab.write.format(fmt).mode("overwrite").bucketBy(buckets, "ROW_ID").sortBy("ROW_ID")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
 def lab_records(lab: DataFrame, *columns: str) -> DataFrame:
     """One row per record id, over the record id and the named columns only."""
     return drop_exact_repeats(lab.select("ROW_ID", *columns))

@@ -89,26 +89,33 @@ def _check_inputs(spark: SparkSession, raw_dir: str, files: Sequence[str]) -> di
     return versions
 
 
-def _load_one(spark: SparkSession, raw_dir: str, file_name: str, target: Target, version: str) -> int:
+def _load_one(spark: SparkSession, raw_dir: str, file_name: str, target: Target, version: str,
+              bucket_by: tuple[str, int] | None = None) -> int:
     path = f"{raw_dir.rstrip('/')}/{file_name}"
     text = read_csv_text(spark, path, multi_line=file_name in FREE_TEXT_FILES)
     types = {r["column"]: r["type"] for r in infer_types(text).collect()}
     name = target.table("bronze", bronze_table_name(file_name))
-    overwrite_table(apply_types(text, types), name, target.fmt, target.location("bronze", bronze_table_name(file_name)))
+    overwrite_table(apply_types(text, types), name, target.fmt, target.location("bronze", bronze_table_name(file_name)),
+                    bucket_by=bucket_by)
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_VERSION_PROPERTY}' = '{version}')")
     return read_table(spark, name).count()
 
 
 def load_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
-                files: Sequence[str] = DEFAULT_MANIFEST, external_location: str | None = None) -> DataFrame:
-    """Load every manifest file into its bronze table; returns (table, rows) per table written."""
+                files: Sequence[str] = DEFAULT_MANIFEST, external_location: str | None = None,
+                bucketing: dict[str, tuple[str, int]] | None = None) -> DataFrame:
+    """Load every manifest file into its bronze table; returns (table, rows) per table written.
+
+    ``bucketing`` maps a file name to (column, buckets) to store that table bucketed, e.g.
+    ``{"LABEVENTS.csv": ("ROW_ID", 512)}`` so lab reports remove repeats without a shuffle.
+    """
     versions = _check_inputs(spark, raw_dir, files)
     create_layers(spark, target)
     if external_location:
         register_external(spark, target.table("bronze", "raw_data"), external_location, target.fmt)
     written = []
     for f in files:
-        rows = _load_one(spark, raw_dir, f, target, versions[f])
+        rows = _load_one(spark, raw_dir, f, target, versions[f], (bucketing or {}).get(f))
         written.append((target.display_name("bronze", bronze_table_name(f)), rows))
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
 

@@ -62,11 +62,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None,
-                    partition_by: list[str] | None = None) -> None:
-    """Create the table or replace all its rows and its schema with ``df``."""
+                    partition_by: list[str] | None = None, bucket_by: tuple[str, int] | None = None) -> None:
+    """Create the table or replace all its rows and its schema with ``df``.
+
+    ``bucket_by=(column, n)`` stores it in ``n`` buckets sorted by ``column``, so later
+    aggregations and joins on that column skip their shuffle.
+    """
     writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        column, buckets = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

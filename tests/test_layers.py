@@ -57,3 +57,12 @@ def test_external_raw_table_is_registered_when_a_location_is_given(spark, raw_di
     target = Target(root=root, bronze="b_ext", silver="s_ext", gold="g_ext")
     layers.load_bronze(spark, raw_dir, target, ["PATIENTS.csv"], external_location=f"{root}/external")
     assert spark.table("spark_catalog.b_ext.raw_data").count() == 1
+
+
+def test_bronze_table_can_be_stored_bucketed(spark, raw_dir):
+    target = Target(root=tempfile.mkdtemp(prefix="carelake-lake-"), bronze="b_bucket", silver="s_bucket", gold="g_bucket")
+    layers.load_bronze(spark, raw_dir, target, ["LABEVENTS.csv"], bucketing={"LABEVENTS.csv": ("row_id", 4)})
+    detail = {r["col_name"]: r["data_type"] for r in spark.sql(
+        "DESCRIBE TABLE EXTENDED spark_catalog.b_bucket.labevents_raw").collect()}
+    assert detail.get("Num Buckets") == "4"
+    assert spark.table("spark_catalog.b_bucket.labevents_raw").count() == 2

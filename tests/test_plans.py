@@ -29,3 +29,22 @@ def test_lab_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(labs.run_lab_abnormal_rate(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "VALUEUOM" not in scan and "VALUE," not in scan and "FLAG" in scan
+
+
+def test_bucketed_lab_table_removes_repeats_without_a_shuffle(spark, sf001):
+    import tempfile
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS spark_catalog.lab_store")
+    name = "spark_catalog.lab_store.labevents_bucketed"
+    raw = spark.read.parquet(f"{sf001}/labevents.parquet")
+    labs.store_lab_results(raw, name, 8, path=tempfile.mkdtemp(prefix="carelake-bucketed-") + "/t")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        bucketed = _plan(labs.lab_abnormal_rate(spark.table(name)))
+        unbucketed = _plan(labs.lab_abnormal_rate(raw))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert bucketed.count("Exchange hashpartitioning") == 1
+    assert unbucketed.count("Exchange hashpartitioning") == 2
+    same = sorted(tuple(r) for r in labs.lab_abnormal_rate(spark.table(name)).collect())
+    assert same == sorted(tuple(r) for r in labs.lab_abnormal_rate(raw).collect())
