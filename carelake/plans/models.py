@@ -125,7 +125,9 @@ def length_of_stay_model(enriched: DataFrame, lab: DataFrame, admissions_fact: D
         "early_results_f": F.coalesce("early_results", F.lit(0)).cast("double"),
         "early_abnormal_f": F.coalesce("early_abnormal_share", F.lit(0.0)),
         "early_tests_f": F.coalesce("early_tests", F.lit(0)).cast("double"),
-        "label": F.col("length_of_stay_days").cast("double"),
+        # Stays have extreme outliers (years-long records); the model fits log(1 + days) with
+        # negative stays clipped to zero, and predictions are mapped back to days.
+        "label": F.log1p(F.greatest(F.col("length_of_stay_days"), F.lit(0)).cast("double")),
     }).filter(F.col("label").isNotNull())
     cats, cat_vecs = _categorical_stages(ADMISSION_CATEGORIES)
     assemble = VectorAssembler(inputCols=cat_vecs + ["age_f", "early_results_f", "early_abnormal_f", "early_tests_f"],
@@ -134,7 +136,7 @@ def length_of_stay_model(enriched: DataFrame, lab: DataFrame, admissions_fact: D
     model = Pipeline(stages=cats + [assemble, gbt]).fit(base.filter(~held_out("hadm_id")))
     model.write().overwrite().save(model_path)
     return model.transform(base.filter(held_out("hadm_id"))).select(
-        "hadm_id", F.col("prediction").alias("predicted_los_days"), "length_of_stay_days")
+        "hadm_id", F.expm1("prediction").alias("predicted_los_days"), "length_of_stay_days")
 
 
 def patient_lab_profiles(lab: DataFrame, items: DataFrame) -> DataFrame:
