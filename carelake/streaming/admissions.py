@@ -11,7 +11,7 @@ from carelake.plans.silver import fact_admissions
 
 
 def admissions_upsert_stream(spark: SparkSession, landing: str, schema: StructType, table_path: str,
-                             checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+                             checkpoint: str, files_per_batch: int = 100) -> StreamingQuery:
     """Merge each arriving batch into the bucketed fact table by hadm_id (lowest record id wins).
 
     The merge is idempotent, so a batch replayed after a restart leaves the same table, and

@@ -28,8 +28,9 @@ ALERT_WINDOW_MICROS = 24 * 3600 * 1_000_000
 ALERT_MIN_EARLIER = 2
 
 
-def lab_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Arriving Parquet files under ``landing`` (a folder or glob), oldest first."""
+def lab_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
+    """Arriving Parquet files under ``landing`` (a folder or glob), oldest first, at most
+    ``files_per_batch`` files per micro-batch so a backlog is taken in bounded steps."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))
 
