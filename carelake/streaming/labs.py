@@ -111,10 +111,14 @@ def _alert_step(key, batches, state):
     changed = candidate is not None and (alert is None or candidate < alert)
     if changed:
         alert = candidate
+    # Only results before the current alert can still move it earlier, and only results within
+    # reach of late data can still matter. Without an alert no three results share 24 hours, so
+    # either way the state holds about two results per day of the lateness horizon.
     watermark = state.getCurrentWatermarkMs() * 1000
-    if watermark > 0:
-        keep = [i for i, t in enumerate(times) if t >= watermark - ALERT_WINDOW_MICROS]
-        times, ids = [times[i] for i in keep], [ids[i] for i in keep]
+    floor = watermark - ALERT_WINDOW_MICROS if watermark > 0 else None
+    keep = [i for i, t in enumerate(times)
+            if (alert is None or t < alert) and (floor is None or t >= floor)]
+    times, ids = [times[i] for i in keep], [ids[i] for i in keep]
     state.update((times, ids, alert))
     if changed:
         yield pd.DataFrame({"subject_id": [subject], "alert_time": [pd.Timestamp(alert, unit="us")]})
@@ -124,8 +128,9 @@ def abnormal_alerts_stream(spark: SparkSession, stream: DataFrame, sink: str, ch
                            watermark: str = ALERT_WATERMARK) -> StreamingQuery:
     """Alert per subject at the first abnormal result with two more in the 24 hours before it.
 
-    A custom stateful operator (pandas, per subject): the state holds the subject's abnormal
-    results still within reach of late data plus the current alert. An alert is emitted when
+    A custom stateful operator (pandas, per subject): the state holds the current alert and
+    the subject's abnormal results that could still move it earlier (before the alert, within
+    reach of late data), a bounded handful per subject however busy the subject is. An alert is emitted when
     first found and again only if a late result moves it earlier; the sink keeps one row per
     subject, so the final table is independent of arrival order.
     """

@@ -3,7 +3,11 @@
 import datetime as dt
 import tempfile
 
-from carelake.streaming.labs import dedup_stream, ingest_to_bronze, lab_stream
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from carelake.streaming.labs import _alert_step, dedup_stream, earliest_alert, ingest_to_bronze, lab_stream
 
 SCHEMA = ("ROW_ID long, SUBJECT_ID long, HADM_ID long, ITEMID long, CHARTTIME timestamp_ntz, VALUE string, "
           "VALUENUM double, VALUEUOM string, FLAG string")
@@ -37,3 +41,52 @@ def test_ingest_and_dedup_survive_a_restart(spark):
     assert bronze == sorted(r[0] for d in DELIVERIES for r in d)
     unique = sorted(r["ROW_ID"] for r in spark.read.parquet(f"{base}/unique").collect())
     assert unique == [1, 2, 3, 4]
+
+
+
+
+class _State:
+    """Minimal stand-in for Spark's per-group state, driven by the test."""
+
+    def __init__(self):
+        self.value, self.watermark_ms = None, 0
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+
+HOUR_US = 3600 * 1_000_000
+
+
+@settings(max_examples=60, deadline=None)
+@given(hours=st.lists(st.integers(0, 400), min_size=1, max_size=30), seed=st.randoms(use_true_random=False),
+       cuts=st.integers(1, 6))
+def test_alert_state_gives_the_earliest_alert_in_any_arrival_order(hours, seed, cuts):
+    rows = [(i + 1, h * HOUR_US) for i, h in enumerate(hours)]
+    arrival = rows[:]
+    seed.shuffle(arrival)
+    # Late arrivals are bounded: keep each row within 10 days of the latest seen before it.
+    arrival.sort(key=lambda r: r[1] // (240 * HOUR_US))
+    state, emitted = _State(), []
+    size = max(1, len(arrival) // cuts)
+    latest = None
+    for start in range(0, len(arrival), size):
+        batch = arrival[start:start + size]
+        frame = pd.DataFrame({"ROW_ID": [r[0] for r in batch], "t": [r[1] for r in batch]})
+        for out in _alert_step((42,), iter([frame]), state):
+            emitted.append(int(out["alert_time"].iloc[0].value // 1000))
+        latest = max([latest or 0] + [r[1] for r in batch])
+        state.watermark_ms = (latest - 264 * HOUR_US) // 1000
+    expected = earliest_alert([r[1] for r in rows], [r[0] for r in rows])
+    assert (min(emitted) if emitted else None) == expected
