@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import seconds_between
 from carelake.functions.sqltext import ts
 from carelake.operators.sessions import gap_groups, next_in_order
-from carelake.plans.silver import fact_admissions, fact_icustays
+from carelake.plans.silver import fact_icustays
 from carelake.sources.extracts import read_extract
 
 # Stays starting within this many seconds of the episode's latest exit join the episode.
@@ -56,7 +56,10 @@ def _stays(spark, source_dir):
 
 
 def run_icu_stays_per_admission(spark: SparkSession, source_dir: str) -> DataFrame:
-    return icu_stays_per_admission(_stays(spark, source_dir), fact_admissions(read_extract(spark, source_dir, "admissions")))
+    # The fact table holds one row per admission id, so its ids are the distinct raw ids; a hash
+    # distinct gives them without the ordered de-duplication of whole records.
+    admission_ids = read_extract(spark, source_dir, "admissions").select(F.col("HADM_ID").alias("hadm_id")).distinct()
+    return icu_stays_per_admission(_stays(spark, source_dir), admission_ids)
 
 
 def run_icu_daily_census(spark: SparkSession, source_dir: str) -> DataFrame:
