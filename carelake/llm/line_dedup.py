@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import ascii_lower, read
+from carelake.llm.tables import ascii_lower, read, stored
 from carelake.session import work_dir
 
 EDGE_SPACE = " \t\n\x0b\x0c\r"
@@ -63,12 +63,6 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    folder = work_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 6) -> DataFrame:
     """Documents with ``text`` freed of repeated lines, plus ``n_lines`` (before) and ``n_dropped``.
 
@@ -86,9 +80,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     lines = (docs.where("doc_id IS NOT NULL").select("doc_id", version.alias("_version"), F.posexplode(keys).alias("at", "line"))
              .where(F.length("line") >= min_chars)
              .select("doc_id", "_version", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
-    lines = _stored(lines, "line-hashes")
+    lines = stored(lines, "line-hashes")
     common = lines.groupBy(*HASH).agg(F.count_distinct("doc_id").alias("n")).where(F.col("n") >= min_docs).select(*HASH)
-    common = _stored(lines.join(common, HASH), "common-lines")
+    common = stored(lines.join(common, HASH), "common-lines")
     steps = [i / batches for i in range(1, batches)]
     edges = sorted(set(common.agg(F.percentile_approx("doc_id", steps)).first()[0] or [])) if steps else []
     runs = LineRuns(spark)

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import read
-from carelake.session import work_dir
+from carelake.llm.tables import read, stored
 
 SEARCH_PARTS, SEARCH_PASSES = 32, 6
 
@@ -57,9 +56,7 @@ def source_weights(docs: DataFrame, max_repeats: float | None = 2.0, entropy: fl
     tokens have weight 0 and are used once, or not at all under a budget below the corpus size.
     """
     tokens = docs.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    folder = work_dir(docs.sparkSession, "source-tokens")
-    tokens.write.parquet(folder)
-    tokens = docs.sparkSession.read.schema(tokens.schema).parquet(folder)
+    tokens = stored(tokens, "source-tokens")
     total = tokens.agg(F.sum("tokens")).first()[0] or 0
     shares = tokens.where("tokens > 0").select("source", (F.col("tokens") / F.lit(float(max(total, 1)))).alias("share"))
     exponent = _fit_exponent(shares, max_repeats, entropy)
@@ -91,9 +88,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
     rows = rows.withColumns({"_source": F.coalesce(F.concat(F.lit("="), F.col("row.source")), F.lit("")), "_rank": rank,
                              "_block": F.pmod(F.xxhash64(F.lit(seed + 1), F.col("row.doc_id")), F.lit(blocks))})
     slim = (rows.groupBy("_source", "_block", "_rank").agg(F.sum(word_tokens(F.col("row.text"))).alias("tokens")))
-    folder = work_dir(docs.sparkSession, "mix-tokens")
-    slim.write.parquet(folder)
-    slim = docs.sparkSession.read.schema(slim.schema).parquet(folder)
+    slim = stored(slim, "mix-tokens")
     weights = source_weights(slim.withColumnRenamed("_source", "source"), max_repeats, entropy, budget)
     weights = weights.select(F.col("source").alias("_source"), F.floor("epochs").alias("_whole"),
                              (F.col("epochs") - F.floor("epochs")).alias("_part"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.session import work_dir
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -20,3 +22,11 @@ def ascii_lower(text: Column) -> Column:
 def unit_hash(*columns: Column) -> Column:
     """A number strictly between 0 and 1 that depends only on the values given."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11).cast("double") + 0.5) / F.lit(float(2 ** 53))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared folder and read it back, so later steps don't compute it again
+    and survive lost executors."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
