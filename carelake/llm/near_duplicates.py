@@ -29,6 +29,10 @@ CELL_BITS = 18
 # single edits to a widely copied text from outweighing all that the copies share.
 RARITY = 0.25
 SLICE_BYTES = 1 << 20
+# An element's lowest bits hold its weight in steps of 1/3000, so it travels as one number.
+WEIGHT_BITS, WEIGHT_STEPS = 12, 3000
+# Hashed set of the documents to compare, 2 MB at any size: others are skipped before any shuffle.
+FILTER_BITS = 24
 TILE_DOCS, TILE_ELEMENTS = 2048, 2_000_000
 
 
@@ -47,6 +51,10 @@ def shingles(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return mix(out), starts
 
 
+def weights_of(hashes: np.ndarray) -> np.ndarray:
+    return ((hashes & np.uint64((1 << WEIGHT_BITS) - 1)).astype(np.float32)) / WEIGHT_STEPS
+
+
 def elements(words: np.ndarray, rows: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Element hashes (sorted in each row), their weights, and where rows start.
 
@@ -61,7 +69,9 @@ def elements(words: np.ndarray, rows: np.ndarray, rarity: np.ndarray) -> tuple[n
     times = np.arange(len(key)) - np.repeat(new, np.diff(np.r_[new, len(key)])) + 1
     shingle = (key << bits) & ~np.uint64(0xFFFF)  # 48 bits of the hash, whatever the number of rows
     weight = np.where(times == 1, 1.0, np.log(times) - np.log(np.maximum(times - 1, 1))) * rarity[(shingle >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-    return mix(shingle + times.astype(np.uint64)), weight.astype(np.float32), starts
+    code = np.clip(np.round(weight * WEIGHT_STEPS), 1, (1 << WEIGHT_BITS) - 1).astype(np.uint64)
+    hashes = mix(shingle + times.astype(np.uint64)) >> np.uint64(WEIGHT_BITS) << np.uint64(WEIGHT_BITS) | code
+    return hashes, weights_of(hashes), starts
 
 
 @lru_cache(maxsize=1)
@@ -149,23 +159,35 @@ def _sketch_column(rarity: np.ndarray):
     return sketch
 
 
-def _element_column(rarity: np.ndarray):
-    @F.arrow_udf("hashes array<long>, weights array<float>")
-    def weigh(texts: pa.Array) -> pa.Array:
-        data, offsets = utf8(texts)
-        hashes, weight, starts = elements(*word_hashes(data, offsets), rarity)
-        at = pa.array(starts, pa.int32())
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(at, pa.array(hashes.view(np.int64))), pa.ListArray.from_arrays(at, pa.array(weight))], ["hashes", "weights"])
+def _members_filter(ids: DataFrame) -> np.ndarray:
+    """Bits of the cells that the hashed ids fall into."""
+    cell = F.shiftrightunsigned(F.xxhash64("id"), 64 - FILTER_BITS)
+    rows = (ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("bits")).toArrow())
+    words = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return words.view(np.uint64)
+
+
+def _element_column(rarity: np.ndarray, wanted: np.ndarray):
+    """Elements of the documents in ``wanted`` (and of a few more); null for the others."""
+    @F.arrow_udf("array<long>")
+    def list_elements(id_hash: pa.Array, texts: pa.Array) -> pa.Array:
+        cell = id_hash.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        chosen = (wanted[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
+        hashes, _, starts = elements(*word_hashes(*utf8(texts.filter(pa.array(chosen)))), rarity)
+        at = pa.array(starts[np.r_[0, np.cumsum(chosen)]], pa.int32())
+        return pa.ListArray.from_arrays(at, pa.array(hashes.view(np.int64)), mask=pa.array(~chosen))
 
-    return weigh
+    return list_elements
 
 
-def similar_pairs(hashes: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def similar_pairs(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Matrix that tells which rows have a weighted Jaccard similarity of at least SIMILARITY.
 
     An element weighs the same in every row, so what two rows share is a product of matrices.
     """
-    n = len(starts) - 1
+    n, weight = len(starts) - 1, weights_of(hashes).astype(np.float64)
     row = np.repeat(np.arange(n), np.diff(starts))
     total = np.bincount(row, weight, n)
     element, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -189,11 +211,9 @@ def similar_pairs(hashes: np.ndarray, weight: np.ndarray, starts: np.ndarray) ->
 def _link_tile(table: pa.Table) -> pa.Table:
     """Compare all documents of a tile; each linked one is tied to the smallest id of its group."""
     ids = table["id"].to_numpy()
-    flat = lambda name: table[name].combine_chunks()
-    hashes = flat("hashes")
-    starts = hashes.offsets.to_numpy().astype(np.int64)
-    starts = starts - starts[0]
-    linked = similar_pairs(hashes.flatten().to_numpy().view(np.uint64), flat("weights").flatten().to_numpy().astype(np.float64), starts)
+    lists = table["elements"].combine_chunks()
+    starts = lists.offsets.to_numpy().astype(np.int64)
+    linked = similar_pairs(lists.flatten().to_numpy().view(np.uint64), starts - starts[0])
     label = ids.copy()
     while True:
         least = np.array([label[row].min() for row in linked])
@@ -236,9 +256,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(sketches.groupBy("k1", "k2").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies")), "distinct-texts")
     members = texts.where("n > 0").select("id", "n", F.posexplode("bands").alias("k", "value")).select("id", "n", F.xxhash64("k", "value").alias("band"))
     tiles = stored(_tiles(members), "tiles")
-    wanted = tiles.select(F.col("id").alias("doc_id")).distinct()
-    weighed = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _element_column(rarity)(F.col("text")).alias("e"))
-                     .select(F.col("doc_id").alias("id"), "e.*").dropDuplicates(["id"]), "weighed-texts")
+    listed = _element_column(rarity, _members_filter(tiles))(F.xxhash64("doc_id"), F.col("text"))
+    weighed = stored(docs.select(F.col("doc_id").alias("id"), listed.alias("elements")).where("elements IS NOT NULL"), "weighed-texts")
     links = tiles.join(weighed, "id").groupBy("band", "i", "j").applyInArrow(_link_tile, "a long, b long")
     copies = sketches.join(texts.where("copies > 1").select("k1", "k2", "id"), ["k1", "k2"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     classes = connected_components(links.unionByName(copies))
