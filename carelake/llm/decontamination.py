@@ -124,13 +124,13 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start:long,end:long>>"), add)
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add a column ``found``: n_words, spans (start and end word, merged) and items (their item_ids).
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, column: str = "found") -> DataFrame:
+    """Add a column, by default ``found``: n_words, spans (start and end word, merged) and items (their item_ids).
 
     An occurrence is ``window`` consecutive words of an item, or all words of a shorter one. Items
     travel to the tasks in blocks of about 20 million characters, one search of the documents for
     each block, so a benchmark may have any size. Null texts have no words; items without words or
-    item_id are ignored; rows of one item_id count as one item. An input column ``found`` is replaced.
+    item_id are ignored; rows of one item_id count as one item. An input column of the same name is replaced.
     """
     ensure_importable_on_workers(docs.sparkSession)
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
@@ -141,13 +141,18 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         results.append(_search_column([r.item_id for r in rows], [r.text for r in rows], window)(F.col("text")))
     if blocks == 1:
-        return docs.withColumn("found", results[0])
+        return docs.withColumn(column, results[0])
     docs = docs.withColumn("_parts", F.array(*results))
     part = lambda name: F.flatten(F.transform("_parts", lambda p: p[name]))
-    return docs.withColumn("found", F.struct(F.col("_parts")[0]["n_words"].alias("n_words"), _merged(part("spans")).alias("spans"),
+    return docs.withColumn(column, F.struct(F.col("_parts")[0]["n_words"].alias("n_words"), _merged(part("spans")).alias("spans"),
                                              F.array_sort(F.array_distinct(part("items"))).alias("items"))).drop("_parts")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Keep the documents without any benchmark passage. Columns stay as they are."""
+    return find_benchmark(docs, benchmark, column="_found").where(F.size("_found.spans") == 0).drop("_found")
+
+
 def run_benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that repeat benchmark passages, and the items they come from."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
