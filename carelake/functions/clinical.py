@@ -13,8 +13,8 @@ DAYS_PER_YEAR = 365.25
 AGE_BANDS = [("0-17", None, 17), ("18-44", 18, 44), ("45-64", 45, 64), ("65-89", 65, 89), ("90+", 90, None)]
 
 # Lab result text classes.
-PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-BOUND_PATTERN = r"^[<>][+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+BOUND_PATTERN = r"^[<>][+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _c(value) -> Column:

@@ -22,6 +22,7 @@ BUCKET = "key_bucket"
 # Buckets per stored fact table: the unit a merge rewrites. Size so that one bucket is a few
 # hundred megabytes at the expected table size.
 DEFAULT_BUCKETS = 64
+BUCKETS_MARKER = "_buckets_"
 
 
 def _staged(spark: SparkSession, df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
@@ -35,6 +36,34 @@ def _staged(spark: SparkSession, df: DataFrame, name: str, partitioned: bool = T
     return spark.read.schema(df.schema).parquet(staging)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, name: str) -> None:
+    """Replace the buckets that ``df`` holds, one file each, through a staging folder removed afterwards."""
+    staging = work_dir(spark, name)
+    df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
+    _dynamic(spark.read.schema(df.schema).parquet(staging).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
+    folder, files = _hadoop_path(spark, staging)
+    files.delete(folder, True)
+
+
+def _create_bucketed(spark: SparkSession, df: DataFrame, path: str, buckets: int) -> None:
+    """Write a whole table in buckets and note their number in the name of an empty file beside them."""
+    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    marker, files = _hadoop_path(spark, f"{path}/{BUCKETS_MARKER}{buckets}")
+    files.create(marker).close()
+
+
+def stored_buckets(spark: SparkSession, path: str, default: int = DEFAULT_BUCKETS) -> int:
+    """The number of buckets a table was created with; ``default`` for a table that doesn't exist yet."""
+    pattern, files = _hadoop_path(spark, f"{path}/{BUCKETS_MARKER}*")
+    found = files.globStatus(pattern) or []
+    return int(found[0].getPath().getName().removeprefix(BUCKETS_MARKER)) if len(found) else default
+
+
 def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -45,7 +74,7 @@ def _dynamic(writer):
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Create (or replace) a table stored in key buckets."""
-    df.withColumn(BUCKET, key_bucket(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    _create_bucketed(df.sparkSession, df.withColumn(BUCKET, key_bucket(key, buckets)), path, buckets)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -76,32 +105,44 @@ def merge_lowest_record(spark: SparkSession, path: str, batch: DataFrame, key: s
     """Merge ``batch`` (same columns as the table) into the bucketed table at ``path``.
 
     For each key the stored row becomes the one with the lowest record id among the rows stored
-    so far and the batch. Only buckets holding a batch key are rewritten. Returns the table.
+    so far and the batch. Only buckets holding a batch key are rewritten. ``buckets`` applies to a
+    new table; a stored one keeps its own number. Returns the table.
     """
+    buckets = stored_buckets(spark, path, buckets)
     tagged = batch.withColumn(BUCKET, key_bucket(key, buckets))
     if not _path_exists(spark, path):
-        dedup_by_key(tagged, key).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        _create_bucketed(spark, dedup_by_key(tagged, key), path, buckets)
         return read_bucketed(spark, path)
     stored = spark.read.parquet(path)
     # At most ``buckets`` small integers: a broadcast with a fixed bound.
     touched = F.broadcast(tagged.select(BUCKET).distinct())
     affected = stored.join(touched, BUCKET, "left_semi")
     merged = dedup_by_key(affected.unionByName(tagged.select(*stored.columns)), key)
-    staged = _staged(spark, merged, "merge-staging")
-    _dynamic(staged.write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
+    _overwrite_buckets(spark, merged, path, "merge-staging")
     return read_bucketed(spark, path)
 
 
-def append_new_records(spark: SparkSession, path: str, delivery: DataFrame, key: str = "ROW_ID") -> DataFrame:
+def append_new_records(spark: SparkSession, path: str, delivery: DataFrame, key: str = "ROW_ID",
+                       partition_by: str | None = None) -> DataFrame:
     """Append only records whose ``key`` is not stored yet; a repeated delivery appends nothing.
 
     Stored files are never rewritten. Rows sharing a key within the delivery are equal, so one
-    copy of each is appended.
+    copy of each is appended. With ``partition_by``, a text column that is equal in all copies of a
+    record, the table is partitioned and only the delivery's partitions are read for stored keys.
     """
     fresh = drop_exact_repeats(delivery)
+    if partition_by:
+        fresh = fresh.withColumn(partition_by, F.coalesce(partition_by, F.lit("none")))
     if _path_exists(spark, path):
-        fresh = fresh.join(spark.read.parquet(path).select(key), key, "left_anti")
-    _staged(spark, fresh, "append-staging", partitioned=False).write.mode("append").parquet(path)
+        stored = spark.read.parquet(path)
+        if partition_by:
+            stored = stored.where(F.col(partition_by).isin([r[0] for r in fresh.select(partition_by).distinct().collect()]))
+        fresh = fresh.join(stored.select(key), key, "left_anti")
+    fresh = _staged(spark, fresh.select(*delivery.columns), "append-staging", partitioned=False)
+    if partition_by:
+        fresh.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -144,13 +185,13 @@ def refresh_enriched(spark: SparkSession, enriched_path: str, admissions_path: s
     pat = merge_lowest_record(spark, patients_path, patients_batch, "subject_id", buckets)
     recomputed = fact_admissions_enriched(adm.join(touched, "subject_id", "left_semi"),
                                           pat.join(touched, "subject_id", "left_semi"))
+    buckets = stored_buckets(spark, enriched_path, buckets)
     recomputed = recomputed.withColumn(BUCKET, key_bucket("subject_id", buckets))
     stored = spark.read.parquet(enriched_path)
     touched_buckets = F.broadcast(touched.select(key_bucket("subject_id", buckets).alias(BUCKET)).distinct())
     kept = (stored.join(touched_buckets, BUCKET, "left_semi")
                   .join(touched, "subject_id", "left_anti"))
-    staged = _staged(spark, kept.unionByName(recomputed.select(*stored.columns)), "refresh-staging")
-    _dynamic(staged.write.mode("overwrite").partitionBy(BUCKET)).parquet(enriched_path)
+    _overwrite_buckets(spark, kept.unionByName(recomputed.select(*stored.columns)), enriched_path, "refresh-staging")
     return read_bucketed(spark, enriched_path)
 
 
@@ -161,10 +202,11 @@ def replace_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[
     ``keep='batch'`` replaces stored rows with the batch's; ``keep='min_<column>'`` keeps, per
     key, the row with the smaller value of that column. Only touched buckets are rewritten.
     """
+    buckets = stored_buckets(spark, path, buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     tagged = batch.withColumn(BUCKET, bucket)
     if not _path_exists(spark, path):
-        tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        _create_bucketed(spark, tagged, path, buckets)
         return
     stored = spark.read.parquet(path)
     tagged = tagged.select(*stored.columns)
@@ -177,5 +219,4 @@ def replace_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[
         merged = dedup_by_keys(affected.unionByName(tagged), keys, [F.col(column).asc()])
     else:
         raise ValueError("keep must be 'batch' or 'min_<column>'")
-    staged = _staged(spark, merged, "upsert-staging")
-    _dynamic(staged.write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
+    _overwrite_buckets(spark, merged, path, "upsert-staging")

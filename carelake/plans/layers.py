@@ -1,7 +1,7 @@
 """Layer loads: raw CSV extracts -> bronze tables -> silver tables, and the step runner.
 
-* ``load_bronze`` loads each file of a manifest into ``bronze.<stem>_raw`` with column types
-  inferred from the text. Every file is checked before the first table is replaced, so a
+* ``load_bronze`` loads each file of a manifest into ``bronze.<stem>_raw`` with declared column
+  types, or types inferred from the text. Every file is checked before the first table is replaced, so a
   missing file never leaves the layer half old, half new.
 * ``resume_bronze`` restarts a load that stopped part way: each bronze table records the
   fingerprint of the file it was loaded from, and only missing or stale tables are rewritten.
@@ -38,10 +38,6 @@ DEFAULT_MANIFEST = (
     "PROCEDURES_ICD.csv", "SERVICES.csv", "TRANSFERS.csv",
 )
 
-# Files whose quoted fields may contain line breaks; they are read whole, one task per file.
-# All other files are read line by line, which lets Spark split them across tasks.
-FREE_TEXT_FILES = frozenset({"NOTEEVENTS.csv"})
-
 # Table property holding the fingerprint of the file a bronze table was loaded from.
 SOURCE_VERSION_PROPERTY = "carelake.source_version"
 
@@ -89,11 +85,23 @@ def _check_inputs(spark: SparkSession, raw_dir: str, files: Sequence[str]) -> di
     return versions
 
 
+def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field goes on in the next line: some line then has an odd number of quotes.
+
+    Such a file is read whole, one task per file; all others line by line, split across tasks.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _load_one(spark: SparkSession, raw_dir: str, file_name: str, target: Target, version: str,
-              bucket_by: tuple[str, int] | None = None) -> int:
+              bucket_by: tuple[str, int] | None = None, declared: dict[str, str] | None = None) -> int:
     path = f"{raw_dir.rstrip('/')}/{file_name}"
-    text = read_csv_text(spark, path, multi_line=file_name in FREE_TEXT_FILES)
-    types = {r["column"]: r["type"] for r in infer_types(text).collect()}
+    text = read_csv_text(spark, path, multi_line=has_line_breaks_in_fields(spark, path))
+    types = {name: declared[name] for name in text.columns if name in (declared or {})}
+    open_columns = [c for c in text.columns if c not in types]
+    if open_columns:
+        types |= {r["column"]: r["type"] for r in infer_types(text.select(*[f"`{c}`" for c in open_columns])).collect()}
     name = target.table("bronze", bronze_table_name(file_name))
     overwrite_table(apply_types(text, types), name, target.fmt, target.location("bronze", bronze_table_name(file_name)),
                     bucket_by=bucket_by)
@@ -103,19 +111,28 @@ def _load_one(spark: SparkSession, raw_dir: str, file_name: str, target: Target,
 
 def load_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
                 files: Sequence[str] = DEFAULT_MANIFEST, external_location: str | None = None,
-                bucketing: dict[str, tuple[str, int]] | None = None) -> DataFrame:
+                bucketing: dict[str, tuple[str, int]] | None = None,
+                types: dict[str, dict[str, str]] | None = None) -> DataFrame:
     """Load every manifest file into its bronze table; returns (table, rows) per table written.
 
     ``bucketing`` maps a file name to (column, buckets) to store that table bucketed, e.g.
     ``{"LABEVENTS.csv": ("ROW_ID", 512)}`` so lab reports remove repeats without a shuffle.
+    ``types`` maps a file name to the types of its columns (int, bigint, double, timestamp or
+    string), e.g. to keep codes with leading zeros as text; other columns are inferred. A file that
+    lacks columns of its stored table stops the load before anything is written.
     """
     versions = _check_inputs(spark, raw_dir, files)
+    for f in files:
+        name = target.table("bronze", bronze_table_name(f))
+        if table_exists(spark, name):
+            delivered = {c.lower() for c in read_csv_text(spark, f"{raw_dir.rstrip('/')}/{f}").columns}
+            check_removed(f, [c for c in read_table(spark, name).columns if c.lower() not in delivered])
     create_layers(spark, target)
     if external_location:
         register_external(spark, target.table("bronze", "raw_data"), external_location, target.fmt)
     written = []
     for f in files:
-        rows = _load_one(spark, raw_dir, f, target, versions[f], (bucketing or {}).get(f))
+        rows = _load_one(spark, raw_dir, f, target, versions[f], (bucketing or {}).get(f), (types or {}).get(f))
         written.append((target.display_name("bronze", bronze_table_name(f)), rows))
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
@@ -215,10 +232,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-if __name__ == "__main__":
-    sys.exit(main())
-
-
 DRIFT_SCHEMA = StructType([StructField("column", StringType()), StructField("change", StringType()),
                            StructField("stored_type", StringType()), StructField("new_type", StringType())])
 
@@ -249,6 +262,13 @@ def schema_drift(spark: SparkSession, stored: DataFrame, new_text: DataFrame) ->
 
 def check_drift(drift: DataFrame) -> None:
     """Block a load that would drop columns from the stored table."""
-    removed = [r["column"] for r in drift.filter(F.col("change") == "removed").collect()]
+    check_removed("new extract", [r["column"] for r in drift.filter(F.col("change") == "removed").collect()])
+
+
+def check_removed(file_name: str, removed: list[str]) -> None:
     if removed:
-        raise ValueError(f"new extract removes columns {removed}; load blocked")
+        raise ValueError(f"{file_name} removes columns {removed}; load blocked")
+
+
+if __name__ == "__main__":
+    sys.exit(main())

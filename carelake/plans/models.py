@@ -80,8 +80,8 @@ def train_mortality_model(features: DataFrame, model_path: str) -> PipelineModel
 
 def mortality_model(enriched: DataFrame, model_path: str) -> DataFrame:
     """Train on most admissions, save the model, and score the held-out admissions."""
-    features = mortality_features(enriched).filter(F.col("label").isNotNull())
-    model = train_mortality_model(features, model_path)
+    features = mortality_features(enriched)
+    model = train_mortality_model(features.filter(F.col("label").isNotNull()), model_path)
     scored = model.transform(features.filter(held_out("hadm_id")))
     return scored.select("hadm_id", vector_to_array("probability")[1].alias("prob_death"))
 

@@ -17,6 +17,8 @@ from carelake.operators.columns import (
 )
 from carelake.operators.dedup import dedup_by_key, dedup_by_keys
 from carelake.operators.joins import join_dimension
+from carelake.session import work_dir
+from carelake.sources.catalog import Target, create_layers, overwrite_table, read_table
 from carelake.sources.extracts import read_extract
 
 
@@ -86,6 +88,35 @@ def run_normalized_admissions(spark: SparkSession, source_dir: str) -> DataFrame
     return normalized_admissions(read_extract(spark, source_dir, "admissions"))
 
 
+def store_silver(table: DataFrame, name: str) -> DataFrame:
+    """Write ``silver.<name>`` and return the stored table. Every run has files of its own, so readers
+    of an earlier version aren't disturbed."""
+    target = Target(root=work_dir(table.sparkSession, "silver-tables"))
+    create_layers(table.sparkSession, target, ("silver",))
+    overwrite_table(table, target.table("silver", name), path=target.location("silver", name))
+    return read_table(table.sparkSession, target.table("silver", name))
+
+
+def store_dim_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_silver(run_dim_patients(spark, source_dir), "dim_patients")
+
+
+def store_fact_icustays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_silver(run_fact_icustays(spark, source_dir), "fact_icustays")
+
+
+def store_fact_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_silver(run_fact_admissions(spark, source_dir), "fact_admissions")
+
+
+def store_fact_admissions_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_silver(run_fact_admissions_enriched(spark, source_dir), "fact_admissions_enriched")
+
+
+def store_dim_icd_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_silver(run_dim_icd_diagnoses(spark, source_dir), "dim_icd_diagnoses")
+
+
 # Reference SQL (DuckDB, over the raw extracts registered as views by table name).
 _FIRST_PATIENT = "SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY SUBJECT_ID ORDER BY ROW_ID) = 1"
 _FIRST_ADMISSION = "SELECT * FROM admissions QUALIFY row_number() OVER (PARTITION BY HADM_ID ORDER BY ROW_ID) = 1"

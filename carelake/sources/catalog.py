@@ -83,12 +83,14 @@ def register_external(spark: SparkSession, name: str, location: str, fmt: str =
     """Drop any table entry called ``name`` and re-create it over the files at ``location``.
 
     The files are never touched. A location without readable files raises instead of giving an
-    empty table.
+    empty table. So does a name that belongs to a managed table, as dropping that deletes its files.
     """
     try:
         spark.read.format(fmt).load(location).schema
     except AnalysisException as err:
         raise FileNotFoundError(f"no {fmt} files to register at {location}: {err}") from err
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its files")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     escaped = location.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{escaped}'")

@@ -17,9 +17,9 @@ from carelake.session import checkpoint_dir
 CORRUPT_COLUMN = "_corrupt_record"
 
 # Inferred column types, most specific first, with the accepted text of each.
-INT_PATTERN = r"^[+-]?\d+$"
-DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+INT_PATTERN = r"^[+-]?\d+\z"
+DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "string")
 
 

@@ -16,14 +16,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, TimestampNTZType
 
 from carelake.functions.clinical import event_time, hour_start, is_abnormal
-from carelake.plans.incremental import replace_by_key
+from carelake.plans.incremental import append_new_records, chart_month, replace_by_key
 from carelake.session import ensure_importable_on_workers
 
-# Event-time state bounds.
-DEDUP_WATERMARK = "14 days"
 HOURLY_WATERMARK = "24 hours"
-# Results may arrive up to ten days after later-charted ones; alert state is kept that long.
-ALERT_WATERMARK = "11 days"
 ALERT_WINDOW_MICROS = 24 * 3600 * 1_000_000
 ALERT_MIN_EARLIER = 2
 
@@ -47,13 +43,17 @@ def ingest_to_bronze(stream: DataFrame, sink: str, checkpoint: str) -> Streaming
                 .trigger(availableNow=True).start())
 
 
-def dedup_stream(stream: DataFrame, sink: str, checkpoint: str, watermark: str = DEDUP_WATERMARK) -> StreamingQuery:
-    """Drop repeated deliveries of a record id; state is bounded by the event-time watermark."""
-    unique = (stream.withColumn("__event_time", event_time("CHARTTIME"))
-              .withWatermark("__event_time", watermark).dropDuplicatesWithinWatermark(["ROW_ID"])
-              .drop("__event_time"))
-    return _run(unique.writeStream.format("parquet").option("path", sink)
-                .option("checkpointLocation", checkpoint).outputMode("append")
+def dedup_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Store every record id once, however late its copies arrive.
+
+    The sink is partitioned by chart month, which all copies of a record share, and serves as the
+    memory: each micro-batch appends the records that its months don't hold yet. No state grows with
+    the stream, no late row is lost, and a replayed batch appends nothing.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_records(batch.sparkSession, sink, chart_month(batch), partition_by="chart_month")
+
+    return _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())
 
 
@@ -111,33 +111,27 @@ def _alert_step(key, batches, state):
     changed = candidate is not None and (alert is None or candidate < alert)
     if changed:
         alert = candidate
-    # Only results before the current alert can still move it earlier, and only results within
-    # reach of late data can still matter. Without an alert no three results share 24 hours, so
-    # either way the state holds about two results per day of the lateness horizon.
-    watermark = state.getCurrentWatermarkMs() * 1000
-    floor = watermark - ALERT_WINDOW_MICROS if watermark > 0 else None
-    keep = [i for i, t in enumerate(times)
-            if (alert is None or t < alert) and (floor is None or t >= floor)]
+    # Only results before the current alert can still move it earlier. No three of them share 24
+    # hours, so the state holds at most about two results per day of the subject's history.
+    keep = [i for i, t in enumerate(times) if alert is None or t < alert]
     times, ids = [times[i] for i in keep], [ids[i] for i in keep]
     state.update((times, ids, alert))
     if changed:
         yield pd.DataFrame({"subject_id": [subject], "alert_time": [pd.Timestamp(alert, unit="us")]})
 
 
-def abnormal_alerts_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str,
-                           watermark: str = ALERT_WATERMARK) -> StreamingQuery:
+def abnormal_alerts_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Alert per subject at the first abnormal result with two more in the 24 hours before it.
 
     A custom stateful operator (pandas, per subject): the state holds the current alert and
-    the subject's abnormal results that could still move it earlier (before the alert, within
-    reach of late data), a bounded handful per subject however busy the subject is. An alert is emitted when
+    the subject's abnormal results before it, which late results could complete to an earlier
+    alert. Results count however late they arrive. An alert is emitted when
     first found and again only if a late result moves it earlier; the sink keeps one row per
     subject, so the final table is independent of arrival order.
     """
     ensure_importable_on_workers(spark)
     abnormal = (stream.filter(is_abnormal("FLAG"))
                 .withColumn("__event_time", event_time("CHARTTIME"))
-                .withWatermark("__event_time", watermark)
                 .select("SUBJECT_ID", "ROW_ID", "__event_time", F.unix_micros("__event_time").alias("t")))
     alerts = abnormal.groupBy("SUBJECT_ID").applyInPandasWithState(
         _alert_step, ALERT_OUTPUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)

@@ -65,3 +65,12 @@ def test_replace_only_partitions_in_batch(spark):
     back = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/t").select("id", "month", "v").collect())
     assert back == [(3, "2150-02", "z"), (9, "2150-01", "fixed")]
     assert os.path.isdir(f"{folder}/t/month=2150-02")
+
+
+def test_merge_keeps_the_bucket_count_of_the_table(spark):
+    folder = tempfile.mkdtemp(prefix="carelake-buckets-")
+    rows = [(i, i, "first") for i in range(40)]
+    write_bucketed(spark.createDataFrame(rows, "row_id long, hadm_id long, note string"), f"{folder}/t", "hadm_id", buckets=128)
+    later = spark.createDataFrame([(100 + i, i, "later") for i in range(60)], "row_id long, hadm_id long, note string")
+    merged = merge_lowest_record(spark, f"{folder}/t", later, "hadm_id")
+    assert sorted(r["hadm_id"] for r in merged.collect()) == list(range(60)) and merged.where("note = 'first'").count() == 40

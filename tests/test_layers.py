@@ -66,3 +66,22 @@ def test_bronze_table_can_be_stored_bucketed(spark, raw_dir):
         "DESCRIBE TABLE EXTENDED spark_catalog.b_bucket.labevents_raw").collect()}
     assert detail.get("Num Buckets") == "4"
     assert spark.table("spark_catalog.b_bucket.labevents_raw").count() == 2
+
+
+def test_declared_types_line_breaks_and_removed_columns(spark):
+    raw = tempfile.mkdtemp(prefix="carelake-raw-")
+    target = Target(root=tempfile.mkdtemp(prefix="carelake-lake-"), bronze="b_decl", silver="s_decl", gold="g_decl")
+
+    def deliver(text):
+        with open(os.path.join(raw, "ADMISSIONS.csv"), "w", encoding="utf-8") as handle:
+            handle.write(text)
+
+    deliver('ROW_ID,CODE,DIAGNOSIS\n1,0389,"two\nlines"\n2,0042,one\n')
+    layers.load_bronze(spark, raw, target, ["ADMISSIONS.csv"], types={"ADMISSIONS.csv": {"ROW_ID": "bigint", "CODE": "string"}})
+    table = spark.table("spark_catalog.b_decl.admissions_raw")
+    assert table.dtypes == [("ROW_ID", "bigint"), ("CODE", "string"), ("DIAGNOSIS", "string")]
+    assert sorted(map(tuple, table.collect())) == [(1, "0389", "two\nlines"), (2, "0042", "one")]
+    deliver("ROW_ID,CODE\n1,0389\n")
+    with pytest.raises(ValueError, match="DIAGNOSIS"):
+        layers.load_bronze(spark, raw, target, ["ADMISSIONS.csv"])
+    assert spark.table("spark_catalog.b_decl.admissions_raw").count() == 2

@@ -18,3 +18,9 @@ CASES = [
 def test_silver_matches_reference_sql(spark, data_root, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_silver_tables_are_written(spark, sf001):
+    stored = silver.store_dim_patients(spark, sf001)
+    direct = silver.run_dim_patients(spark, sf001)
+    assert stored.schema == direct.schema and sorted(map(str, spark.table("silver.dim_patients").collect())) == sorted(map(str, direct.collect()))

@@ -2,11 +2,14 @@
 
 import os
 import tempfile
+import uuid
 
 import pytest
+
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from carelake.functions.parsing import parse_int, parse_timestamp
 from carelake.sources.catalog import overwrite_table, read_table, register_external
 from carelake.sources.csv import infer_types, read_csv, read_csv_text
 
@@ -81,3 +84,19 @@ def test_read_without_schema_infers_types(spark, folder):
     assert dict(rows.dtypes) == {"ROW_ID": "int", "WHEN": "timestamp_ntz", "CODE": "string"}
     assert sorted(r["CODE"] for r in rows.collect()) == ["0389", "V30"]
     assert quarantine.count() == 0
+
+
+def test_registering_over_a_managed_table_keeps_its_files(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS managed_layer")
+    name = "spark_catalog.managed_layer.t" + uuid.uuid4().hex
+    spark.range(5).write.saveAsTable(name)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    with pytest.raises(ValueError):
+        register_external(spark, name, location)
+    assert spark.table(name).count() == spark.read.parquet(location).count() == 5
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_text_with_a_line_break_at_its_end_is_not_parsed(spark):
+    df = spark.createDataFrame([("42\n", "2150-01-02\n"), ("42", "2150-01-02")], "i string, t string")
+    assert [tuple(r) for r in df.select(parse_int("i").isNull(), parse_timestamp("t").isNull()).collect()] == [(True, True), (False, False)]

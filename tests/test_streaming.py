@@ -7,7 +7,8 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelake.streaming.labs import _alert_step, dedup_stream, earliest_alert, ingest_to_bronze, lab_stream
+from carelake.plans.incremental import read_bucketed
+from carelake.streaming.labs import _alert_step, abnormal_alerts_stream, dedup_stream, earliest_alert, ingest_to_bronze, lab_stream
 
 SCHEMA = ("ROW_ID long, SUBJECT_ID long, HADM_ID long, ITEMID long, CHARTTIME timestamp_ntz, VALUE string, "
           "VALUENUM double, VALUEUOM string, FLAG string")
@@ -26,6 +27,23 @@ def _deliver(spark, landing, index):
     spark.createDataFrame(DELIVERIES[index], SCHEMA).coalesce(1).write.parquet(f"{landing}/part-{index}")
 
 
+def test_late_rows_are_kept_and_alerts_ignore_batch_boundaries(spark):
+    # Made-up results: one far in the future, then rows years behind it, some of them repeats.
+    abnormal = lambda rid, hours: (*_row(rid, hours)[:-1], "abnormal")
+    files = [[abnormal(1, 900_000)], [abnormal(5, 30), abnormal(2, 20)], [abnormal(3, 10), abnormal(5, 30)], [abnormal(4, 25), abnormal(1, 900_000)]]
+    base = tempfile.mkdtemp(prefix="carelake-late-")
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{base}/landing/part-{k}")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for per_batch in (1, 100):
+        read = lambda: lab_stream(spark, f"{base}/landing/*", schema, per_batch)
+        dedup_stream(read(), f"{base}/unique-{per_batch}", f"{base}/cp-unique-{per_batch}")
+        assert sorted(r["ROW_ID"] for r in spark.read.parquet(f"{base}/unique-{per_batch}").collect()) == [1, 2, 3, 4, 5]
+        abnormal_alerts_stream(spark, read(), f"{base}/alerts-{per_batch}", f"{base}/cp-alerts-{per_batch}")
+        alerts = read_bucketed(spark, f"{base}/alerts-{per_batch}").collect()
+        assert [(r["subject_id"], r["alert_time"]) for r in alerts] == [(10, T0 + dt.timedelta(hours=25))]
+
+
 def test_ingest_and_dedup_survive_a_restart(spark):
     base = tempfile.mkdtemp(prefix="carelake-stream-")
     landing = f"{base}/landing"
@@ -43,13 +61,11 @@ def test_ingest_and_dedup_survive_a_restart(spark):
     assert unique == [1, 2, 3, 4]
 
 
-
-
 class _State:
     """Minimal stand-in for Spark's per-group state, driven by the test."""
 
     def __init__(self):
-        self.value, self.watermark_ms = None, 0
+        self.value = None
 
     @property
     def exists(self):
@@ -62,9 +78,6 @@ class _State:
     def update(self, value):
         self.value = value
 
-    def getCurrentWatermarkMs(self):
-        return self.watermark_ms
-
 
 HOUR_US = 3600 * 1_000_000
 
@@ -76,17 +89,12 @@ def test_alert_state_gives_the_earliest_alert_in_any_arrival_order(hours, seed,
     rows = [(i + 1, h * HOUR_US) for i, h in enumerate(hours)]
     arrival = rows[:]
     seed.shuffle(arrival)
-    # Late arrivals are bounded: keep each row within 10 days of the latest seen before it.
-    arrival.sort(key=lambda r: r[1] // (240 * HOUR_US))
     state, emitted = _State(), []
     size = max(1, len(arrival) // cuts)
-    latest = None
     for start in range(0, len(arrival), size):
         batch = arrival[start:start + size]
         frame = pd.DataFrame({"ROW_ID": [r[0] for r in batch], "t": [r[1] for r in batch]})
         for out in _alert_step((42,), iter([frame]), state):
             emitted.append(int(out["alert_time"].iloc[0].value // 1000))
-        latest = max([latest or 0] + [r[1] for r in batch])
-        state.watermark_ms = (latest - 264 * HOUR_US) // 1000
     expected = earliest_alert([r[1] for r in rows], [r[0] for r in rows])
     assert (min(emitted) if emitted else None) == expected
