@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
-from carelake.llm.tables import read, stored
+from carelake.llm.tables import hashed_sample, read, stored
 from carelake.llm.vector_graph import DEGREE, build, pairs_within
 from carelake.session import ensure_importable_on_workers
 
 SIMILARITY = 0.9
 CLUSTER_ROWS, MOST_CLUSTERS, TILE_ROWS = 1_500, 4_096, 8_000
-# Cluster centres are fitted on at most this many vectors, and this many are audited.
+# Cluster centres are fitted on about this many vectors (at most twice as many), and this many are audited.
 SAMPLE_VECTORS, AUDITED = 20_000, 200
 
 
@@ -98,7 +98,7 @@ def _search_tile(table: pa.Table) -> pa.Table:
 def _search(vectors: DataFrame, overlap: int) -> DataFrame:
     """Table (id, links, to) over distinct vectors (id, vector, copies) of one length."""
     n = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("vector").toArrow()
+    sample = hashed_sample(vectors, SAMPLE_VECTORS, "id").select("id", "vector").toArrow().sort_by("id")
     centres = _centres(_matrix(sample["vector"]), max(1, min(n // CLUSTER_ROWS, MOST_CLUSTERS, sample.num_rows // 4)))
     placed = stored(vectors.withColumn("clusters", _nearest_column(centres, overlap)(F.col("vector"))), "placed-vectors")
     rows = placed.withColumn("cluster", F.explode("clusters"))
@@ -116,7 +116,7 @@ def _search(vectors: DataFrame, overlap: int) -> DataFrame:
 
 def _audit(vectors: DataFrame, links: DataFrame) -> float:
     """Share of the links of AUDITED vectors, counted by brute force over all, that the search found."""
-    chosen = vectors.orderBy(F.xxhash64("id", F.lit(5))).limit(AUDITED).select("id", "vector").toArrow()
+    chosen = hashed_sample(vectors, AUDITED, "id", "copies").select("id", "vector").toArrow()
     queries = _matrix(chosen["vector"])
 
     @F.arrow_udf("long")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.block_labeller import Labeller, batch, features, fit
 from carelake.llm.html_blocks import blocks
-from carelake.llm.tables import read
+from carelake.llm.tables import hashed_sample, read
 from carelake.session import ensure_importable_on_workers
 
 SAMPLE_PAGES, SAMPLE_CHARS = 400, 20_000
@@ -52,8 +52,8 @@ def _varied(page: list, strange: list, rng) -> list:
 
 
 def fit_labeller(pages: DataFrame) -> Labeller:
-    """Fit on up to SAMPLE_PAGES pages of at most SAMPLE_CHARS characters, those with the smallest hashed html."""
-    rows = pages.where(F.length("html") <= SAMPLE_CHARS).select("html").orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    """Fit on about SAMPLE_PAGES pages (at most twice as many) of up to SAMPLE_CHARS characters."""
+    rows = sorted(hashed_sample(pages.where(F.length("html") <= SAMPLE_CHARS).select("html"), SAMPLE_PAGES, "html").collect())
     parsed, rng = [p for p in (blocks(r.html) for r in rows) if p], np.random.default_rng(8)
     examples = parsed + [_varied(p, parsed, rng) for _ in range(3) for p in parsed]
     if not examples:

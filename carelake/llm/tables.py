@@ -24,6 +24,13 @@ def unit_hash(*columns: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11).cast("double") + 0.5) / F.lit(float(2 ** 53))
 
 
+def hashed_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows, all if there are no more; never over twice as many. The values of ``keys``
+    decide, so each task sends only its own share."""
+    total = df.count()
+    return df if total <= rows else df.where(unit_hash(*[F.col(k) for k in keys]) < rows / total).limit(2 * rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the shared folder and read it back, so later steps don't compute it again
     and survive lost executors."""
