@@ -17,7 +17,7 @@ from carelake.llm.words import slices, utf8, word_hashes
 from carelake.session import ensure_importable_on_workers
 
 WINDOW = 10
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 3 << 20
 BLOCK_CHARS = 20_000_000
 RESULT = "n_words long, spans array<struct<start:long,end:long>>, items array<long>"
 

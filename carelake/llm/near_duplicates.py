@@ -28,7 +28,7 @@ CELL_BITS = 18
 # The rarest shingle weighs this much more than one that every document holds. A small boost keeps
 # single edits to a widely copied text from outweighing all that the copies share.
 RARITY = 0.25
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # An element's lowest bits hold its weight in steps of 1/3000, so it travels as one number.
 WEIGHT_BITS, WEIGHT_STEPS = 12, 3000
 # Hashed set of the documents to compare, 2 MB at any size: others are skipped before any shuffle.
@@ -175,7 +175,13 @@ def _element_column(rarity: np.ndarray, wanted: np.ndarray):
     def list_elements(id_hash: pa.Array, texts: pa.Array) -> pa.Array:
         cell = id_hash.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
         chosen = (wanted[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
-        hashes, _, starts = elements(*word_hashes(*utf8(texts.filter(pa.array(chosen)))), rarity)
+        data, offsets = utf8(texts.filter(pa.array(chosen)))
+        parts, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for low, high in slices(offsets, SLICE_BYTES):
+            hashes, _, starts = elements(*word_hashes(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]), rarity)
+            parts.append(hashes)
+            sizes.append(np.diff(starts))
+        hashes, starts = np.concatenate(parts), np.cumsum(np.concatenate(sizes))
         at = pa.array(starts[np.r_[0, np.cumsum(chosen)]], pa.int32())
         return pa.ListArray.from_arrays(at, pa.array(hashes.view(np.int64)), mask=pa.array(~chosen))
 

@@ -18,7 +18,7 @@ from carelake.llm.words import mix, slices, utf8
 from carelake.session import ensure_importable_on_workers
 
 NGRAMS, FEATURE_BITS = (2, 4), 18
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # The model is fitted on at most this many labelled documents, those with the smallest hashed ids.
 SAMPLE_DOCS = 6_000
 PASSES, COST = 12, 1.0
