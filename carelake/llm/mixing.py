@@ -98,6 +98,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
             .join(weights, "_source").groupBy("_source", "_block")
             .agg(F.max("_whole").alias("_whole"),
                  F.max(F.when(F.col("_middle") < F.col("_part") * F.col("_all"), F.col("_rank"))).alias("_cut")))
+    cuts = stored(cuts, "mix-cuts")  # its size is then known before the texts are joined with it
     uses = F.col("_whole") + F.when(F.col("_rank") <= F.col("_cut"), 1).otherwise(0)
     return (rows.join(cuts, ["_source", "_block"]).withColumn("_uses", uses).where("_uses > 0")
             .select("row.*", "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_uses") - 1)).alias("mix_epoch"))

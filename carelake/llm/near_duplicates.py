@@ -169,12 +169,24 @@ def _members_filter(ids: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
+def _in_filter(wanted: np.ndarray, id_hash: pa.Array) -> np.ndarray:
+    cell = id_hash.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (wanted[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _maybe_column(wanted: np.ndarray):
+    @F.arrow_udf("boolean")
+    def maybe(id_hash: pa.Array) -> pa.Array:
+        return pa.array(_in_filter(wanted, id_hash))
+
+    return maybe(F.xxhash64("doc_id"))
+
+
 def _element_column(rarity: np.ndarray, wanted: np.ndarray):
     """Elements of the documents in ``wanted`` (and of a few more); null for the others."""
     @F.arrow_udf("array<long>")
     def list_elements(id_hash: pa.Array, texts: pa.Array) -> pa.Array:
-        cell = id_hash.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-        chosen = (wanted[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
+        chosen = _in_filter(wanted, id_hash)
         data, offsets = utf8(texts.filter(pa.array(chosen)))
         parts, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for low, high in slices(offsets, SLICE_BYTES):
@@ -278,9 +290,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     without a doc_id.
     """
     classes = stored(find_near_duplicates(docs), "classes")
-    apart = classes.where("doc_id <> class_id OR n_rows > 1").select("doc_id")
-    repeated = classes.where("doc_id = class_id AND n_rows > 1").select("doc_id")
-    return docs.join(apart, "doc_id", "left_anti").select(docs.columns).unionByName(
+    # A hashed set of the ids to leave out clears most documents without a join. Of the others, those
+    # that only share a cell with such an id are few and looked up.
+    maybe = _maybe_column(_members_filter(classes.where("doc_id <> class_id OR n_rows > 1").select(F.col("doc_id").alias("id"))))
+    cleared = stored(classes.where("doc_id = class_id AND n_rows = 1").where(maybe).select("doc_id"), "cleared")
+    repeated = stored(classes.where("doc_id = class_id AND n_rows > 1").select("doc_id"), "repeated")
+    alone = docs.where(F.col("doc_id").isNull() | ~maybe).unionByName(docs.where(maybe).join(cleared, "doc_id", "left_semi").select(docs.columns))
+    return alone.unionByName(
         docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
