@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import read
+from carelake.llm.tables import read, stored
 from carelake.session import ensure_importable_on_workers
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -59,6 +59,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     over groups, so no task sees them all. An empty table gives no rows.
     """
     counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")).withColumn("_group", F.floor(F.col("n_tokens") / GROUP))
+    counts = stored(counts, "length-counts")  # used twice, and texts are to be encoded once
     totals = counts.groupBy("_group").agg(F.sum("n_docs").alias("d"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("t"))
     before, everything = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     totals = totals.select("_group", F.coalesce(F.sum("d").over(before), F.lit(0)).alias("d0"), F.coalesce(F.sum("t").over(before), F.lit(0)).alias("t0"),
