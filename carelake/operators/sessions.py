@@ -1,75 +1,44 @@
 """Ordered per-entity steps that stay balanced when one entity holds a large share of rows.
 
-A window partitioned by entity sorts each entity's whole timeline in one task. Here rows are
-instead range-partitioned on (entity, start, tie), so a very busy entity is split over several
-tasks. Each task works on its sorted slice with pandas; the only thing that crosses task
-boundaries is a one-row summary per partition (where the slice starts and ends), which the
-driver chains into a carry for the next partition. The result is the same as the window form.
+A window partitioned by entity sorts each entity's whole timeline in one task. Here rows are first
+range-partitioned on (entity, order), so a very busy entity is split into several slices. Windows
+run inside each slice, and what they need from earlier or later slices comes from a table with one
+row per slice and entity. The result is the same as that of the plain window.
 
 * :func:`gap_groups` numbers intervals into groups (ICU episodes, readmission chains).
 * :func:`next_in_order` attaches the following row of the same entity (next admission).
+* :func:`running_total` sums a column over an entity's rows so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from carelake.session import checkpoint_dir, ensure_importable_on_workers
+from carelake.session import checkpoint_dir
 
-_PID = "__partition"
+SLICE = "__slice"
 
 
-def _ordered(df: DataFrame, entity: str, start: str, tie: str, partitions: int | None) -> DataFrame:
+def _sliced(df: DataFrame, entity: str, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` with the number of the range partition each row lies in.
+
+    A reliable checkpoint pins the slices, so every later pass sees the same ones even if an
+    executor is lost in between.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
-    ensure_importable_on_workers(spark)
-    ranged = df.repartitionByRange(n, entity, start, tie).sortWithinPartitions(entity, start, tie)
-    # A reliable checkpoint pins the partitioning, so both passes see the same slices even if
-    # an executor is lost between them.
-    return ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
-
-
-def _micros(series: pd.Series) -> np.ndarray:
-    return series.to_numpy(dtype="datetime64[us]").astype("int64")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, entity, *order).withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def _segments(entities: np.ndarray):
-    """(begin, end) index ranges of consecutive equal entities."""
-    if len(entities) == 0:
-        return []
-    change = np.flatnonzero(pd.Series(entities).ne(pd.Series(entities).shift()).to_numpy())
-    bounds = list(change) + [len(entities)]
-    return [(bounds[i], bounds[i + 1]) for i in range(len(change))]
-
-
-def _group_slice(starts, ends, ties, gap, against, carry):
-    """Group ids for one entity's rows of one slice, given the entity's state before the slice."""
-    n = len(starts)
-    if against == "max_end":
-        before = np.maximum.accumulate(np.concatenate(([np.iinfo(np.int64).min], ends[:-1])))
-        if carry is not None:
-            before = np.maximum(before, carry["max_end"])
-    else:
-        before = np.concatenate(([np.iinfo(np.int64).min], ends[:-1]))
-        if carry is not None:
-            before[0] = carry["last_end"]
-    has_reference = before != np.iinfo(np.int64).min
-    distance = starts - np.where(has_reference, before, starts)
-    new_group = ~has_reference | (distance > gap)
-    labels = pd.Series(ties, dtype="Int64").where(pd.Series(new_group)).ffill()
-    if carry is not None:
-        labels = labels.fillna(carry["group"])
-    groups = labels.to_numpy(dtype="int64") if n else np.array([], dtype="int64")
-    state = {"max_end": int(max(ends.max(), carry["max_end"]) if carry else ends.max()),
-             "last_end": int(ends[-1]), "group": int(groups[-1])}
-    return groups, state
+def _with_carry(rows: DataFrame, entity: str, summary: Column, carry: Column) -> DataFrame:
+    """Add ``__carry``: ``carry``, a window over the ``__summary`` of the entity's slices."""
+    carries = (rows.groupBy(SLICE, entity).agg(summary.alias("__summary"))
+               .select(F.col(SLICE).alias("__s"), F.col(entity).alias("__e"), carry.alias("__carry")))
+    return rows.join(carries, (F.col(SLICE) == F.col("__s")) & F.col(entity).eqNullSafe(F.col("__e"))).drop("__s", "__e")
 
 
 def gap_groups(df: DataFrame, entity: str, start: str, end: str, tie: str, gap_seconds: int,
@@ -84,159 +53,42 @@ def gap_groups(df: DataFrame, entity: str, start: str, end: str, tie: str, gap_s
     """
     if against not in ("max_end", "previous_end"):
         raise ValueError("against must be 'max_end' or 'previous_end'")
-    gap = gap_seconds * 1_000_000
-    ordered = _ordered(df, entity, start, tie, partitions)
-
-    def summarize(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        entities = pdf[entity].to_numpy()
-        segments = _segments(entities)
-        first, last = segments[0], segments[-1]
-        b, e = last
-        starts, ends, ties = _micros(pdf[start])[b:e], _micros(pdf[end])[b:e], pdf[tie].to_numpy("int64")[b:e]
-        _, local = _group_slice(starts, ends, ties, gap, against, None)
-        if against == "max_end":
-            prefix = np.maximum.accumulate(np.concatenate(([np.iinfo(np.int64).min], ends[:-1])))
-        else:
-            prefix = np.concatenate(([np.iinfo(np.int64).min], ends[:-1]))
-        candidates = np.flatnonzero((np.arange(len(starts)) > 0) & (starts - prefix > gap))
-        cand = candidates[-1] if len(candidates) else None
-        yield pd.DataFrame({
-            "pid": [int(pdf[_PID].iloc[0])], "first_entity": [entities[first[0]]], "last_entity": [entities[-1]],
-            "whole": [first == last], "first_start": [int(starts[0])], "first_tie": [int(ties[0])],
-            "cand_start": [int(starts[cand]) if cand is not None else None],
-            "cand_tie": [int(ties[cand]) if cand is not None else None],
-            "max_end": [int(ends.max())], "last_end": [int(ends[-1])], "group": [local["group"]]})
-
-    entity_type = df.schema[entity].dataType.simpleString()
-    summary_schema = (f"pid int, first_entity {entity_type}, last_entity {entity_type}, whole boolean, "
-                      "first_start long, first_tie long, cand_start long, cand_tie long, max_end long, "
-                      "last_end long, `group` long")
-    summaries = sorted(ordered.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["pid"])
-
-    carries, state = {}, None
-    for s in summaries:
-        carry = state if state is not None and state["entity"] == s["first_entity"] else None
-        carries[s["pid"]] = carry
-        if s["whole"] and carry is not None:
-            reference = carry["max_end"] if against == "max_end" else carry["last_end"]
-            if s["cand_tie"] is not None and (against == "previous_end" or s["cand_start"] - reference > gap):
-                group = s["cand_tie"]
-            elif s["first_start"] - reference > gap:
-                group = s["first_tie"]
-            else:
-                group = carry["group"]
-            state = {"entity": s["last_entity"], "max_end": max(carry["max_end"], s["max_end"]),
-                     "last_end": s["last_end"], "group": group}
-        else:
-            state = {"entity": s["last_entity"], "max_end": s["max_end"], "last_end": s["last_end"],
-                     "group": s["group"]}
-
-    def assign(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        carry = carries.get(int(pdf[_PID].iloc[0]))
-        starts, ends, ties = _micros(pdf[start]), _micros(pdf[end]), pdf[tie].to_numpy("int64")
-        groups = np.empty(len(pdf), dtype="int64")
-        for i, (b, e) in enumerate(_segments(pdf[entity].to_numpy())):
-            groups[b:e], _ = _group_slice(starts[b:e], ends[b:e], ties[b:e], gap, against, carry if i == 0 else None)
-        yield pdf.drop(columns=[_PID]).assign(group_id=groups)
-
-    out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID] + [StructField("group_id", LongType())])
-    return ordered.mapInPandas(assign, out_schema)
+    place = F.struct(start, tie)
+    inside = Window.partitionBy(SLICE, entity).orderBy(start, tie)
+    earlier = Window.partitionBy(entity).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    rows = _sliced(df, entity, [start, tie], partitions)
+    if against == "max_end":
+        rows = _with_carry(rows, entity, F.max(end), F.max("__summary").over(earlier))
+        before = F.greatest(F.max(end).over(inside.rowsBetween(Window.unboundedPreceding, -1)), "__carry")
+    else:
+        rows = _with_carry(rows, entity, F.max_by(end, place), F.last("__summary").over(earlier))
+        before = F.coalesce(F.lag(end).over(inside), "__carry")
+    rows = rows.withColumn("__before", before).drop("__carry")
+    opens = F.col("__before").isNull() | (F.col(start) > F.col("__before") + F.make_dt_interval(secs=F.lit(gap_seconds)))
+    rows = rows.withColumn("__opened", F.last(F.when(opens, F.col(tie)), ignorenulls=True).over(
+        inside.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = _with_carry(rows, entity, F.max_by("__opened", place), F.last("__summary", ignorenulls=True).over(earlier))
+    return rows.select(*df.columns, F.coalesce("__opened", "__carry").cast("long").alias("group_id"))
 
 
 def next_in_order(df: DataFrame, entity: str, start: str, tie: str, carry_columns: Sequence[str],
                   partitions: int | None = None) -> DataFrame:
     """Add ``next_<c>`` for each ``carry_columns`` c: the values of the entity's following row
-    in (start, tie) order, or null for its last row."""
-    ordered = _ordered(df, entity, start, tie, partitions)
-    entity_type = df.schema[entity].dataType.simpleString()
-    fields = {c: df.schema[c].dataType.simpleString() for c in carry_columns}
-
-    def firsts(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        row = pdf.iloc[0]
-        yield pd.DataFrame({"pid": [int(row[_PID])], "entity": [row[entity]], **{c: [row[c]] for c in carry_columns}})
-
-    schema = f"pid int, entity {entity_type}, " + ", ".join(f"`{c}` {t}" for c, t in fields.items())
-    heads = sorted(ordered.mapInPandas(firsts, schema).collect(), key=lambda r: r["pid"])
-    following = {}
-    for current, nxt in zip(heads, heads[1:]):
-        following[current["pid"]] = nxt.asDict()
-
-    def attach(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        after = following.get(int(pdf[_PID].iloc[0]))
-        same_next = (pdf[entity].shift(-1) == pdf[entity]).to_numpy()
-        continues = after is not None and pdf[entity].iloc[-1] == after["entity"]
-        out = pdf.drop(columns=[_PID])
-        for c in carry_columns:
-            values = pdf[c].astype("Int64") if pd.api.types.is_integer_dtype(pdf[c]) else pdf[c]
-            shifted = values.shift(-1).where(same_next)
-            if continues:
-                shifted.iloc[-1] = after[c]
-            out[f"next_{c}"] = shifted
-        yield out
-
-    out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID]
-                            + [StructField(f"next_{c}", df.schema[c].dataType) for c in carry_columns])
-    return ordered.mapInPandas(attach, out_schema)
+    in (start, tie) order, or null for its last row and for rows without an entity."""
+    values = F.struct(*carry_columns)
+    slices = Window.partitionBy(entity).orderBy(SLICE)
+    rows = _with_carry(_sliced(df, entity, [start, tie], partitions), entity,
+                       F.min_by(values, F.struct(start, tie)), F.lead("__summary").over(slices))
+    following = F.coalesce(F.lead(values).over(Window.partitionBy(SLICE, entity).orderBy(start, tie)), "__carry")
+    rows = rows.withColumn("__next", F.when(F.col(entity).isNotNull(), following))
+    return rows.select(*df.columns, *[F.col("__next")[c].alias(f"next_{c}") for c in carry_columns])
 
 
 def running_total(df: DataFrame, entity: str, order: str, value: str, partitions: int | None = None) -> DataFrame:
     """Add ``running_<value>``: the sum of ``value`` over the entity's rows up to and including
-    each row in ``order`` (``order`` must be unique within an entity), split like the above."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(spark)
-    ensure_importable_on_workers(spark)
-    ordered = (df.repartitionByRange(n, entity, order).sortWithinPartitions(entity, order)
-                 .withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True))
-    entity_type = df.schema[entity].dataType.simpleString()
-
-    def tails(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        entities = pdf[entity].to_numpy()
-        b, e = _segments(entities)[-1]
-        yield pd.DataFrame({"pid": [int(pdf[_PID].iloc[0])], "first_entity": [entities[0]],
-                            "last_entity": [entities[-1]], "whole": [b == 0],
-                            "tail_sum": [int(pdf[value].iloc[b:e].sum())]})
-
-    summaries = sorted(ordered.mapInPandas(
-        tails, f"pid int, first_entity {entity_type}, last_entity {entity_type}, whole boolean, tail_sum long").collect(),
-        key=lambda r: r["pid"])
-    carries, state = {}, None
-    for s in summaries:
-        carry = state[1] if state is not None and state[0] == s["first_entity"] else 0
-        carries[s["pid"]] = carry
-        state = (s["last_entity"], carry + s["tail_sum"] if s["whole"] else s["tail_sum"])
-
-    def accumulate(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        carry = carries.get(int(pdf[_PID].iloc[0]), 0)
-        totals = pdf.groupby(pdf[entity].ne(pdf[entity].shift()).cumsum())[value].cumsum().to_numpy("int64")
-        first = _segments(pdf[entity].to_numpy())[0]
-        totals[first[0]:first[1]] += carry
-        yield pdf.drop(columns=[_PID]).assign(**{f"running_{value}": totals})
-
-    out_schema = StructType([f for f in ordered.schema.fields if f.name != _PID]
-                            + [StructField(f"running_{value}", LongType())])
-    return ordered.mapInPandas(accumulate, out_schema)
+    each row in ``order`` (``order`` must be unique within an entity)."""
+    earlier = Window.partitionBy(entity).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(SLICE, entity).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _with_carry(_sliced(df, entity, [order], partitions), entity, F.sum(value), F.sum("__summary").over(earlier))
+    total = F.sum(value).over(inside) + F.coalesce("__carry", F.lit(0))
+    return rows.select(*df.columns, total.cast("long").alias(f"running_{value}"))

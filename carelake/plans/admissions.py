@@ -30,8 +30,9 @@ def readmissions_30d(admissions_fact: DataFrame, days: int = READMISSION_DAYS) -
 def admission_chains(admissions_fact: DataFrame, gap_seconds: int = CHAIN_GAP_SECONDS) -> DataFrame:
     """Readmission chains: an admission continues a chain if it starts within the gap of the
     previous admission's discharge."""
-    base = admissions_fact.filter(F.col("subject_id").isNotNull() & F.col("admittime").isNotNull()
-                                  & F.col("dischtime").isNotNull())
+    base = (admissions_fact.filter(F.col("subject_id").isNotNull() & F.col("admittime").isNotNull()
+                                   & F.col("dischtime").isNotNull())
+            .select("subject_id", "hadm_id", "admittime", "dischtime"))
     grouped = gap_groups(base, "subject_id", "admittime", "dischtime", "hadm_id", gap_seconds,
                          against="previous_end")
     order_key = F.struct("admittime", "hadm_id")

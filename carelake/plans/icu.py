@@ -43,8 +43,8 @@ def icu_daily_census(stays: DataFrame) -> DataFrame:
 
 
 def icu_episodes(stays: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
-    grouped = gap_groups(_complete_stays(stays), "subject_id", "intime", "outtime", "icustay_id",
-                         gap_seconds, against="max_end")
+    timed = _complete_stays(stays).select("subject_id", "icustay_id", "intime", "outtime")
+    grouped = gap_groups(timed, "subject_id", "intime", "outtime", "icustay_id", gap_seconds, against="max_end")
     return (grouped.groupBy("subject_id", F.col("group_id").alias("first_icustay_id"))
                    .agg(F.min("intime").alias("episode_start"), F.max("outtime").alias("episode_end"),
                         F.count("*").alias("stays"))

@@ -21,10 +21,8 @@ from carelake.sources.extracts import read_extract
 
 # Rank error allowed for approximate quantiles, as a share of the test's result count.
 QUANTILE_RELATIVE_ERROR = 0.001
-# Relative standard error of the distinct-patient sketch, and the estimate below which a test's
-# distinct patients are counted exactly instead.
-DISTINCT_RELATIVE_ERROR = 0.01
-EXACT_DISTINCT_BELOW = 5000
+# Registers of the distinct-patient sketch, as a power of two: a relative standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
 # A test is "heavy" when it holds at least this share of all results.
 HEAVY_SHARE = 0.01
 # Minimum number of results for an abnormal rate to be reported.
@@ -134,8 +132,8 @@ def lab_median_exact(lab: DataFrame) -> DataFrame:
     """
     counts = (lab_records(lab.filter(F.col("VALUENUM").isNotNull()), "ITEMID", "VALUENUM")
               .groupBy("ITEMID", "VALUENUM").agg(F.count("*").alias("c")))
-    sizes = counts.groupBy("ITEMID").agg(F.sum("c").alias("n"))
-    ranked = running_total(counts, "ITEMID", "VALUENUM", "c").join(sizes, "ITEMID")
+    ranked = running_total(counts, "ITEMID", "VALUENUM", "c")
+    ranked = ranked.join(ranked.groupBy("ITEMID").agg(F.max("running_c").alias("n")), "ITEMID")
     low_rank = F.floor((F.col("n") + 1) / 2)
     high_rank = F.floor(F.col("n") / 2) + 1
     holds = lambda r: (F.col("running_c") - F.col("c") < r) & (r <= F.col("running_c"))
@@ -181,23 +179,15 @@ def lab_quantiles_approx(lab: DataFrame, relative_error: float = QUANTILE_RELATI
     return q.select("itemid", "numeric_results", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def lab_distinct_patients_approx(lab: DataFrame, rsd: float = DISTINCT_RELATIVE_ERROR,
-                                 exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+def lab_distinct_patients_approx(lab: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Result count and distinct patients per test, within a few percent.
 
-    A HyperLogLog++ sketch per test gives the estimate in one partially aggregated pass. Its
-    error is relative, but at a handful of patients a single register collision is already more
-    than 5%, so tests whose estimate is below ``exact_below`` are recounted exactly, over their
-    (test, patient) pairs only. Large tests keep the sketch, whose error there is well inside 5%.
+    One partially aggregated pass with a HyperLogLog sketch per test. The sketch lists its first
+    patients one by one, so tests of few patients are counted almost exactly.
     """
-    estimates = lab.groupBy("ITEMID").agg(F.count("*").alias("results"),
-                                          F.approx_count_distinct("SUBJECT_ID", rsd).alias("estimate"))
-    small = estimates.filter(F.col("estimate") < exact_below).select("ITEMID")
-    exact = (lab.select("ITEMID", "SUBJECT_ID").join(small, "ITEMID", "left_semi")
-             .groupBy("ITEMID").agg(F.countDistinct("SUBJECT_ID").alias("exact")))
-    return (estimates.join(exact, "ITEMID", "left")
-            .select(F.col("ITEMID").alias("itemid"), "results",
-                    F.coalesce(F.col("exact"), F.col("estimate")).alias("patients_est")))
+    return lab.groupBy(F.col("ITEMID").alias("itemid")).agg(
+        F.count("*").alias("results"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("SUBJECT_ID", sketch_bits)).alias("patients_est"))
 
 
 def lab_heavy_items_approx(lab: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:

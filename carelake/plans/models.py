@@ -19,7 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.clinical import is_abnormal
+from carelake.functions.clinical import age_band, is_abnormal
 from carelake.functions.parsing import parse_date
 from carelake.operators.dedup import drop_exact_repeats
 from carelake.plans.silver import dim_patients, fact_admissions, fact_admissions_enriched
@@ -29,9 +29,7 @@ from carelake.sources.extracts import read_extract
 HOLDOUT_MODULUS = 5
 # Admission attributes known when the patient is admitted.
 ADMISSION_CATEGORIES = ["admission_type", "admission_location", "insurance", "marital_status", "ethnicity",
-                        "language", "gender"]
-# Ages above this are de-identified (shifted) and treated as one group.
-AGE_CAP = 90
+                        "language", "gender", "age_band"]
 
 
 def held_out(id_col: str):
@@ -53,9 +51,8 @@ def _with_keys(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def mortality_features(enriched: DataFrame) -> DataFrame:
     """Features known by discharge, excluding every column that reveals the outcome."""
-    base = _with_keys(enriched, ADMISSION_CATEGORIES)
+    base = _with_keys(enriched.withColumn("age_band", age_band("age")), ADMISSION_CATEGORIES)
     return base.withColumns({
-        "age_f": F.least(F.coalesce(F.col("age"), F.lit(-1)), F.lit(AGE_CAP)).cast("double"),
         "los_f": F.coalesce(F.col("length_of_stay_days"), F.lit(-1)).cast("double"),
         "los_missing": F.col("length_of_stay_days").isNull().cast("double"),
         "chart_f": F.coalesce(F.col("has_chartevents_data"), F.lit(0)).cast("double"),
@@ -64,13 +61,13 @@ def mortality_features(enriched: DataFrame) -> DataFrame:
 
 
 def train_mortality_model(features: DataFrame, model_path: str) -> PipelineModel:
-    """Logistic regression on one-hot admission attributes, capped age and stay length.
+    """Logistic regression on one-hot admission attributes, age band and stay length.
 
     Free-text diagnosis tokens were left out: on small cohorts they overfit and lowered the
     held-out ROC area.
     """
     cats, cat_vecs = _categorical_stages(ADMISSION_CATEGORIES)
-    assemble = VectorAssembler(inputCols=cat_vecs + ["age_f", "los_f", "los_missing", "chart_f"],
+    assemble = VectorAssembler(inputCols=cat_vecs + ["los_f", "los_missing", "chart_f"],
                                outputCol="features")
     lr = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
     model = Pipeline(stages=cats + [assemble, lr]).fit(features.filter(~held_out("hadm_id")))
@@ -120,8 +117,7 @@ def early_lab_features(lab: DataFrame, admissions_fact: DataFrame, hours: int =
 def length_of_stay_model(enriched: DataFrame, lab: DataFrame, admissions_fact: DataFrame, model_path: str) -> DataFrame:
     """Gradient-boosted trees on admission attributes and first-day labs; held-out predictions."""
     labs = early_lab_features(lab, admissions_fact)
-    base = _with_keys(enriched, ADMISSION_CATEGORIES).join(labs, "hadm_id", "left").withColumns({
-        "age_f": F.least(F.coalesce(F.col("age"), F.lit(-1)), F.lit(AGE_CAP)).cast("double"),
+    base = _with_keys(enriched.withColumn("age_band", age_band("age")), ADMISSION_CATEGORIES).join(labs, "hadm_id", "left").withColumns({
         "early_results_f": F.coalesce("early_results", F.lit(0)).cast("double"),
         "early_abnormal_f": F.coalesce("early_abnormal_share", F.lit(0.0)),
         "early_tests_f": F.coalesce("early_tests", F.lit(0)).cast("double"),
@@ -130,7 +126,7 @@ def length_of_stay_model(enriched: DataFrame, lab: DataFrame, admissions_fact: D
         "label": F.log1p(F.greatest(F.col("length_of_stay_days"), F.lit(0)).cast("double")),
     }).filter(F.col("label").isNotNull())
     cats, cat_vecs = _categorical_stages(ADMISSION_CATEGORIES)
-    assemble = VectorAssembler(inputCols=cat_vecs + ["age_f", "early_results_f", "early_abnormal_f", "early_tests_f"],
+    assemble = VectorAssembler(inputCols=cat_vecs + ["early_results_f", "early_abnormal_f", "early_tests_f"],
                                outputCol="features")
     gbt = GBTRegressor(maxIter=30, maxDepth=4, seed=11)
     model = Pipeline(stages=cats + [assemble, gbt]).fit(base.filter(~held_out("hadm_id")))

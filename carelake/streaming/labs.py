@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, TimestampNTZType
 
 from carelake.functions.clinical import event_time, hour_start, is_abnormal
-from carelake.plans.incremental import append_new_records, chart_month, replace_by_key
+from carelake.plans.incremental import append_new_records, replace_by_key
 from carelake.session import ensure_importable_on_workers
 
 HOURLY_WATERMARK = "24 hours"
@@ -46,12 +46,13 @@ def ingest_to_bronze(stream: DataFrame, sink: str, checkpoint: str) -> Streaming
 def dedup_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Store every record id once, however late its copies arrive.
 
-    The sink is partitioned by chart month, which all copies of a record share, and serves as the
-    memory: each micro-batch appends the records that its months don't hold yet. No state grows with
+    The sink is partitioned by chart year, which all copies of a record share, and serves as the
+    memory: each micro-batch appends the records that its years don't hold yet. No state grows with
     the stream, no late row is lost, and a replayed batch appends nothing.
     """
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_new_records(batch.sparkSession, sink, chart_month(batch), partition_by="chart_month")
+        dated = batch.withColumn("chart_year", F.date_format("CHARTTIME", "yyyy"))
+        append_new_records(batch.sparkSession, sink, dated, partition_by="chart_year")
 
     return _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())

@@ -62,6 +62,18 @@ def test_next_in_order_matches_brute_force(spark, data, parts):
     assert got == expected
 
 
+def test_mistyped_years_and_rows_without_an_entity(spark):
+    # Made-up intervals: one ends in a year far beyond any real stay.
+    rows = [(1, 1, dt.datetime(2150, 1, 1), dt.datetime(2999, 1, 1)), (1, 2, dt.datetime(2151, 1, 1), dt.datetime(2151, 1, 2)),
+            (1, 3, dt.datetime(2999, 1, 3), dt.datetime(2999, 1, 4))]
+    df = spark.createDataFrame(rows, "entity int, tie long, start timestamp_ntz, stop timestamp_ntz")
+    groups = {r["tie"]: r["group_id"] for r in gap_groups(df, "entity", "start", "stop", "tie", 24 * 3600, "max_end", 3).collect()}
+    assert groups == {1: 1, 2: 1, 3: 3}
+    alone = df.unionByName(df.selectExpr("CAST(NULL AS int) AS entity", "tie + 10 AS tie", "start", "stop"))
+    got = {r["tie"]: r["next_tie"] for r in next_in_order(alone, "entity", "start", "tie", ["tie"], 3).collect()}
+    assert got == {1: 2, 2: 3, 3: None, 11: None, 12: None, 13: None}
+
+
 counts = st.lists(st.tuples(st.sampled_from([7, 7, 7, 8, 9]), st.integers(0, 1000), st.integers(1, 5)),
                   min_size=1, max_size=50, unique_by=lambda r: (r[0], r[1]))
 
