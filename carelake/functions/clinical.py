@@ -32,8 +32,8 @@ def age_years(born, at) -> Column:
 
 
 def normalize_code(code) -> Column:
-    """Diagnosis code compared as text: edge blanks trimmed, upper-cased; null stays null."""
-    return F.upper(F.trim(_c(code)))
+    """Diagnosis code compared as text: edge white space trimmed, upper-cased; null stays null."""
+    return F.upper(F.btrim(_c(code), F.lit(" \t\n\x0b\x0c\r")))
 
 
 def icd_category(code) -> Column:
@@ -72,6 +72,11 @@ def seconds_between(start, end) -> Column:
     return F.timestamp_diff("SECOND", _c(start), _c(end))
 
 
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end``, zone-free."""
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+
+
 def event_time(wall_clock) -> Column:
     """A zone-free wall-clock time as a TIMESTAMP read in UTC, for watermarks and windows.
 

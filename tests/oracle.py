@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("patients", "admissions", "icustays", "d_icd_diagnoses", "diagnoses_icd",
-          "d_labitems", "labevents", "noteevents")
+          "d_labitems", "d_labpanels", "labevents", "labspecimens", "noteevents")
 
 
 def _norm(value):
