@@ -10,6 +10,8 @@ never overwrites files it is still reading and a retried task cannot observe hal
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +43,20 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+@contextmanager
+def staging(spark: SparkSession, name: str):
+    """A new folder in the shared area, removed once its work has succeeded."""
+    folder = work_dir(spark, name)
+    yield folder
+    path, files = _hadoop_path(spark, folder)
+    files.delete(path, True)
+
+
 def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, name: str) -> None:
     """Replace the buckets that ``df`` holds, one file each, through a staging folder removed afterwards."""
-    staging = work_dir(spark, name)
-    df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
-    _dynamic(spark.read.schema(df.schema).parquet(staging).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
-    folder, files = _hadoop_path(spark, staging)
-    files.delete(folder, True)
+    with staging(spark, name) as folder:
+        df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        _dynamic(spark.read.schema(df.schema).parquet(folder).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)).parquet(path)
 
 
 def _create_bucketed(spark: SparkSession, df: DataFrame, path: str, buckets: int) -> None:

@@ -15,16 +15,19 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from carelake.functions.parsing import strict
 from carelake.plans import silver
 from carelake.sources.catalog import (
-    Target, create_layers, overwrite_table, read_table, register_external, table_exists,
+    Target, create_layers, overwrite_table, read_table, register_external, require_tables, table_exists,
 )
-from carelake.sources.csv import apply_types, infer_types, read_csv_text
+from carelake.sources.csv import apply_types, infer_types, read_csv_text, typed_column
 
 # The raw extract files of the hospital database, in load order.
 DEFAULT_MANIFEST = (
@@ -137,6 +140,43 @@ def load_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
+@dataclass(frozen=True)
+class DeclaredFile:
+    """Columns of a CSV file with their types (int, bigint, double, timestamp or string), and its separator."""
+
+    columns: dict[str, str]
+    separator: str = ","
+
+
+def load_bronze_declared(spark: SparkSession, raw_dir: str, manifest: dict[str, DeclaredFile], target: Target = Target()) -> DataFrame:
+    """Load files whose columns are declared; returns (table, column, type, filled) per stored column.
+
+    Columns are found by their header name, whatever their order, and others are ignored. Empty text is
+    null; other text that doesn't fit its type fails the load. All files and headers are checked before
+    the first table is replaced.
+    """
+    paths = {f: f"{raw_dir.rstrip('/')}/{f}" for f in manifest}
+    for f, declared in manifest.items():
+        try:
+            header = {c.lower() for c in read_csv_text(spark, paths[f], separator=declared.separator).columns}
+        except AnalysisException as err:
+            raise FileNotFoundError(f"manifest file {f} is missing under {raw_dir}: {err}") from err
+        absent = [c for c in declared.columns if c.lower() not in header]
+        if absent:
+            raise ValueError(f"{f} lacks the declared columns {absent}")
+    create_layers(spark, target, ("bronze",))
+    report = []
+    for f, declared in manifest.items():
+        text = read_csv_text(spark, paths[f], has_line_breaks_in_fields(spark, paths[f]), declared.separator)
+        filled = text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in declared.columns])
+        rows = filled.select(*[strict(F.col(f"`{c}`"), typed_column(c, t), c).alias(c) for c, t in declared.columns.items()])
+        name = bronze_table_name(f)
+        overwrite_table(rows, target.table("bronze", name), target.fmt, target.location("bronze", name))
+        counts = read_table(spark, target.table("bronze", name)).agg(*[F.count(F.col(f"`{c}`")) for c in declared.columns]).first()
+        report += [(name, c.upper(), t, n) for (c, t), n in zip(declared.columns.items(), counts)]
+    return spark.createDataFrame(report, "table string, column string, type string, filled long")
+
+
 def stored_version(spark: SparkSession, name: str) -> str | None:
     if not table_exists(spark, name):
         return None
@@ -165,9 +205,7 @@ SILVER_INPUTS = ("patients_raw", "icustays_raw", "admissions_raw", "d_icd_diagno
 
 def load_silver(spark: SparkSession, target: Target = Target()) -> DataFrame:
     """Rebuild the silver tables from bronze; nothing is written if an input table is missing."""
-    missing = [t for t in SILVER_INPUTS if not table_exists(spark, target.table("bronze", t))]
-    if missing:
-        raise FileNotFoundError(f"bronze tables missing: {missing}")
+    require_tables(spark, target, "bronze", SILVER_INPUTS)
     create_layers(spark, target)
     bronze = {t: read_table(spark, target.table("bronze", t)) for t in SILVER_INPUTS}
 

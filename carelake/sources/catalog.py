@@ -24,6 +24,7 @@ class Target:
     bronze: str = "bronze"
     silver: str = "silver"
     gold: str = "gold"
+    omop: str = "omop"
     fmt: str = "parquet"
     root: str | None = None
 
@@ -61,6 +62,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
         return False
 
 
+def require_tables(spark: SparkSession, target: Target, layer: str, names) -> None:
+    """Fail if any of the layer's tables is missing."""
+    missing = [t for t in names if not table_exists(spark, target.table(layer, t))]
+    if missing:
+        raise FileNotFoundError(f"{layer} tables missing: {missing}")
+
+
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None,
                     partition_by: list[str] | None = None, bucket_by: tuple[str, int] | None = None) -> None:
     """Create the table or replace all its rows and its schema with ``df``.

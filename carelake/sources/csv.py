@@ -8,7 +8,7 @@ extracts so they split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,9 +28,9 @@ def csv_options(multi_line: bool) -> dict:
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False, separator: str = ",") -> DataFrame:
     """Every column as text, names from the header; empty fields are null."""
-    return spark.read.options(**csv_options(multi_line)).option("inferSchema", "false").csv(path)
+    return spark.read.options(**csv_options(multi_line)).option("sep", separator).option("inferSchema", "false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -105,18 +105,21 @@ def infer_types(text: DataFrame) -> DataFrame:
     return stats.select("position", column.alias("column"), chosen.alias("type")).orderBy("position")
 
 
+def typed_column(name: str, type_name: str) -> Column:
+    """A text column as one of the inferred type names (timestamps as wall-clock values); null if it doesn't fit."""
+    text = F.col(f"`{name}`")
+    return text if type_name == "string" else text.try_cast("timestamp_ntz" if type_name == "timestamp" else type_name)
+
+
 def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast text columns to the inferred type names (timestamps as wall-clock values)."""
-    spark_type = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz",
-                  "string": "string"}
-    return text.select(*[F.col(f"`{c}`").try_cast(spark_type[types[c]]).alias(c) if types[c] != "string"
-                         else F.col(f"`{c}`") for c in text.columns])
+    """Cast text columns to the inferred type names."""
+    return text.select(*[typed_column(c, types[c]).alias(c) for c in text.columns])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     """Write a headed CSV folder with every field quoted, so commas, quotes, line breaks and edge
     blanks survive; null and empty text are both written as an empty field."""
-    (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
+    (df.write.mode("overwrite").option("header", "true").option("sep", separator).option("quote", '"').option("escape", '"')
        .option("quoteAll", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("nullValue", None).option("emptyValue", '""')
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
        .csv(path))
