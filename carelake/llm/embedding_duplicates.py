@@ -63,8 +63,21 @@ def _build_tile(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "near": lists})
 
 
+def _smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n numbers the smallest that the links (a, b) reach from it."""
+    label = np.arange(n)
+    while True:
+        least = label.copy()
+        np.minimum.at(least, a, label[b])
+        np.minimum.at(least, b, label[a])
+        least = least[least]  # long chains take few passes
+        if (least == label).all():
+            return label
+        label = least
+
+
 def _search_tile(table: pa.Table) -> pa.Table:
-    """Links of a tile: what each vector gains in links, and the smallest id it is linked with.
+    """Links of a tile: what each vector gains in links, and the smallest id that links reach in the tile.
 
     Two vectors can meet in several tiles; their link counts only in the first they share.
     """
@@ -89,8 +102,7 @@ def _search_tile(table: pa.Table) -> pa.Table:
     first &= (part[a] != part[b]) | (i == j) | (np.where(part[a] == i, j, i) == (part[a] == 0))
     a1, b1 = a[first], b[first]
     links = np.bincount(a1, copies[b1], len(ids)) + np.bincount(b1, copies[a1], len(ids))
-    least = np.arange(len(ids))
-    np.minimum.at(least, b, a)
+    least = _smallest_reached(len(ids), a, b)
     linked = (links > 0) | (least < np.arange(len(ids)))
     return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "to": ids[least[linked]]})
 

@@ -41,6 +41,15 @@ def test_links_match_brute_force(spark, monkeypatch, cluster, tile):
     assert sum(g[2] == w[2] for g, w in zip(got, want)) >= 0.98 * len(want)
 
 
+def test_groups_connected_through_a_larger_id(spark):
+    at = lambda degrees: [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))]
+    # 1-3 and 2-3 are 20 degrees apart and linked, 1-2 are 40 apart and not; 10 to 15 form a longer chain.
+    rows = [(1, at(0)), (2, at(40)), (3, at(20)), *zip((10, 15, 11, 14, 12, 13), (at(120 + 20 * k) for k in range(6)))]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in ed.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert {i: got[i] for i in (1, 2, 3)} == {1: (1, 1, True), 2: (1, 1, False), 3: (2, 1, False)}
+    assert {got[i][1] for i in range(10, 16)} == {10}
+
+
 def test_whole_table_and_empty(spark, data_root):
     import duckdb
     rows = duckdb.sql(f"SELECT vec_id, embedding FROM '{data_root}/sf0.1/embeddings.parquet' ORDER BY vec_id").fetchall()
