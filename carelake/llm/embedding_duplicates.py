@@ -2,8 +2,9 @@
 
 Equal vectors are counted first and searched once. Clusters that overlap split the rest: each builds
 a pruned neighbour graph, the lists of a vector from all its clusters are joined, and each cluster is
-searched with the joined lists. A brute-force audit of some vectors measures what was found; if it is
-too little, the search is repeated with more overlap.
+searched with the joined lists. An audit measures what was found. Near copies can be too rare to meet
+any in a sample, so probes, made a known way off sampled vectors, are searched along with the table. If
+too little was found, the search is repeated with more overlap, and at last by comparing all vectors.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from carelake.session import ensure_importable_on_workers
 
 SIMILARITY = 0.9
 CLUSTER_ROWS, MOST_CLUSTERS, TILE_ROWS = 1_500, 4_096, 8_000
-# Cluster centres are fitted on about this many vectors (at most twice as many), and this many are audited.
-SAMPLE_VECTORS, AUDITED = 20_000, 200
+# Cluster centres are fitted on about this many vectors (at most twice as many). This many are audited,
+# and as many probes.
+SAMPLE_VECTORS, AUDITED = 20_000, 400
+MOST_OVERLAP = 48
+LINKS = "id long, links long, to long"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -76,24 +80,14 @@ def _smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _search_tile(table: pa.Table) -> pa.Table:
-    """Links of a tile: what each vector gains in links, and the smallest id that links reach in the tile.
+def _links_of(table: pa.Table, pairs: np.ndarray) -> pa.Table:
+    """What each vector of a tile gains in links, and the smallest id that links reach in the tile.
 
-    Two vectors can meet in several tiles; their link counts only in the first they share.
+    Two vectors can meet in several tiles; their link counts only in the first they share. Probes have
+    no copies: they add no links to others and connect nothing.
     """
-    table = table.sort_by("id")
     ids, copies, part = (table[c].to_numpy() for c in ("id", "copies", "part"))
     i, j, cluster = (table[c][0].as_py() for c in ("i", "j", "cluster"))
-    near = table["near"].combine_chunks()
-    owner = np.repeat(np.arange(len(ids)), np.diff(near.offsets.to_numpy()))
-    target = near.flatten().to_numpy()
-    at = np.minimum(np.searchsorted(ids, target), len(ids) - 1)
-    inside = ids[at] == target  # neighbours in other tiles are searched there
-    owner, at = owner[inside], at[inside]
-    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    graph = np.full((len(ids), max(DEGREE, int(place.max(initial=0)) + 1)), -1, np.int64)
-    graph[owner, place] = at
-    pairs = pairs_within(_matrix(table["vector"]).astype(np.float64), graph, SIMILARITY)
     a, b = pairs.T
     clusters = np.stack(table["clusters"].to_numpy())
     shared = (clusters[a][:, :, None] == clusters[b][:, None, :]).any(axis=2)
@@ -102,45 +96,118 @@ def _search_tile(table: pa.Table) -> pa.Table:
     first &= (part[a] != part[b]) | (i == j) | (np.where(part[a] == i, j, i) == (part[a] == 0))
     a1, b1 = a[first], b[first]
     links = np.bincount(a1, copies[b1], len(ids)) + np.bincount(b1, copies[a1], len(ids))
-    least = _smallest_reached(len(ids), a, b)
+    real = (copies[a] > 0) & (copies[b] > 0)
+    least = _smallest_reached(len(ids), a[real], b[real])
     linked = (links > 0) | (least < np.arange(len(ids)))
     return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "to": ids[least[linked]]})
 
 
+def _search_tile(table: pa.Table) -> pa.Table:
+    """Links of a tile, found through the neighbour graph."""
+    table = table.sort_by("id")
+    ids = table["id"].to_numpy()
+    near = table["near"].combine_chunks()
+    owner = np.repeat(np.arange(len(ids)), np.diff(near.offsets.to_numpy()))
+    target = near.flatten().to_numpy()
+    at = np.minimum(np.searchsorted(ids, target), len(ids) - 1)
+    inside = ids[at] == target  # neighbours in other tiles are searched there
+    owner, at = owner[inside], at[inside]
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    graph = np.full((len(ids), max(DEGREE, int(place.max(initial=0)) + 1)), -1, np.int64)
+    graph[owner, place] = at
+    return _links_of(table, pairs_within(_matrix(table["vector"]), graph, SIMILARITY))
+
+
+def _compare_tile(table: pa.Table) -> pa.Table:
+    """Links of a tile, found by comparing all its vectors."""
+    table = table.sort_by("id")
+    x, pairs = _matrix(table["vector"]), [np.zeros((0, 2), np.int64)]
+    for low in range(0, len(x), 512):
+        a, b = np.nonzero(x[low:low + 512] @ x[low:].T >= SIMILARITY)
+        pairs.append(np.stack([a, b], axis=1)[a < b] + low)
+    return _links_of(table, np.concatenate(pairs))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Every vector with the tiles it is compared in. A crowded cluster is cut into parts, and a tile
+    holds two of them."""
+    rows = placed.withColumn("cluster", F.explode("clusters"))
+    sizes = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    parts = sizes.select("cluster", F.when(F.col("size") <= TILE_ROWS, 1).otherwise(F.ceil(2 * F.col("size") / TILE_ROWS)).cast("int").alias("parts"))
+    rows = rows.join(F.broadcast(parts), "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: (F.col("parts") == 1) | (o != F.col("part")))))
+    return rows.select("id", "vector", "copies", "clusters", "cluster", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+
+
 def _search(vectors: DataFrame, overlap: int) -> DataFrame:
     """Table (id, links, to) over distinct vectors (id, vector, copies) of one length."""
     n = vectors.count()
     sample = hashed_sample(vectors, SAMPLE_VECTORS, "id").select("id", "vector").toArrow().sort_by("id")
     centres = _centres(_matrix(sample["vector"]), max(1, min(n // CLUSTER_ROWS, MOST_CLUSTERS, sample.num_rows // 4)))
     placed = stored(vectors.withColumn("clusters", _nearest_column(centres, overlap)(F.col("vector"))), "placed-vectors")
-    rows = placed.withColumn("cluster", F.explode("clusters"))
-    # A crowded cluster is cut into parts, and a tile holds two of them.
-    sizes = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    parts = sizes.select("cluster", F.when(F.col("size") <= TILE_ROWS, 1).otherwise(F.ceil(2 * F.col("size") / TILE_ROWS)).cast("int").alias("parts"))
-    rows = rows.join(F.broadcast(parts), "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: (F.col("parts") == 1) | (o != F.col("part")))))
-    tiles = rows.select("id", "vector", "copies", "clusters", "cluster", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    tiles = _tiles(placed)
     lists = tiles.groupBy("cluster", "i", "j").applyInArrow(_build_tile, "id long, near array<long>")
     lists = lists.select("id", F.explode("near").alias("n")).groupBy("id").agg(F.collect_set("n").alias("near"))
     joined = tiles.join(stored(lists, "vector-graph"), "id", "left").withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
-    return joined.groupBy("cluster", "i", "j").applyInArrow(_search_tile, "id long, links long, to long")
+    return joined.groupBy("cluster", "i", "j").applyInArrow(_search_tile, LINKS)
 
 
-def _audit(vectors: DataFrame, links: DataFrame) -> float:
-    """Share of the links of AUDITED vectors, counted by brute force over all, that the search found."""
-    chosen = hashed_sample(vectors, AUDITED, "id", "copies").select("id", "vector").toArrow()
-    queries = _matrix(chosen["vector"])
+def _compare_all(vectors: DataFrame) -> DataFrame:
+    """The same table without a miss: all vectors are one cluster, and every two of them are compared."""
+    return _tiles(vectors.withColumn("clusters", F.array(F.lit(0)))).groupBy("cluster", "i", "j").applyInArrow(_compare_tile, LINKS)
 
-    @F.arrow_udf("long")
-    def near(vectors: pa.Array, copies: pa.Array) -> pa.Array:
-        within = _matrix(vectors) @ queries.T >= SIMILARITY if len(vectors) else np.zeros((0, len(queries)), bool)
-        return pa.array(within.sum(axis=1) * copies.to_numpy())
 
-    # Every audited vector meets itself once.
-    own = vectors.where(F.col("id").isin(chosen["id"].to_pylist())).agg(F.sum("copies")).first()[0]
-    true = vectors.agg(F.sum(near("vector", "copies"))).first()[0] - own
-    found = links.where(F.col("id").isin(chosen["id"].to_pylist())).agg(F.sum("links")).first()[0] or 0
-    return found / true if true else 1.0
+def _probes(sample: pa.Table) -> pa.Table:
+    """Vectors (id, vector, copies) with a cosine of 0.9 to 0.95 to one of the sample each.
+
+    They lie off it in directions in which the sample itself varies. Their ids are random numbers.
+    """
+    x, rng = _matrix(sample["vector"]), np.random.default_rng(12)
+    off = rng.normal(size=(len(x), len(x))) @ x + 1e-6 * rng.normal(size=x.shape)
+    off -= (off * x).sum(axis=1, keepdims=True) * x
+    off /= np.maximum(np.linalg.norm(off, axis=1, keepdims=True), 1e-12)
+    cosine = rng.uniform(SIMILARITY + 1e-6, (1 + SIMILARITY) / 2, (len(x), 1))
+    vectors = pa.array((cosine * x + np.sqrt(1 - cosine ** 2) * off).tolist(), sample.schema.field("vector").type)
+    return pa.table({"id": rng.integers(-1 << 63, (1 << 63) - 1, len(x)), "vector": vectors, "copies": np.zeros(len(x), np.int64)})
+
+
+def _count_links(vectors: DataFrame, audited: pa.Table) -> dict[int, int]:
+    """For each audited vector that has links the number of them, by brute force over all vectors."""
+    queries = _matrix(audited["vector"])
+
+    def count(batches):
+        total = np.zeros(len(queries), np.int64)
+        for batch in batches:
+            for low in range(0, len(batch), 2000):
+                part = batch.slice(low, 2000)
+                total += part["copies"].to_numpy() @ (_matrix(part["vector"]) @ queries.T >= SIMILARITY)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["query", "links"])
+
+    rows = vectors.select("vector", "copies").mapInArrow(count, "query long, links long").groupBy("query").agg(F.sum("links").alias("links")).collect()
+    ids, own = audited["id"].to_pylist(), audited["copies"].to_pylist()  # a vector meets itself and its copies
+    return {ids[r["query"]]: r["links"] - own[r["query"]] for r in rows if r["links"] > own[r["query"]]}
+
+
+def _recall(true: dict[int, int], links: DataFrame) -> float:
+    """Share of its links that a vector was found to have, averaged over the vectors in ``true``."""
+    found = links.where(F.col("id").isin(list(true))).groupBy("id").agg(F.sum("links").alias("links")).collect()
+    return sum(r["links"] / true[r["id"]] for r in found) / len(true) if true else 1.0
+
+
+def _audited_links(vectors: DataFrame, recall: float) -> DataFrame:
+    """Table (id, links, to) over distinct vectors of one length, searched until the audit is passed."""
+    sample = hashed_sample(vectors, AUDITED, "id", "copies").select("id", "vector", "copies").toArrow()
+    probes = _probes(sample)
+    # Apart, so that links of large groups don't hide that rare ones are missed.
+    audits = [_count_links(vectors, probes), _count_links(vectors, sample)]
+    searched = stored(vectors.select("id", "vector", "copies").unionByName(vectors.sparkSession.createDataFrame(probes)), "audited-vectors")
+    overlap = 3
+    while overlap <= MOST_OVERLAP:
+        found = stored(_search(searched, overlap), "vector-links")
+        if all(_recall(true, found) >= recall for true in audits):
+            return found
+        overlap *= 2
+    return stored(_compare_all(vectors), "vector-links")
 
 
 def link_embeddings(embeddings: DataFrame, recall: float = 0.95) -> DataFrame:
@@ -149,7 +216,8 @@ def link_embeddings(embeddings: DataFrame, recall: float = 0.95) -> DataFrame:
 
     A vector that is null, zero, empty or holds null or non-finite numbers links with nothing, nor do
     vectors of different lengths. Repeated rows are vectors of their own. Rows without a vec_id stay
-    unlinked. ``recall`` is the audited share of links below which the overlap is doubled.
+    unlinked. ``recall`` is the share of links that an audit must find; if no search does, all vectors are
+    compared with each other.
     """
     ensure_importable_on_workers(embeddings.sparkSession)
     usable = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
@@ -158,12 +226,7 @@ def link_embeddings(embeddings: DataFrame, recall: float = 0.95) -> DataFrame:
     distinct = stored(valid.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     links = None
     for (length,) in distinct.select(F.size("vector").alias("n")).distinct().orderBy("n").collect():
-        vectors, overlap = distinct.where(F.size("vector") == length), 3
-        while True:
-            found = stored(_search(vectors, overlap), "vector-links")
-            if overlap > 24 or _audit(vectors, found) >= recall:
-                break
-            overlap *= 2
+        found = _audited_links(distinct.where(F.size("vector") == length), recall)
         links = found if links is None else links.unionByName(found)
     if links is None:
         links = distinct.select("id", F.col("copies").alias("links"), F.col("id").alias("to")).where("false")

@@ -50,6 +50,28 @@ def test_groups_connected_through_a_larger_id(spark):
     assert {got[i][1] for i in range(10, 16)} == {10}
 
 
+def test_rare_links_are_not_missed_unnoticed(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    # Centres that fit the vectors badly part many near copies.
+    monkeypatch.setattr(ed, "CLUSTER_ROWS", 2)
+    monkeypatch.setattr(ed, "_centres", lambda x, k: np.linalg.qr(rng.normal(size=(x.shape[1], x.shape[1])))[0][rng.integers(x.shape[1], size=k)] + rng.normal(size=(k, x.shape[1])) / 8)
+    x, off = rng.normal(size=(2, 1500, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(5000 + i, (x[i] + 0.46 * off[i]).tolist()) for i in range(30)]
+    got = {r.vec_id: r.n_links for r in ed.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.999).collect()}
+    want = {i: n for i, n, _ in expected(rows)}
+    assert sum(want.values()) > 30 and got == want
+
+
+def test_comparing_all_vectors_after_failed_audits(spark, monkeypatch):
+    monkeypatch.setattr(ed, "MOST_OVERLAP", 0)
+    monkeypatch.setattr(ed, "TILE_ROWS", 90)
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(40, 12))
+    rows = [(i, (base[i % 40] + 0.3 * rng.normal(size=12)).tolist()) for i in range(300)]
+    got = ed.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(((r.vec_id, r.n_links, r.component_id) for r in got), key=str) == expected(rows)
+
+
 def test_whole_table_and_empty(spark, data_root):
     import duckdb
     rows = duckdb.sql(f"SELECT vec_id, embedding FROM '{data_root}/sf0.1/embeddings.parquet' ORDER BY vec_id").fetchall()
