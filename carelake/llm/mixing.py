@@ -3,7 +3,7 @@
 A source's weight is its token share to the power of an exponent, normalised. Exponent 1 keeps the
 natural mix and 0 makes all sources equal. The exponent is searched for: the smallest that repeats
 no source more than a limit, or the one that reaches a target entropy. Weights become whole epochs
-of every source plus a part of one more, taken from the front of a permutation of each block.
+of every source plus a part of one more, taken from the front of a permutation of the source.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import read, stored
+from carelake.llm.tables import read, stored, unit_hash
 
 SEARCH_PARTS, SEARCH_PASSES = 32, 6
 
@@ -75,8 +75,10 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
     """The documents as often as the mix uses them, with ``mix_epoch`` (from 0) and ``mix_order``.
 
     Sorting by (mix_epoch, mix_order) gives the training order. A last, partial epoch takes the
-    front of a permutation of each block of a source, up to its share of the block's tokens. Only
-    keys and token counts are shuffled for that; texts meet a small table of cut-offs.
+    front of a permutation of each source, up to its share of the source's tokens. The document at the
+    cut-off is used as often as its share before it, by a draw per source, so many sources of few
+    documents together keep their weight. Permutations are cut into blocks that carry their token
+    totals on. Only keys and token counts are shuffled for that; texts meet a small table of cut-offs.
 
     Needs doc_id, source and text. A null source is a source of its own; rows that share a doc_id
     are used equally often; an empty table stays empty. Input columns named mix_epoch or mix_order
@@ -86,18 +88,24 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
     rank = F.xxhash64(F.lit(seed), F.col("row.doc_id"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("mix_epoch", "mix_order")]).alias("row"))
     rows = rows.withColumns({"_source": F.coalesce(F.concat(F.lit("="), F.col("row.source")), F.lit("")), "_rank": rank,
-                             "_block": F.pmod(F.xxhash64(F.lit(seed + 1), F.col("row.doc_id")), F.lit(blocks))})
+                             "_block": F.floor((rank / F.lit(2.0 ** 64) + 0.5) * blocks)})
     slim = (rows.groupBy("_source", "_block", "_rank").agg(F.sum(word_tokens(F.col("row.text"))).alias("tokens")))
     slim = stored(slim, "mix-tokens")
     weights = source_weights(slim.withColumnRenamed("_source", "source"), max_repeats, entropy, budget)
     weights = weights.select(F.col("source").alias("_source"), F.floor("epochs").alias("_whole"),
                              (F.col("epochs") - F.floor("epochs")).alias("_part"))
-    block = Window.partitionBy("_source", "_block")
-    running = F.sum("tokens").over(block.orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0))
-    cuts = (slim.withColumns({"_middle": running - F.col("tokens") / 2, "_all": F.sum("tokens").over(block)})
-            .join(weights, "_source").groupBy("_source", "_block")
-            .agg(F.max("_whole").alias("_whole"),
-                 F.max(F.when(F.col("_middle") < F.col("_part") * F.col("_all"), F.col("_rank"))).alias("_cut")))
+    source = Window.partitionBy("_source")
+    sizes = slim.groupBy("_source", "_block").agg(F.sum("tokens").alias("_size"))
+    sizes = (sizes.withColumns({"_before": F.sum("_size").over(source.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"),
+                                "_all": F.sum("_size").over(source)})
+             .join(weights, "_source").withColumn("_left", F.col("_part") * F.col("_all") - F.col("_before")))
+    sizes = stored(sizes.select("_source", "_block", "_whole", "_size", "_left"), "mix-blocks")
+    # Only the block in which a source reaches its share is looked at document by document.
+    running = F.sum("tokens").over(Window.partitionBy("_source", "_block").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0))
+    inside = slim.join(sizes.where("_left > 0 AND _left < _size"), ["_source", "_block"]).withColumn("_reached", running - F.col("tokens") * unit_hash(F.lit(seed), F.col("_source")))
+    inside = inside.where("_reached < _left").groupBy("_source", "_block").agg(F.max("_rank").alias("_last"))
+    cuts = sizes.join(inside, ["_source", "_block"], "left").select("_source", "_block", "_whole", F.when(
+        (F.col("_left") > 0) & (F.col("_left") >= F.col("_size")), F.lit(2 ** 63 - 1)).otherwise(F.col("_last")).alias("_cut"))
     cuts = stored(cuts, "mix-cuts")  # its size is then known before the texts are joined with it
     uses = F.col("_whole") + F.when(F.col("_rank") <= F.col("_cut"), 1).otherwise(0)
     return (rows.join(cuts, ["_source", "_block"]).withColumn("_uses", uses).where("_uses > 0")

@@ -36,6 +36,16 @@ def test_budget_below_the_corpus(spark, corpus):
     assert math.isclose(used, total // 2, rel_tol=0.08)
 
 
+def test_small_sources_keep_their_weight(spark):
+    # 100 documents in each of three sources, 600 sources of one document, and a large source.
+    rows = [(i, f"s{i % 3}" if i < 300 else f"one{i}" if i < 900 else "large", "a b c d") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for share in (0.2, 0.4, 0.6):
+        used = {r[0]: r[1] for r in mix_sources(docs, max_repeats=1.0, budget=int(4 * 5000 * share)).groupBy("source").count().collect()}
+        assert all(abs(used.get(s, 0) - 100 * share) <= 1 for s in ("s0", "s1", "s2")) and abs(used["large"] - 4100 * share) <= 1
+        assert abs(sum(n for s, n in used.items() if s.startswith("one")) - 600 * share) < 60
+
+
 def test_odd_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     out = run_mix_sources(spark, odd)
