@@ -17,7 +17,9 @@ from carelake.llm.html_blocks import blocks
 from carelake.llm.tables import hashed_sample, read
 from carelake.session import ensure_importable_on_workers
 
-SAMPLE_PAGES, SAMPLE_CHARS = 400, 20_000
+# The sample ends at this many pages (at most twice as many) or characters. Of its blocks, pieces of
+# pages are learned from, up to this many blocks in all.
+SAMPLE_PAGES, SAMPLE_CHARS, SAMPLE_BLOCKS, PIECE_BLOCKS = 400, 16_000_000, 20_000, 100
 FURNITURE_TAGS = set("head title nav header footer aside form menu button select textarea dialog".split())
 FURNITURE_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer form header login menu modal nav navbar "
                       "navigation newsletter notice popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
@@ -51,14 +53,43 @@ def _varied(page: list, strange: list, rng) -> list:
     return out
 
 
+def _sampled_pages(pages: DataFrame) -> list[str]:
+    """Pages of every length, picked by hash until there are SAMPLE_CHARS characters."""
+    sample = hashed_sample(pages, SAMPLE_PAGES, "html").distinct().withColumn("place", F.xxhash64(F.lit(1), F.col("html")))
+    last, total = None, 0
+    for place, chars in sorted(sample.select("place", F.length("html")).collect()):
+        last, total = place, total + chars
+        if total >= SAMPLE_CHARS:
+            break
+    return sorted(r.html for r in sample.where(F.col("place") <= last).collect()) if total else []
+
+
+def _pieces(parsed: list) -> list[tuple[list, float, float]]:
+    """Pages, long ones in pieces, with where in its page each starts and ends (from 0 to 1)."""
+    pieces = [(p[low:low + PIECE_BLOCKS], low / max(len(p) - 1, 1), (min(low + PIECE_BLOCKS, len(p)) - 1) / max(len(p) - 1, 1))
+              for p in parsed for low in range(0, len(p), PIECE_BLOCKS)]
+    if sum(len(p) for p, _, _ in pieces) <= SAMPLE_BLOCKS:
+        return pieces
+    order = np.random.default_rng(9).permutation(len(pieces))
+    within = np.cumsum([len(pieces[k][0]) for k in order]) <= SAMPLE_BLOCKS
+    return [pieces[k] for k in sorted(order[within])]
+
+
 def fit_labeller(pages: DataFrame) -> Labeller:
-    """Fit on about SAMPLE_PAGES pages (at most twice as many) of up to SAMPLE_CHARS characters."""
-    rows = sorted(hashed_sample(pages.where(F.length("html") <= SAMPLE_CHARS).select("html"), SAMPLE_PAGES, "html").collect())
-    parsed, rng = [p for p in (blocks(r.html) for r in rows) if p], np.random.default_rng(8)
-    examples = parsed + [_varied(p, parsed, rng) for _ in range(3) for p in parsed]
-    if not examples:
-        return Labeller()
-    return fit([features(p) for p in examples], [np.array([not is_furniture(path) for _, path, _ in p], float) for p in examples])
+    """Fit on a sample of pages of every length, bounded in pages, characters and blocks."""
+    pages = pages.where("html <> ''").select("html")
+    rows, rng = _sampled_pages(pages), np.random.default_rng(8)
+    pieces = _pieces([p for p in map(blocks, rows) if p])
+    if not pieces:
+        if pages.distinct().count() > len(rows):
+            raise ValueError(f"none of the {len(rows)} sampled pages holds text to learn from")
+        return Labeller()  # no page has a block to label
+    parsed = [p for p, _, _ in pieces]
+    examples = pieces + [(_varied(p, parsed, rng), start, end) for _ in range(3) for p, start, end in pieces]
+    inputs = [features(p) for p, _, _ in examples]
+    for x, (_, start, end) in zip(inputs, examples):
+        x[:, -2] = start + (end - start) * x[:, -2]  # the place in the whole page
+    return fit(inputs, [np.array([not is_furniture(path) for _, path, _ in p], float) for p, _, _ in examples])
 
 
 def main_text(html: Column, model: Labeller) -> Column:

@@ -56,6 +56,21 @@ def test_whole_table(spark, data_root):
     assert "Heading & more\nFirst bold text next <line>\nSecond" in texts[0] and "opinion" not in texts[0] and "cookies" not in texts[0]
 
 
+def test_long_pages_are_learned_from(spark):
+    said = "".join(f"<p>Paragraph {k} of a long story with some words in it to read.</p>" for k in range(600))
+    rows = [(f"<html><body><nav><p>Menu {i}</p><p>Home</p></nav><article>{said}</article><footer><p>Imprint {i}</p></footer></body></html>",) for i in range(30)]
+    pages = spark.createDataFrame(rows, "html string")
+    texts = [r.t for r in pages.select(ht.main_text(F.col("html"), ht.fit_labeller(pages)).alias("t")).collect()]
+    assert all(t.count("\n") == 599 and "Menu" not in t and "Imprint" not in t for t in texts)
+
+
+def test_no_text_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(ht, "SAMPLE_CHARS", 1)
+    bare = spark.createDataFrame([("<br>",), ("<hr>",)], "html string")
+    with pytest.raises(ValueError, match="sampled pages"):
+        ht.fit_labeller(bare)
+
+
 def test_odd_and_empty_tables(spark, odd):
     assert ht.run_html_text(spark, odd).where("text IS NULL").count() == 0
     assert ht.fit_labeller(spark.createDataFrame([], "html string")).w["bias"] == 0
