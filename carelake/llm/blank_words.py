@@ -9,12 +9,17 @@ IN_WORD = np.ones(256, bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
-def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and where each row's words start (one more entry at the end)."""
+def word_places(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and where each row's words start (one more entry at the end).
+
+    Words also end at the bytes in ``cuts``.
+    """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = IN_WORD[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    if cuts is not None:
+        cut[cuts] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
     return starts, ends, np.searchsorted(starts, offsets)

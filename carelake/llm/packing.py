@@ -8,9 +8,12 @@ sequences take about equally long to train on. The last gaps are filled by cutti
 from __future__ import annotations
 
 import heapq
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,21 +36,38 @@ SLICE_BYTES, CACHED_WORDS = 1 << 21, 400_000
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str):
+def _tokenizers(definition: str):
+    """The tokenizer, and one with its model that takes lower-case words as they are."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    return Tokenizer.from_str(definition), Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": byte_level}))
 
 
-class Encoder:
-    """Token ids of whole texts by a tokenizer that treats what blanks separate on its own.
+def _simplified(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text with fewer distinct words but the same ids: A-Z in lower case, and where words can be cut.
+
+    A letter may change only if no combining mark can follow it, and an apostrophe may belong to the
+    letters after it. Strings of special tokens must stay whole.
+    """
+    following = np.append(data[1:], np.uint8(0x20))
+    if ((data == ord("<")) & (following == ord("|"))).any():
+        return data, np.zeros(0, np.int64)
+    data = np.where((data >= 65) & (data <= 90) & (following < 128), data + np.uint8(32), data)
+    letter = (data | 32 >= 97) & (data | 32 <= 122)
+    other = ~letter & (data < 128)
+    ends = letter[:-1] & other[1:] | other[:-1] & (data[:-1] != ord("'")) & letter[1:]
+    return data, np.flatnonzero(ends) + 1
 
-    Each distinct word is encoded once, and its ids are put in wherever it occurs.
+
+class Encoder:
+    """Token ids of whole texts by a tokenizer that lower-cases them, drops white space and encodes runs of
+    letters on their own. Each distinct word is encoded once, and its ids are put in wherever it occurs.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
+        self.whole, self.plain = _tokenizers(definition)
         self._forget()
 
     def _forget(self) -> None:
@@ -60,26 +80,36 @@ class Encoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self._forget()
             new = words
+        is_plain = [w.isalpha() and w == w.lower() and is_normalized("NFC", w) for w in new]
+        plain, rest = list(compress(new, is_plain)), [w for w, p in zip(new, is_plain) if not p]
+        ids, sizes = [self.ids], []
+        if plain:
+            coded = self.plain.encode_batch([plain], is_pretokenized=True, add_special_tokens=False)[0]
+            ids.append(np.array(coded.ids, np.uint32))
+            sizes.append(np.bincount(np.array(coded.word_ids), minlength=len(plain)))
+        if rest:
+            each = [e.ids for e in self.whole.encode_batch_fast(rest, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
+            sizes.append(np.fromiter(map(len, each), np.int64, len(each)))
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *(np.array(c, np.uint32) for c in coded)])
-            self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(c) for c in coded])]
+            self.known.update(zip(chain(plain, rest), range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate(ids)
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text, with ``end_id`` after the last."""
         data, offsets = utf8(texts)
         for low, high in slices(offsets, SLICE_BYTES):
-            part = data[offsets[low]:offsets[high]]
-            first, last, rows = word_places(part, offsets[low:high + 1] - offsets[low])
+            part, cuts = _simplified(data[offsets[low]:offsets[high]])
+            first, last, rows = word_places(part, offsets[low:high + 1] - offsets[low], cuts)
             numbers, words = number_words(part, first, last)
             word = self._learn(words.to_pylist())[numbers]
             size = self.starts[word + 1] - self.starts[word]
             ends = np.r_[0, np.cumsum(size)]
             ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[word] - ends[:-1], size)]
             for a, b in zip(ends[rows[:-1]], ends[rows[1:]]):
-                yield np.r_[ids[a:b], np.uint32(end_id)]
+                yield np.append(ids[a:b], np.uint32(end_id))
 
 
 def pack(lengths: np.ndarray, sequence: int, token_cost: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +154,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, s
 
     A null text is empty and consists of ``end_id`` alone. Repeated rows are documents of their own, as are
     rows without a doc_id. An empty table has no pieces. Other columns are ignored. ``tokenizer_file`` is
-    read by the driver and travels with the tasks. The tokenizer must split texts at white space.
+    read by the driver and travels with the tasks. It must work like
+    the one :class:`Encoder` describes.
     """
     if sequence & sequence - 1:
         raise ValueError("the length of a sequence must be a power of two")
