@@ -8,11 +8,9 @@ sequences take about equally long to train on. The last gaps are filled by cutti
 from __future__ import annotations
 
 import heapq
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress
 from unicodedata import is_normalized
 
 import numpy as np
@@ -32,17 +30,21 @@ SEQUENCE = 4096
 TOKEN_COST = 24_576
 # A task packs documents together once they hold this many tokens.
 WINDOW_TOKENS = 1 << 21
-SLICE_BYTES, CACHED_WORDS = 1 << 21, 400_000
+SLICE_BYTES, CACHED_WORDS = 1 << 20, 400_000
+
+
+# Byte-level vocabularies write a byte as the character of that number if it is printable, and the others
+# in order as characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 @lru_cache(maxsize=1)
-def _tokenizers(definition: str):
-    """The tokenizer, and one with its model that takes lower-case words as they are."""
+def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
-    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    return Tokenizer.from_str(definition), Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": byte_level}))
+    return Tokenizer.from_str(definition)
 
 
 def _simplified(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +69,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.whole, self.plain = _tokenizers(definition)
+        self.tokenizer = _tokenizer(definition)
         self._forget()
 
     def _forget(self) -> None:
@@ -80,21 +82,23 @@ class Encoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self._forget()
             new = words
-        is_plain = [w.isalpha() and w == w.lower() and is_normalized("NFC", w) for w in new]
-        plain, rest = list(compress(new, is_plain)), [w for w, p in zip(new, is_plain) if not p]
-        ids, sizes = [self.ids], []
-        if plain:
-            coded = self.plain.encode_batch([plain], is_pretokenized=True, add_special_tokens=False)[0]
-            ids.append(np.array(coded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(coded.word_ids), minlength=len(plain)))
-        if rest:
-            each = [e.ids for e in self.whole.encode_batch_fast(rest, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
-            sizes.append(np.fromiter(map(len, each), np.int64, len(each)))
         if new:
-            self.known.update(zip(chain(plain, rest), range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate(ids)
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+            # A lower-case word needs no more than the model; splitting and normalizing would leave it as it is.
+            merge, ids, sizes, plain, rest = self.tokenizer.model.tokenize, [], [], [], []
+            for w in new:
+                if w.isalpha() and w == w.lower() and is_normalized("NFC", w):
+                    coded = [t.id for t in merge(w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+                    ids += coded
+                    sizes.append(len(coded))
+                    plain.append(w)
+                else:
+                    rest.append(w)
+            for coded in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False):
+                ids += coded.ids
+                sizes.append(len(coded.ids))
+            self.known.update(zip(plain + rest, range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
