@@ -1,7 +1,7 @@
 """Mixing sources towards target weights by temperature.
 
 A source's weight is its token share to the power of an exponent, normalised. Exponent 1 keeps the
-natural mix and 0 makes all sources equal. The exponent is searched for: the smallest that repeats
+natural mix, 0 makes all sources equal, and larger ones favour large sources. The exponent is searched for: the smallest that repeats
 no source more than a limit, or the one that reaches a target entropy. Weights become whole epochs
 of every source plus a part of one more, taken from the front of a permutation of the source.
 """
@@ -26,21 +26,31 @@ def _fit_exponent(shares: DataFrame, max_repeats: float | None, entropy: float |
     """Bisect the exponent over the source table, each pass splitting the bracket in equal parts.
 
     Both measures fall as the exponent grows, so the answer is the smallest exponent whose measure
-    is within the limit.
+    is within the limit. An entropy that no exponent reaches raises an error.
     """
-    low, high = 0.0, 1.0
+    largest = shares.agg(F.max("share")).first()[0]
+    if largest is None:
+        return 1.0
+    ratio = F.col("share") / F.lit(largest)  # powers of it stay within the range of numbers
+
+    def measured(exponents: list[float]) -> DataFrame:
+        tried = shares.select(ratio.alias("r"), F.explode(F.array(*[F.lit(float(a)) for a in exponents])).alias("a"))
+        power = F.pow("r", F.col("a"))
+        if entropy is None:
+            gain = F.pow("r", F.col("a") - 1)
+            return tried.groupBy("a").agg((F.max(gain) / F.min(gain)).alias("m"))
+        # Entropy of p_i = r_i^a / Z is ln Z - a * sum(r_i^a ln r_i) / Z.
+        return tried.groupBy("a").agg((F.ln(F.sum(power)) - F.sum(power * F.ln("r") * F.col("a")) / F.sum(power)).alias("m"))
+
+    low, high, limit = 0.0, 1.0, max_repeats if entropy is None else entropy
+    if entropy is not None:
+        reached = {r.a: r.m for r in measured([0.0, *(2.0 ** k for k in range(11))]).collect()}
+        if not min(reached.values()) - 1e-6 <= entropy <= reached[0.0] + 1e-6:
+            raise ValueError(f"these sources can be mixed to an entropy of {min(reached.values()):.4f} to {reached[0.0]:.4f}, not {entropy}")
+        high = min((a for a, m in reached.items() if m <= limit + 1e-12), default=1024.0)
     for _ in range(SEARCH_PASSES):
         step = (high - low) / SEARCH_PARTS
-        tried = shares.select("share", F.explode(F.array(*[F.lit(low + step * i) for i in range(SEARCH_PARTS + 1)])).alias("a"))
-        power = F.pow("share", F.col("a"))
-        if entropy is None:
-            gain = F.pow("share", F.col("a") - 1)
-            measure, limit = F.max(gain) / F.min(gain), max_repeats
-        else:
-            # Entropy of p_i = s_i^a / Z is ln Z - a * sum(s_i^a ln s_i) / Z.
-            measure = F.ln(F.sum(power)) - F.sum(power * F.ln("share") * F.col("a")) / F.sum(power)
-            limit = entropy
-        fits = tried.groupBy("a").agg(measure.alias("m")).where(F.col("m") <= limit + 1e-12).agg(F.min("a")).first()[0]
+        fits = measured([low + step * i for i in range(SEARCH_PARTS + 1)]).where(F.col("m") <= limit + 1e-12).agg(F.min("a")).first()[0]
         if fits is None or fits <= low:
             return high if fits is None else low
         low, high = fits - step, fits
@@ -51,20 +61,22 @@ def source_weights(docs: DataFrame, max_repeats: float | None = 2.0, entropy: fl
                    budget: int | None = None) -> DataFrame:
     """Per source: ``tokens``, ``weight`` (sums to 1) and ``epochs``, how often its documents are used.
 
-    Without a budget the mix is as long as it takes to use every document at least once. With a
+    Without a budget the mix is as long as it takes to use every document at least once, or, if an
+    entropy target favours large sources, as long as it can be with no document used twice. With a
     budget (in tokens) sources are used less or more often, in the same proportions. Sources without
     tokens have weight 0 and are used once, or not at all under a budget below the corpus size.
     """
     tokens = docs.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     tokens = stored(tokens, "source-tokens")
-    total = tokens.agg(F.sum("tokens")).first()[0] or 0
+    total, most = tokens.agg(F.sum("tokens"), F.max("tokens")).first()
+    total, most = total or 0, float(most or 1)
     shares = tokens.where("tokens > 0").select("source", (F.col("tokens") / F.lit(float(max(total, 1)))).alias("share"))
     exponent = _fit_exponent(shares, max_repeats, entropy)
-    norm, least = shares.agg(F.sum(F.pow("share", F.lit(exponent))), F.min(F.pow("share", F.lit(exponent - 1)))).first()
-    norm, least = norm or 1.0, least or 1.0
-    length = float(total) * norm / least if budget is None else float(budget)
-    share = F.col("tokens") / F.lit(float(max(total, 1)))
-    weight = F.when(F.col("tokens") > 0, F.pow(share, F.lit(exponent)) / norm).otherwise(0.0)
+    ratio = F.col("tokens") / F.lit(most)
+    norm, least = tokens.where("tokens > 0").agg(F.sum(F.pow(ratio, F.lit(exponent))), F.min(F.pow(ratio, F.lit(exponent - 1)))).first()
+    norm, least = norm or 1.0, 1.0 if exponent > 1 else least or 1.0
+    length = most * norm / least if budget is None else float(budget)
+    weight = F.when(F.col("tokens") > 0, F.pow(ratio, F.lit(exponent)) / norm).otherwise(0.0)
     idle = 1.0 if budget is None or budget >= total else 0.0
     return tokens.select("source", "tokens", weight.alias("weight"), F.when(
         F.col("tokens") > 0, F.round(weight * length / F.col("tokens"), 9)).otherwise(idle).alias("epochs"))

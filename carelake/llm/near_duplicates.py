@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
@@ -22,18 +22,29 @@ from carelake.session import ensure_importable_on_workers
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 10, 4
-# Share of documents that hold a shingle, counted in this many hashed cells. An ordinary shingle
-# shares its cell with others, a fixed share of documents at any corpus size.
+# Documents that hold a shingle are counted in this many hashed cells. Ordinary shingles fill all cells
+# alike, so what a cell holds beyond the median belongs to a common shingle, whatever the corpus size.
 CELL_BITS = 18
-# The rarest shingle weighs this much more than one that every document holds. A small boost keeps
-# single edits to a widely copied text from outweighing all that the copies share.
-RARITY = 0.25
+# A shingle in at most this share of the documents is as rare as can be, and weighs this much more than one
+# that every document holds. A small boost keeps single edits to a widely copied text from outweighing
+# all that the copies share.
+RARE_SHARE, RARITY = 0.001, 0.25
 SLICE_BYTES = 1 << 19
 # An element's lowest bits hold its weight in steps of 1/3000, so it travels as one number.
 WEIGHT_BITS, WEIGHT_STEPS = 12, 3000
-# Hashed set of the documents to compare, 2 MB at any size: others are skipped before any shuffle.
-FILTER_BITS = 24
-TILE_DOCS, TILE_ELEMENTS = 2048, 2_000_000
+# Hashed sets of texts have this many cells for each text, and 2^28 (32 MB) at most. Texts that aren't in the
+# set are skipped before any shuffle; beyond some 100 million members more and more of the others pass too.
+FILTER_CELLS, MOST_FILTER_BITS = 16, 28
+TILE_DOCS, TILE_ELEMENTS = 2048, 1_000_000
+
+
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def row_id() -> Column:
+    """One number for a doc_id with its text."""
+    return F.xxhash64("doc_id", text_hash())
 
 
 def shingles(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +141,9 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
     rows = docs.select("text").mapInArrow(_count_cells, schema).groupBy("part").applyInArrow(_sum_cells, schema).orderBy("part").collect()
     if not rows:
         return np.ones(1 << CELL_BITS, np.float32)
-    counts = np.maximum(np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows]), 1)
-    n = max(rows[0].docs, 2)
-    return (1 + RARITY * np.log(n / np.minimum(counts, n)) / np.log(n / min(counts.min(), n - 1))).astype(np.float32)
+    counts, n = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows]), max(rows[0].docs, 1)
+    share = np.clip((counts - np.median(counts)) / n, 1 / n, 1)
+    return (1 + RARITY * np.minimum(np.log(share) / np.log(RARE_SHARE), 1)).astype(np.float32)
 
 
 def _sketch_column(rarity: np.ndarray):
@@ -160,33 +171,34 @@ def _sketch_column(rarity: np.ndarray):
 
 
 def _members_filter(ids: DataFrame) -> np.ndarray:
-    """Bits of the cells that the hashed ids fall into."""
-    cell = F.shiftrightunsigned(F.xxhash64("id"), 64 - FILTER_BITS)
+    """Bits of the cells that the ids (hashes) fall into; the number of cells is a power of two."""
+    bits = min(max(ids.count() * FILTER_CELLS, 1 << 16).bit_length(), MOST_FILTER_BITS)
+    cell = F.shiftrightunsigned(F.col("id"), 64 - bits)
     rows = (ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("bits")).toArrow())
-    words = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    words = np.zeros(1 << bits - 6, np.int64)
     words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return words.view(np.uint64)
 
 
-def _in_filter(wanted: np.ndarray, id_hash: pa.Array) -> np.ndarray:
-    cell = id_hash.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+def _in_filter(wanted: np.ndarray, ids: pa.Array) -> np.ndarray:
+    cell = ids.to_numpy().view(np.uint64) >> np.uint64(64 - (len(wanted) * 64).bit_length() + 1)
     return (wanted[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _maybe_column(wanted: np.ndarray):
+def _maybe(wanted: np.ndarray):
     @F.arrow_udf("boolean")
-    def maybe(id_hash: pa.Array) -> pa.Array:
-        return pa.array(_in_filter(wanted, id_hash))
+    def maybe(ids: pa.Array) -> pa.Array:
+        return pa.array(_in_filter(wanted, ids))
 
-    return maybe(F.xxhash64("doc_id"))
+    return maybe
 
 
 def _element_column(rarity: np.ndarray, wanted: np.ndarray):
-    """Elements of the documents in ``wanted`` (and of a few more); null for the others."""
+    """Elements of the texts in ``wanted`` (and of a few more); null for the others."""
     @F.arrow_udf("array<long>")
-    def list_elements(id_hash: pa.Array, texts: pa.Array) -> pa.Array:
-        chosen = _in_filter(wanted, id_hash)
+    def list_elements(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        chosen = _in_filter(wanted, ids)
         data, offsets = utf8(texts.filter(pa.array(chosen)))
         parts, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for low, high in slices(offsets, SLICE_BYTES):
@@ -258,49 +270,65 @@ def _tiles(members: DataFrame) -> DataFrame:
         "id", "band", F.when(F.col("parts") < 3, 0).otherwise(F.least("part", "other")).alias("i"), F.when(F.col("parts") < 3, 0).otherwise(F.greatest("part", "other")).alias("j")).distinct()
 
 
-def find_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every doc_id with ``class_id``: the smallest doc_id of its group of near copies.
+def group_texts(docs: DataFrame) -> DataFrame:
+    """Every distinct (doc_id, text) with its group of near copies.
 
-    Documents are linked at a weighted Jaccard similarity of 0.8 or more over five-word shingles, and
-    a group holds all that links connect. Texts with the same shingles are compared once. A text
-    without words only equals the same text; a null text is empty. Rows of one doc_id that differ
-    join their groups. Rows without a doc_id are left out.
+    Columns: doc_id, ``text_hash``, ``n_rows``, ``class_id`` (smallest doc_id of the group) and ``kept``, true for
+    one text of each group: that of the smallest doc_id, of several the one with the smallest hash.
     """
     ensure_importable_on_workers(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rarity = shingle_rarity(docs)
-    sketches = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketch_column(rarity)(F.col("text")).alias("s"))
-                      .select("doc_id", "s.n", F.when(F.col("s.n") > 0, F.col("s.k1")).otherwise(F.col("text_hash")).alias("k1"), "s.k2", "s.bands"), "sketches")
-    texts = stored(sketches.groupBy("k1", "k2").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies")), "distinct-texts")
+    sketches = stored(docs.select("doc_id", text_hash().alias("text_hash"), _sketch_column(rarity)(F.col("text")).alias("s"))
+                      .select("doc_id", "text_hash", "s.n", F.when(F.col("s.n") > 0, F.col("s.k1")).otherwise(F.col("text_hash")).alias("k1"), "s.k2", "s.bands"), "sketches")
+    # Texts with the same shingles are compared once, in the row that comes first.
+    texts = sketches.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n").alias("n"), F.first("bands").alias("bands"))
+    texts = stored(texts.withColumn("id", F.xxhash64("first.doc_id", "first.text_hash")), "distinct-texts")
     members = texts.where("n > 0").select("id", "n", F.posexplode("bands").alias("k", "value")).select("id", "n", F.xxhash64("k", "value").alias("band"))
     tiles = stored(_tiles(members), "tiles")
-    listed = _element_column(rarity, _members_filter(tiles))(F.xxhash64("doc_id"), F.col("text"))
-    weighed = stored(docs.select(F.col("doc_id").alias("id"), listed.alias("elements")).where("elements IS NOT NULL"), "weighed-texts")
+    listed = _element_column(rarity, _members_filter(tiles.select("id").distinct()))(row_id(), F.col("text"))
+    weighed = docs.select(row_id().alias("id"), listed.alias("elements")).where("elements IS NOT NULL")
+    weighed = stored(weighed, "weighed-texts")
+    if sketches.select("doc_id", "text_hash").distinct().count() < sketches.count():
+        weighed = weighed.dropDuplicates(["id"])
     links = tiles.join(weighed, "id").groupBy("band", "i", "j").applyInArrow(_link_tile, "a long, b long")
-    copies = sketches.join(texts.where("copies > 1").select("k1", "k2", "id"), ["k1", "k2"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    classes = connected_components(links.unionByName(copies))
-    return (docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rows")).join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"), "n_rows"))
+    found = texts.join(connected_components(links), "id").select("k1", "k2", "first", "component")
+    best = found.groupBy("component").agg(F.min("first").alias("best"))
+    groups = texts.select("k1", "k2", "first").join(found.join(best, "component").select("k1", "k2", "best"), ["k1", "k2"], "left")
+    groups = groups.select("k1", "k2", F.coalesce("best", "first").alias("best"))
+    rows = sketches.groupBy("doc_id", "text_hash", "k1", "k2").agg(F.count(F.lit(1)).alias("n_rows")).join(groups, ["k1", "k2"])
+    return rows.select("doc_id", "text_hash", "n_rows", F.col("best.doc_id").alias("class_id"), (F.struct("doc_id", "text_hash") == F.col("best")).alias("kept"))
+
+
+def find_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Every doc_id with ``class_id``, the smallest doc_id of its group of near copies, and ``kept``.
+
+    Documents are linked at a weighted Jaccard similarity of 0.8 or more over five-word shingles, and
+    a group holds all that links connect. A text without words only equals the same text; a null text is
+    empty. Repeated rows count once; different texts of one doc_id are documents of their own, with a row
+    each. Rows without a doc_id are left out.
+    """
+    return group_texts(docs).select("doc_id", "class_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of every group, the one with the smallest doc_id.
+    """Keep one document of every group, the one with the smallest doc_id, and rows without a doc_id.
 
-    Repeated rows of that document go too; rows of its doc_id with another text stay, as do rows
-    without a doc_id.
+    Each text counts by itself: a doc_id that comes with two texts loses only the one that has an
+    earlier copy. Of repeated rows one stays.
     """
-    classes = stored(find_near_duplicates(docs), "classes")
-    # A hashed set of the ids to leave out clears most documents without a join. Of the others, those
-    # that only share a cell with such an id are few and looked up.
-    maybe = _maybe_column(_members_filter(classes.where("doc_id <> class_id OR n_rows > 1").select(F.col("doc_id").alias("id"))))
-    cleared = stored(classes.where("doc_id = class_id AND n_rows = 1").where(maybe).select("doc_id"), "cleared")
-    repeated = stored(classes.where("doc_id = class_id AND n_rows > 1").select("doc_id"), "repeated")
-    alone = docs.where(F.col("doc_id").isNull() | ~maybe).unionByName(docs.where(maybe).join(cleared, "doc_id", "left_semi").select(docs.columns))
-    return alone.unionByName(
-        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
+    texts = stored(group_texts(docs).withColumn("id", F.xxhash64("doc_id", "text_hash")), "classes")
+    # A hashed set of the texts to leave out clears most documents without a join. Of the others, those
+    # that only share a cell with such a text are few and looked up.
+    maybe = _maybe(_members_filter(texts.where("NOT kept OR n_rows > 1").select("id")))
+    docs = docs.withColumn("_maybe", F.col("doc_id").isNotNull() & maybe(row_id()))
+    unsure = docs.where("_maybe").withColumn("_hash", text_hash())
+    chosen = lambda rule: stored(texts.where("kept").where(rule).select("doc_id", F.col("text_hash").alias("_hash")), "kept-texts")
+    cleared = unsure.join(chosen((F.col("n_rows") == 1) & maybe(F.col("id"))), ["doc_id", "_hash"], "left_semi")
+    repeated = unsure.join(chosen("n_rows > 1"), ["doc_id", "_hash"], "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return docs.where("NOT _maybe").drop("_maybe").unionByName(cleared.unionByName(repeated).drop("_maybe", "_hash"))
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of every document, and whether it is the one to keep."""
-    classes = find_near_duplicates(read(spark, source_dir, "documents"))
-    return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    return find_near_duplicates(read(spark, source_dir, "documents"))

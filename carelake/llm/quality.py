@@ -43,8 +43,13 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @F.arrow_udf(ArrayType(IntegerType()))
 def ngram_column(texts: pa.Array) -> pa.Array:
-    grams, starts = ngram_sets(*utf8(texts))
-    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(grams, pa.int32()))
+    data, offsets = utf8(texts)
+    found, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for low, high in slices(offsets, SLICE_BYTES):
+        grams, starts = ngram_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+        found.append(grams.astype(np.int32))
+        sizes.append(np.diff(starts))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
 
 
 def _descend(rows: list[np.ndarray], ratio: np.ndarray, good: np.ndarray, rng) -> np.ndarray:

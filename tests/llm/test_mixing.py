@@ -30,6 +30,32 @@ def test_entropy_target(spark, corpus):
     assert math.isclose(-sum(w.weight * math.log(w.weight) for w in weights), 1.0, abs_tol=1e-4)
 
 
+def test_entropy_below_that_of_the_natural_mix(spark, corpus):
+    tokens = corpus.withColumn("tokens", word_tokens(F.col("text")))
+    weights = source_weights(tokens, entropy=0.5).collect()
+    assert math.isclose(-sum(w.weight * math.log(w.weight) for w in weights), 0.5, abs_tol=1e-4)
+    assert math.isclose(max(w.epochs for w in weights), 1, rel_tol=1e-6)
+    with pytest.raises(ValueError, match="not 1.5"):
+        source_weights(tokens, entropy=1.5)
+
+
+def test_mix_matches_a_plain_version(spark, sf001):
+    """Weights by a fine search in plain Python, and the tokens that each source contributes."""
+    docs = [(r.source, len((r.text or "").split(" ")) if r.text else 0) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
+    had = {s: sum(n for t, n in docs if t == s) for s in {s for s, _ in docs}}
+    total = sum(had.values())
+    for step in range(100_001):
+        gain = {s: (n / total) ** (step / 100_000 - 1) for s, n in had.items() if n}
+        if max(gain.values()) / min(gain.values()) <= 2:
+            break
+    want = {s: had[s] * g / min(gain.values()) for s, g in gain.items()}
+    mixed = run_mix_sources(spark, sf001)
+    used = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum("tokens")).collect()}
+    longest = max(n for _, n in docs)
+    assert used.keys() == want.keys() and all(abs(used[s] - want[s]) <= longest + 1e-3 * want[s] for s in want)
+    assert mixed.groupBy("doc_id", "mix_epoch").count().where("count > 1").count() == 0
+
+
 def test_budget_below_the_corpus(spark, corpus):
     total = corpus.agg(F.sum(word_tokens(F.col("text")))).first()[0]
     used = mix_sources(corpus, budget=total // 2).agg(F.sum(word_tokens(F.col("text")))).first()[0]

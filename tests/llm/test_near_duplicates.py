@@ -77,3 +77,22 @@ def test_repeated_rows_nulls_and_empty_table(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, nd.drop_near_duplicates(df).collect()), key=str) == sorted(set(rows), key=str)
     assert nd.find_near_duplicates(df.where("false")).count() == 0
+
+
+def test_each_text_of_a_repeated_id_counts_by_itself(spark):
+    a, b = text(random.Random(1), 60), text(random.Random(2), 60)
+    rows = [(1, a), (5, a), (5, b), (7, b + " end"), (7, b + " end")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, nd.drop_near_duplicates(df).collect())) == [(1, a), (5, b)]
+    assert sorted(map(tuple, nd.find_near_duplicates(df).collect())) == [(1, 1, True), (5, 1, False), (5, 5, True), (7, 5, False)]
+
+
+@pytest.mark.parametrize("docs", [300, 6000])
+def test_rare_shingles_outweigh_common_ones_at_any_size(spark, docs):
+    # Long enough for ordinary shingles to fill every cell of the count.
+    rng = np.random.default_rng(docs)
+    words = rng.integers(0, 30_000, (docs, 24_000_000 // docs // 8))
+    rows = [(i, " ".join(map(str, w)) + (" one two three four five" if i % 2 else "")) for i, w in enumerate(words.tolist())]
+    rarity = nd.shingle_rarity(spark.createDataFrame(rows, "doc_id long, text string"))
+    cells = [(nd.shingles(*word_hashes(*utf8(pa.array([t]))))[0] >> np.uint64(64 - nd.CELL_BITS)).astype(int) for t in ("one two three four five", rows[0][1])]
+    assert rarity[cells[0]][0] < 1.05 and np.median(rarity[cells[1]]) > min(1.2, 1 + nd.RARITY * np.log(docs) / np.log(1000) - 0.08)
