@@ -7,10 +7,13 @@ and more of it is made from other pages' text, so the network learns what such c
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from carelake.llm.block_labeller import Labeller, batch, features, fit
 from carelake.llm.html_blocks import blocks
@@ -25,10 +28,32 @@ FURNITURE_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs
                       "navigation newsletter notice popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 MAIN_PATHS = [("article",), ("main",), ("main", "article"), ("div", ".content"), ("div", ".post"), ("div", ".article", ".body"), ("section",), ("div",), ("div", ".entry", ".text")]
 BATCH_PAGES = 128
+# A container of that share of a page's text holds the page, whatever its name.
+WHOLE_PAGE = 0.8
+
+
+def _marks_furniture(word: str) -> bool:
+    return word in FURNITURE_TAGS or word[1:] in FURNITURE_WORDS
 
 
 def is_furniture(path: tuple[str, ...]) -> bool:
-    return any(w in FURNITURE_TAGS or w[1:] in FURNITURE_WORDS for w in path)
+    return any(map(_marks_furniture, path))
+
+
+def page_blocks(page: str | None) -> list:
+    """Blocks of a page. Names of furniture that hold most of its text are left out of the paths."""
+    found, held, total = blocks(page), Counter(), 0
+    for text, path, _ in found:
+        total += len(text)
+        for word in set(filter(_marks_furniture, path)):
+            held[word] += len(text)
+    wrappers = {word for word, size in held.items() if size >= WHOLE_PAGE * total}
+    return [(text, tuple(w for w in path if w not in wrappers), linked) for text, path, linked in found] if wrappers else found
+
+
+@F.arrow_udf(BooleanType())
+def _has_text(pages: pa.Array) -> pa.Array:
+    return pa.array([bool(blocks(p.as_py())) for p in pages], pa.bool_())
 
 
 def _varied(page: list, strange: list, rng) -> list:
@@ -76,13 +101,16 @@ def _pieces(parsed: list) -> list[tuple[list, float, float]]:
 
 
 def fit_labeller(pages: DataFrame) -> Labeller:
-    """Fit on a sample of pages of every length, bounded in pages, characters and blocks."""
+    """Fit on a sample of pages of every length, bounded in pages, characters and blocks.
+
+    If no page of the sample holds text, it is drawn again from those that do.
+    """
+    ensure_importable_on_workers(pages.sparkSession)
     pages = pages.where("html <> ''").select("html")
-    rows, rng = _sampled_pages(pages), np.random.default_rng(8)
-    pieces = _pieces([p for p in map(blocks, rows) if p])
+    rng = np.random.default_rng(8)
+    parsed = [p for p in map(page_blocks, _sampled_pages(pages)) if p]
+    pieces = _pieces(parsed or [p for p in map(page_blocks, _sampled_pages(pages.where(_has_text("html")))) if p])
     if not pieces:
-        if pages.distinct().count() > len(rows):
-            raise ValueError(f"none of the {len(rows)} sampled pages holds text to learn from")
         return Labeller()  # no page has a block to label
     parsed = [p for p, _, _ in pieces]
     examples = pieces + [(_varied(p, parsed, rng), start, end) for _ in range(3) for p, start, end in pieces]
@@ -102,7 +130,7 @@ def main_text(html: Column, model: Labeller) -> Column:
         by_size = np.argsort([len(p.as_py() or "") for p in column], kind="stable")
         for low in range(0, len(by_size), BATCH_PAGES):
             chosen = by_size[low:low + BATCH_PAGES]
-            parsed = [blocks(column[int(i)].as_py()) for i in chosen]
+            parsed = [page_blocks(column[int(i)].as_py()) for i in chosen]
             order = sorted(range(len(parsed)), key=lambda k: len(parsed[k]))
             # Pages of like length share a batch of bounded size.
             group = []

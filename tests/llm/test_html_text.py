@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 import numpy as np
@@ -64,11 +65,46 @@ def test_long_pages_are_learned_from(spark):
     assert all(t.count("\n") == 599 and "Menu" not in t and "Imprint" not in t for t in texts)
 
 
-def test_no_text_in_the_sample(spark, monkeypatch):
+def test_pages_without_text(spark, monkeypatch):
     monkeypatch.setattr(ht, "SAMPLE_CHARS", 1)
-    bare = spark.createDataFrame([("<br>",), ("<hr>",)], "html string")
-    with pytest.raises(ValueError, match="sampled pages"):
-        ht.fit_labeller(bare)
+    bare = spark.createDataFrame([("<br>",), ("<hr>",), ("<script>1</script>",)], "html string")
+    assert [r.t for r in bare.select(ht.main_text(F.col("html"), ht.fit_labeller(bare)).alias("t")).collect()] == [""] * 3
+    one = bare.unionByName(spark.createDataFrame([("<nav>Menu</nav><p>Some text to read</p>",)], "html string"))
+    assert ht.fit_labeller(one).w["bias"] != 0
+
+
+# Made-up pages of the same kind as the given ones, with layout classes and wrappers as content systems write them.
+LAYOUTS = {
+    "body class": ('<body class="single has-sidebar">', "</body>"), "wrapper": ('<body><div class="content-sidebar-wrap">', "</div></body>"),
+    "form": ('<body><form id="aspnetForm">', "</form></body>"), "layout class": ('<body><div class="with-sidebar">', "</div></body>")}
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 1.0])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layout_names_cost_no_article(spark, layout, share):
+    words = np.random.default_rng(1).permutation([f"wort{k}" for k in range(400)])
+    start, end = LAYOUTS[layout]
+    rows, want = [], []
+    for i in range(60):
+        said = [" ".join(np.roll(words, i * 7 + k)[:25]) for k in range(6)]
+        own, last = (start, end) if i < 60 * share else ("<body>", "</body>")
+        rows.append((f"<html>{own}<nav><p>Menu {i}</p></nav><div>{''.join(f'<p>{p}</p>' for p in said)}</div><aside><p>Other news {i}</p></aside><footer>Imprint</footer>{last}</html>",))
+        want.append("\n".join(said))
+    pages = spark.createDataFrame(rows, "html string")
+    got = [r.t for r in pages.select(ht.main_text(F.col("html"), ht.fit_labeller(pages)).alias("t")).collect()]
+    assert got == want
+
+
+def test_quotes_only_count_in_values():
+    said = [text for text, _, _ in blocks("<p title=it's>One</p><p>Two</p><p title='a > b'>Three's</p><a href=\"x>Four</a><p>Five</p>")]
+    assert said == ["One", "Two", "Three's", "Four", "Five"]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a x='", '<a x="<', "<", "<!--", "</p>", "<div>x", "<b>x", "<script>", "<a =\"'", "&amp", "<p><b>", "<div>x</p>"])
+def test_time_grows_with_the_page_alone(piece):
+    began = time.process_time()
+    blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 5
 
 
 def test_odd_and_empty_tables(spark, odd):
