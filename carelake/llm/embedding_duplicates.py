@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
 from carelake.llm.tables import hashed_sample, read, stored
-from carelake.llm.vector_graph import DEGREE, build, pairs_within
+from carelake.llm.vector_graph import DEGREE, build, groups_within, smallest_reached
 from carelake.session import ensure_importable_on_workers
 
 SIMILARITY = 0.9
@@ -25,6 +25,7 @@ CLUSTER_ROWS, MOST_CLUSTERS, TILE_ROWS = 1_500, 4_096, 8_000
 # and as many probes.
 SAMPLE_VECTORS, AUDITED = 20_000, 400
 MOST_OVERLAP = 48
+COMPARED = 512  # rows of a group compared at once with all of it
 LINKS = "id long, links long, to long"
 
 
@@ -67,39 +68,54 @@ def _build_tile(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "near": lists})
 
 
-def _smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of n numbers the smallest that the links (a, b) reach from it."""
-    label = np.arange(n)
+def _share_earlier(clusters: np.ndarray, cluster: int, rows: np.ndarray) -> np.ndarray:
+    """Which of ``rows`` share a cluster of a lower number than ``cluster`` with which vectors."""
+    lower, at = np.unique(np.where(clusters < cluster, clusters, cluster), return_inverse=True)
+    shared = np.zeros((len(rows), len(clusters)), bool)
+    for low in range(0, len(lower) - (lower[-1] == cluster), 512):
+        member = np.zeros((len(clusters), 512), np.float32)
+        owner, place = np.nonzero((at.reshape(clusters.shape) >= low) & (at.reshape(clusters.shape) < low + 512) & (clusters < cluster))
+        member[owner, at.reshape(clusters.shape)[owner, place] - low] = 1
+        shared |= member[rows] @ member.T > 0
+    return shared
+
+
+def _connected(label: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Labels (the smallest number in each group) after a block of links between rows and columns."""
+    n = len(label)
     while True:
-        least = label.copy()
-        np.minimum.at(least, a, label[b])
-        np.minimum.at(least, b, label[a])
-        least = least[least]  # long chains take few passes
-        if (least == label).all():
+        least = np.minimum(np.where(linked, label[columns], n).min(axis=1), label[rows])
+        back = np.minimum(np.where(linked, least[:, None], n).min(axis=0), label[columns])
+        if (least == label[rows]).all() and (back == label[columns]).all():
             return label
-        label = least
+        label = smallest_reached(n, np.concatenate([np.arange(n), rows, columns]), np.concatenate([label, least, back]))
 
 
-def _links_of(table: pa.Table, pairs: np.ndarray) -> pa.Table:
+def _links_of(table: pa.Table, group: np.ndarray) -> pa.Table:
     """What each vector of a tile gains in links, and the smallest id that links reach in the tile.
 
-    Two vectors can meet in several tiles; their link counts only in the first they share. Probes have
-    no copies: they add no links to others and connect nothing.
+    All vectors of a group are compared, in blocks. Two vectors can meet in several tiles; their link counts
+    only in the first they share. Probes have no copies: they add no links to others and connect nothing.
     """
     ids, copies, part = (table[c].to_numpy() for c in ("id", "copies", "part"))
     i, j, cluster = (table[c][0].as_py() for c in ("i", "j", "cluster"))
-    a, b = pairs.T
-    clusters = np.stack(table["clusters"].to_numpy())
-    shared = (clusters[a][:, :, None] == clusters[b][:, None, :]).any(axis=2)
-    first = np.where(shared, clusters[a], 1 << 30).min(axis=1, initial=1 << 30) == cluster
-    # Two vectors of one part meet in all its tiles; the one with the lowest other part counts.
-    first &= (part[a] != part[b]) | (i == j) | (np.where(part[a] == i, j, i) == (part[a] == 0))
-    a1, b1 = a[first], b[first]
-    links = np.bincount(a1, copies[b1], len(ids)) + np.bincount(b1, copies[a1], len(ids))
-    real = (copies[a] > 0) & (copies[b] > 0)
-    least = _smallest_reached(len(ids), a[real], b[real])
-    linked = (links > 0) | (least < np.arange(len(ids)))
-    return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "to": ids[least[linked]]})
+    x, clusters = _matrix(table["vector"]), np.stack(table["clusters"].to_numpy())
+    links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    order = np.argsort(group, kind="stable")
+    for members in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        for low in range(0, len(members) if len(members) > 1 else 0, COMPARED):
+            rows = np.arange(low, min(low + COMPARED, len(members)))
+            own = members[rows]
+            linked = x[own] @ x[members].T >= SIMILARITY
+            linked[np.arange(len(rows)), rows] = False
+            label = _connected(label, own, members, linked & (copies[own][:, None] > 0) & (copies[members] > 0))
+            linked &= ~_share_earlier(clusters[members], cluster, rows)
+            if i != j:  # two vectors of one part meet in all its tiles; the one with the lowest other part counts
+                other = np.where(part[own] == i, j, i)
+                linked &= (part[own][:, None] != part[members]) | (other == (part[own] == 0))[:, None]
+            links[own] += linked @ copies[members]
+    linked = (links > 0) | (label < np.arange(len(ids)))
+    return pa.table({"id": ids[linked], "links": links[linked], "to": ids[label[linked]]})
 
 
 def _search_tile(table: pa.Table) -> pa.Table:
@@ -115,17 +131,12 @@ def _search_tile(table: pa.Table) -> pa.Table:
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
     graph = np.full((len(ids), max(DEGREE, int(place.max(initial=0)) + 1)), -1, np.int64)
     graph[owner, place] = at
-    return _links_of(table, pairs_within(_matrix(table["vector"]), graph, SIMILARITY))
+    return _links_of(table, groups_within(_matrix(table["vector"]), graph, SIMILARITY))
 
 
 def _compare_tile(table: pa.Table) -> pa.Table:
     """Links of a tile, found by comparing all its vectors."""
-    table = table.sort_by("id")
-    x, pairs = _matrix(table["vector"]), [np.zeros((0, 2), np.int64)]
-    for low in range(0, len(x), 512):
-        a, b = np.nonzero(x[low:low + 512] @ x[low:].T >= SIMILARITY)
-        pairs.append(np.stack([a, b], axis=1)[a < b] + low)
-    return _links_of(table, np.concatenate(pairs))
+    return _links_of(table.sort_by("id"), np.zeros(table.num_rows, np.int64))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:

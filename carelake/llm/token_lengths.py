@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,14 +23,29 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP = 1024
+# The pattern's look-ahead can't cope with much longer runs of white space, so these are encoded on their own.
+LONG_BLANK = 50_000
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes):
+def _encoding(ranks: bytes, pattern: str = PATTERN):
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+
+
+def count_tokens(text: str | None, ranks: bytes) -> int:
+    """Number of tokens of a text, however long its runs of white space."""
+    if not text:
+        return 0
+    encode, total, at = _encoding(ranks).encode_ordinary, 0, 0
+    if len(text) >= LONG_BLANK:
+        for run in re.finditer(rf"[^\S\x1c-\x1f]{{{LONG_BLANK},}}", text):
+            end = run.end() - (run.end() < len(text))  # the last blank belongs to the next word
+            total += len(encode(text[at:run.start()])) + len(_encoding(ranks, r"(?s:.+)").encode_ordinary(text[run.start():end]))
+            at = end
+    return total + len(encode(text[at:]))
 
 
 def encoded_length(text: Column, vocabulary_file: str) -> Column:
@@ -43,9 +59,8 @@ def encoded_length(text: Column, vocabulary_file: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(ranks)
         for texts in batches:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([count_tokens(t, ranks) for t in texts], dtype="int64")
 
     return count(text)
 

@@ -63,33 +63,38 @@ def greedy(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int) ->
     return beam
 
 
-def pairs_within(x: np.ndarray, graph: np.ndarray, least: float) -> np.ndarray:
-    """Pairs (a < b) with a dot product of at least ``least``: a greedy walk from the medoid finds each
-    vector's surroundings, then the search spreads from every vector in range to its neighbours."""
-    n = len(x)
-    wide = x.astype(np.float64)
-    links = [np.zeros(0, np.int64)]
-    start = medoid(x)
+def smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n numbers the smallest that the links (a, b) reach from it."""
+    label = np.arange(n)
+    while True:
+        least = label.copy()
+        np.minimum.at(least, a, label[b])
+        np.minimum.at(least, b, label[a])
+        least = least[least]  # long chains take few passes
+        if (least == label).all():
+            return label
+        label = least
+
+
+def groups_within(x: np.ndarray, graph: np.ndarray, least: float) -> np.ndarray:
+    """For each vector the smallest number in its group, which links with a dot product of ``least`` connect.
+
+    A greedy walk from the medoid finds each vector's surroundings. The search then spreads from every
+    vector in range to its neighbours, as long as that brings in vectors of another group.
+    """
+    n, wide, start = len(x), x.astype(np.float64), medoid(x)
+    label = np.arange(n)
     for low in range(0, n, BLOCK):
         rows = np.arange(low, min(low + BLOCK, n))
-        found = greedy(x, graph, x[rows], start)
-        q, node = np.repeat(rows, found.shape[1]), found.ravel()
-        fresh = np.unique(np.concatenate([(q * n + node)[node >= 0], rows * n + rows]))
-        seen = np.zeros((len(rows), n), bool)
+        near = np.concatenate([greedy(x, graph, x[rows], start), graph[rows]], axis=1)
+        fresh = np.unique((rows[:, None] * n + near)[near >= 0])
         while len(fresh):
             q, node = fresh // n, fresh % n
-            new = ~seen[q - low, node]
-            q, node, fresh = q[new], node[new], fresh[new]
-            seen[q - low, node] = True
-            inside = np.zeros(len(q), bool)
-            for part in range(0, len(q), 1 << 16):
-                at = slice(part, part + (1 << 16))
-                inside[at] = np.einsum("nd,nd->n", wide[q[at]], wide[node[at]]) >= least
-            links.append(fresh[inside])
-            near = graph[node[inside]]
-            fresh = np.unique((q[inside][:, None] * n + near)[near >= 0])
-    links = np.concatenate(links)
-    a, b = links // n, links % n
-    links = np.unique(np.minimum(a, b) * n + np.maximum(a, b))
-    pairs = np.stack([links // n, links % n], axis=1)
-    return pairs[pairs[:, 0] != pairs[:, 1]]
+            inside = np.concatenate([np.einsum("nd,nd->n", wide[q[at:at + 65_536]], wide[node[at:at + 65_536]]) >= least for at in range(0, len(q), 65_536)])
+            q, node = q[inside], node[inside]
+            new = label[q] != label[node]
+            q, node = q[new], node[new]
+            label = smallest_reached(n, np.concatenate([np.arange(n), q]), np.concatenate([label, node]))
+            near = graph[node]
+            fresh = np.unique((q[:, None] * n + near)[near >= 0])
+    return label

@@ -1,6 +1,8 @@
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelake.llm import embedding_duplicates as ed
@@ -84,3 +86,16 @@ def test_whole_table_and_empty(spark, data_root):
     assert (found <= want).all() and found.sum() >= 0.98 * want.sum()
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert ed.link_embeddings(empty).count() == 0
+
+
+def test_a_tile_of_near_copies_needs_bounded_memory():
+    """8,000 vectors that are all linked."""
+    x = np.random.default_rng(1).normal(size=64) + np.random.default_rng(2).normal(size=(8000, 64)) / 8
+    none = np.zeros(8000, np.int32)
+    table = pa.table({"id": np.arange(8000) * 3, "vector": pa.array(list(x)), "copies": np.ones(8000, np.int64), "part": none, "i": none, "j": none,
+                      "cluster": np.full(8000, 5), "clusters": pa.array([[5, 7, 9]] * 8000)})
+    tracemalloc.start()
+    links = ed._search_tile(table.append_column("near", ed._build_tile(table)["near"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links["links"].to_pylist() == [7999] * 8000 and links["to"].to_pylist() == [0] * 8000 and peak < 500e6

@@ -1,4 +1,5 @@
 import os
+import random
 
 import tiktoken
 
@@ -29,3 +30,13 @@ def test_lengths_of_odd_documents(spark, odd):
     out = tl.run_token_lengths(spark, odd).collect()
     assert sum(r.n_docs for r in out) == len(texts)
     assert max(r.tokens_within for r in out) == sum(want) and {r.n_tokens for r in out} == set(want)
+
+
+def test_long_runs_of_white_space(monkeypatch):
+    ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], tl.VOCABULARY), "rb").read()
+    assert tl.count_tokens(" " * 3_000_000, ranks) == 3_000_000 and tl.count_tokens("a" + "\n" * 3_000_000 + "b", ranks) > 1
+    monkeypatch.setattr(tl, "LONG_BLANK", 4)
+    rng = random.Random(1)
+    for _ in range(300):
+        text = "".join(rng.choice([" ", "  ", "\n", "\t \n  ", "\x1c", "\x85", "a", "it's", "1", ".", "é"]) for _ in range(rng.randrange(20)))
+        assert tl.count_tokens(text, ranks) == len(tl._encoding(ranks).encode_ordinary(text)), repr(text)
