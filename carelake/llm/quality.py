@@ -52,20 +52,26 @@ def ngram_column(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
 
 
-def _descend(rows: list[np.ndarray], ratio: np.ndarray, good: np.ndarray, rng) -> np.ndarray:
-    """Weights (the last one is the bias) that minimise the hinge loss, by dual coordinate descent."""
-    weights, sign = np.zeros(len(ratio) + 1), np.where(good, 1.0, -1.0)
-    features = [np.r_[r, len(ratio)] for r in rows]
-    values = [np.r_[ratio[r] / max(np.linalg.norm(ratio[r]), 1e-9), 0.3] for r in rows]
+def _scaled(row: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Feature values of one example: the log ratios of its n-grams, of length 1, and the bias."""
+    value = ratio[row]
+    return np.append(value / max(np.linalg.norm(value), 1e-9), 0.3).astype(np.float32)
+
+
+def _descend(rows: list[np.ndarray], values: list[np.ndarray], chosen: np.ndarray, good: np.ndarray, size: int, rng) -> np.ndarray:
+    """Weights (the last one is the bias) that minimise the hinge loss over the chosen examples, by dual
+    coordinate descent. ``rows`` hold the features of ``values``, the bias last."""
+    weights, sign = np.zeros(size + 1), np.where(good, 1.0, -1.0)
     # Both classes weigh the same in sum.
-    most = COST * np.where(good, len(good) / (2 * max(good.sum(), 1)), len(good) / (2 * max((~good).sum(), 1)))
+    yes, n = max(good[chosen].sum(), 1), len(chosen)
+    most = COST * np.where(good, n / (2 * yes), n / (2 * max(n - good[chosen].sum(), 1)))
     norm, dual = np.array([v @ v for v in values]), np.zeros(len(rows))
     for _ in range(PASSES):
-        for i in rng.permutation(len(rows)):
-            gradient = sign[i] * (weights[features[i]] @ values[i]) - 1
+        for i in chosen[rng.permutation(n)]:
+            gradient = sign[i] * (weights[rows[i]] @ values[i]) - 1
             moved = min(max(dual[i] - gradient / norm[i], 0.0), most[i])
             if moved != dual[i]:
-                weights[features[i]] += (moved - dual[i]) * sign[i] * values[i]
+                weights[rows[i]] += (moved - dual[i]) * sign[i] * values[i]
                 dual[i] = moved
     return weights
 
@@ -84,22 +90,21 @@ def _logistic(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def _fit(table: pa.Table) -> pa.Table:
     """From columns grams and good: slope, offset and the model's weights as bytes."""
     table = table.sort_by("doc_id")
-    rows, good = [np.asarray(g) for g in table["grams"].to_numpy()], table["good"].to_numpy().astype(bool)
-    rng = np.random.default_rng(1)
-    size = 1 << FEATURE_BITS
-    count = lambda which: 1 + np.bincount(np.concatenate([np.zeros(0, np.int64), *(rows[i] for i in np.flatnonzero(which))]), minlength=size)
-    yes, no = count(good), count(~good)
-    ratio = np.log(yes / yes.sum()) - np.log(no / no.sum())
+    size, rng, good = 1 << FEATURE_BITS, np.random.default_rng(1), table["good"].to_numpy().astype(bool)
+    counts = {True: np.ones(size), False: np.ones(size)}
+    rows = [np.append(np.asarray(g), np.int32(size)).astype(np.int32) for g in table["grams"].to_numpy()]
+    for row, kind in zip(rows, good):
+        counts[bool(kind)][row[:-1]] += 1
+    ratio = np.log(counts[True] / counts[True].sum()) - np.log(counts[False] / counts[False].sum())
+    values = [_scaled(row[:-1], ratio) for row in rows]
     # Margins for the probability come from examples that their model has not seen.
-    part = rng.integers(0, 3, len(rows))
-    margin = np.zeros(len(rows))
+    part, margin = rng.integers(0, 3, len(rows)), np.zeros(len(rows))
     for k in range(3):
-        seen = [i for i in range(len(rows)) if part[i] != k]
-        weights = _descend([rows[i] for i in seen], ratio, good[seen], rng)
+        weights = _descend(rows, values, np.flatnonzero(part != k), good, size, rng)
         for i in np.flatnonzero(part == k):
-            margin[i] = weights[rows[i]] @ ratio[rows[i]] / max(np.linalg.norm(ratio[rows[i]]), 1e-9) + 0.3 * weights[-1]
+            margin[i] = weights[rows[i]] @ values[i]
     slope, offset = _logistic(margin, good)
-    weights = _descend(rows, ratio, good, rng)
+    weights = _descend(rows, values, np.arange(len(rows)), good, size, rng)
     packed = np.concatenate([weights[:-1] * ratio, ratio ** 2, [0.3 * weights[-1]]]).astype(np.float32)
     return pa.table({"slope": [slope], "offset": [offset], "weights": [packed.tobytes()]})
 

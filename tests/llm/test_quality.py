@@ -34,3 +34,20 @@ def test_odd_tables_and_no_labels(spark, odd):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert sorted(map(tuple, q.drop_low_quality(docs, none).collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
     assert q.drop_low_quality(docs.where("false"), none).count() == 0
+
+
+def test_scores_match_the_formula(spark):
+    """The column against the score written out with sets, for a model with made-up weights."""
+    size = 1 << q.FEATURE_BITS
+    packed = np.random.default_rng(1).normal(size=2 * size + 1).astype(np.float32)
+    packed[size:-1] = packed[size:-1] ** 2
+    texts = [None, "", "a", "some words", "Some words, and more of them. " * 30, "é\x00" * 70_000]
+    want = []
+    for t in texts:
+        b = (t or "").encode()
+        grams = set(q.ngram_sets(np.frombuffer(b, np.uint8), np.array([0, len(b)]))[0].tolist())
+        margin = sum(float(packed[g]) for g in grams) / max(sum(float(packed[size + g]) for g in grams) ** 0.5, 1e-9) + float(packed[-1])
+        want.append(1 / (1 + np.exp(-(0.7 * margin + 0.2))))
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [r.s for r in df.select("i", q.quality_score(df.text, (0.7, 0.2, packed)).alias("s")).orderBy("i").collect()]
+    assert got == pytest.approx(want, abs=1e-5)
