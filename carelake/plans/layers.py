@@ -3,8 +3,10 @@
 * ``load_bronze`` loads each file of a manifest into ``bronze.<stem>_raw`` with declared column
   types, or types inferred from the text. Every file is checked before the first table is replaced, so a
   missing file never leaves the layer half old, half new.
+* ``load_bronze_declared`` loads files whose columns are all declared.
 * ``resume_bronze`` restarts a load that stopped part way: each bronze table records the
-  fingerprint of the file it was loaded from, and only missing or stale tables are rewritten.
+  fingerprint of the file it was loaded from and how that was declared, and only missing or stale tables
+  are rewritten, in the same way as before.
 * ``load_silver`` rebuilds the five silver tables from bronze; the enriched admissions table is
   built from the stored patient and admission tables, so the same duplicate survives in all.
 * ``run_step`` reads one JSON argument and runs the load it names.
@@ -15,7 +17,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +26,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carelake.functions.parsing import strict
 from carelake.plans import silver
+from carelake.plans.incremental import staging
 from carelake.sources.catalog import (
     Target, create_layers, overwrite_table, read_table, register_external, require_tables, table_exists,
 )
-from carelake.sources.csv import apply_types, infer_types, read_csv_text, typed_column
+from carelake.sources.csv import infer_types, read_csv_text, typed_column
 
 # The raw extract files of the hospital database, in load order.
 DEFAULT_MANIFEST = (
@@ -43,6 +46,8 @@ DEFAULT_MANIFEST = (
 
 # Table property holding the fingerprint of the file a bronze table was loaded from.
 SOURCE_VERSION_PROPERTY = "carelake.source_version"
+# Table property holding how its file was declared, as JSON.
+DECLARATION_PROPERTY = "carelake.declaration"
 
 SUMMARY_SCHEMA = StructType([StructField("table", StringType()), StructField("rows", LongType())])
 RESUME_SCHEMA = StructType([StructField("table", StringType()), StructField("rows", LongType()),
@@ -52,6 +57,7 @@ RESUME_SCHEMA = StructType([StructField("table", StringType()), StructField("row
 # existing job schedules use.
 BRONZE_STEP = "BRONZE_LOAD"
 SILVER_STEP = "SILVER_TRASNFORM_LOAD"
+FULL_STEP = "FULL_LOAD"
 
 
 def bronze_table_name(file_name: str) -> str:
@@ -97,19 +103,65 @@ def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
-def _load_one(spark: SparkSession, raw_dir: str, file_name: str, target: Target, version: str,
-              bucket_by: tuple[str, int] | None = None, declared: dict[str, str] | None = None) -> int:
-    path = f"{raw_dir.rstrip('/')}/{file_name}"
-    text = read_csv_text(spark, path, multi_line=has_line_breaks_in_fields(spark, path))
-    types = {name: declared[name] for name in text.columns if name in (declared or {})}
-    open_columns = [c for c in text.columns if c not in types]
-    if open_columns:
-        types |= {r["column"]: r["type"] for r in infer_types(text.select(*[f"`{c}`" for c in open_columns])).collect()}
+@dataclass(frozen=True)
+class DeclaredFile:
+    """Columns of a CSV file with their types (int, bigint, double, timestamp or string), and its separator.
+
+    Other columns of the file are ignored or, with ``infer_rest``, stored with inferred types. ``bucket_by``
+    (column, buckets) stores the table bucketed.
+    """
+
+    columns: dict[str, str]
+    separator: str = ","
+    infer_rest: bool = False
+    bucket_by: tuple[str, int] | None = None
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @staticmethod
+    def from_json(text: str) -> DeclaredFile:
+        parts = json.loads(text)
+        return DeclaredFile(**parts | {"bucket_by": tuple(parts["bucket_by"]) if parts.get("bucket_by") else None})
+
+
+def typed_rows(spark: SparkSession, path: str, declared: DeclaredFile) -> DataFrame:
+    """The file's rows. Empty text is null; other text that doesn't fit its declared type fails the job."""
+    text = read_csv_text(spark, path, has_line_breaks_in_fields(spark, path), declared.separator)
+    types = dict(declared.columns)
+    if declared.infer_rest:
+        known = {c.lower(): t for c, t in types.items()}
+        rest = [c for c in text.columns if c.lower() not in known]
+        inferred = {r["column"]: r["type"] for r in infer_types(text.select(*[f"`{c}`" for c in rest])).collect()} if rest else {}
+        types = {c: known.get(c.lower()) or inferred[c] for c in text.columns}
+    filled = text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in types])
+    return filled.select(*[strict(F.col(f"`{c}`"), typed_column(c, t), c).alias(c) for c, t in types.items()])
+
+
+def _store(spark: SparkSession, rows: DataFrame, file_name: str, target: Target, version: str, declared: DeclaredFile) -> str:
+    """Replace the file's bronze table, and note with it what it was made from."""
     name = target.table("bronze", bronze_table_name(file_name))
-    overwrite_table(apply_types(text, types), name, target.fmt, target.location("bronze", bronze_table_name(file_name)),
-                    bucket_by=bucket_by)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_VERSION_PROPERTY}' = '{version}')")
-    return read_table(spark, name).count()
+    overwrite_table(rows, name, target.fmt, target.location("bronze", bronze_table_name(file_name)), bucket_by=declared.bucket_by)
+    properties = {SOURCE_VERSION_PROPERTY: version, DECLARATION_PROPERTY: declared.to_json()}
+    escaped = ", ".join("'{}' = '{}'".format(k, v.replace("\\", "\\\\").replace("'", "\\'")) for k, v in properties.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({escaped})")
+    return name
+
+
+def replace_bronze(spark: SparkSession, raw_dir: str, target: Target, files: dict[str, DeclaredFile], versions: dict[str, str]) -> None:
+    """Replace the tables of these files. Where types are declared, all rows are typed and staged before the
+    first table is replaced, so a value that doesn't fit leaves the layer as it was."""
+    paths = {f: f"{raw_dir.rstrip('/')}/{f}" for f in files}
+    with staging(spark, "bronze-rows") as folder:
+        staged = {}
+        for f, declared in files.items():
+            if declared.columns:
+                rows = typed_rows(spark, paths[f], declared)
+                rows.write.parquet(f"{folder}/{bronze_table_name(f)}")
+                staged[f] = spark.read.schema(rows.schema).parquet(f"{folder}/{bronze_table_name(f)}")
+        create_layers(spark, target, ("bronze",))
+        for f, declared in files.items():
+            _store(spark, staged[f] if f in staged else typed_rows(spark, paths[f], declared), f, target, versions[f], declared)
 
 
 def load_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
@@ -121,8 +173,9 @@ def load_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
     ``bucketing`` maps a file name to (column, buckets) to store that table bucketed, e.g.
     ``{"LABEVENTS.csv": ("ROW_ID", 512)}`` so lab reports remove repeats without a shuffle.
     ``types`` maps a file name to the types of its columns (int, bigint, double, timestamp or
-    string), e.g. to keep codes with leading zeros as text; other columns are inferred. A file that
-    lacks columns of its stored table stops the load before anything is written.
+    string), e.g. to keep codes with leading zeros as text; other columns are inferred. A value that
+    doesn't fit its declared type, or a file that lacks columns of its stored table, stops the load before
+    any table is replaced.
     """
     versions = _check_inputs(spark, raw_dir, files)
     for f in files:
@@ -130,74 +183,77 @@ def load_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
         if table_exists(spark, name):
             delivered = {c.lower() for c in read_csv_text(spark, f"{raw_dir.rstrip('/')}/{f}").columns}
             check_removed(f, [c for c in read_table(spark, name).columns if c.lower() not in delivered])
+    declared = {f: DeclaredFile((types or {}).get(f, {}), infer_rest=True, bucket_by=(bucketing or {}).get(f)) for f in files}
     create_layers(spark, target)
     if external_location:
         register_external(spark, target.table("bronze", "raw_data"), external_location, target.fmt)
-    written = []
-    for f in files:
-        rows = _load_one(spark, raw_dir, f, target, versions[f], (bucketing or {}).get(f), (types or {}).get(f))
-        written.append((target.display_name("bronze", bronze_table_name(f)), rows))
+    replace_bronze(spark, raw_dir, target, declared, versions)
+    written = [(target.display_name("bronze", bronze_table_name(f)), read_table(spark, target.table("bronze", bronze_table_name(f))).count()) for f in files]
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
-@dataclass(frozen=True)
-class DeclaredFile:
-    """Columns of a CSV file with their types (int, bigint, double, timestamp or string), and its separator."""
-
-    columns: dict[str, str]
-    separator: str = ","
-
-
-def load_bronze_declared(spark: SparkSession, raw_dir: str, manifest: dict[str, DeclaredFile], target: Target = Target()) -> DataFrame:
-    """Load files whose columns are declared; returns (table, column, type, filled) per stored column.
-
-    Columns are found by their header name, whatever their order, and others are ignored. Empty text is
-    null; other text that doesn't fit its type fails the load. All files and headers are checked before
-    the first table is replaced.
-    """
-    paths = {f: f"{raw_dir.rstrip('/')}/{f}" for f in manifest}
+def check_declared(spark: SparkSession, raw_dir: str, manifest: dict[str, DeclaredFile]) -> dict[str, str]:
+    """Fingerprints of the files; one that is missing or lacks a declared column raises."""
+    versions = {}
     for f, declared in manifest.items():
+        path = f"{raw_dir.rstrip('/')}/{f}"
         try:
-            header = {c.lower() for c in read_csv_text(spark, paths[f], separator=declared.separator).columns}
+            header = {c.lower() for c in read_csv_text(spark, path, separator=declared.separator).columns}
+            versions[f] = file_fingerprint(spark, path)
         except AnalysisException as err:
             raise FileNotFoundError(f"manifest file {f} is missing under {raw_dir}: {err}") from err
         absent = [c for c in declared.columns if c.lower() not in header]
         if absent:
             raise ValueError(f"{f} lacks the declared columns {absent}")
-    create_layers(spark, target, ("bronze",))
+    return versions
+
+
+def load_bronze_declared(spark: SparkSession, raw_dir: str, manifest: dict[str, DeclaredFile], target: Target = Target(),
+                         external_location: str | None = None) -> DataFrame:
+    """Load files whose columns are declared; returns (table, column, type, filled) per declared column.
+
+    Columns are found by their header name, whatever their order, and others are ignored. Empty text is
+    null; other text that doesn't fit its type fails the load. Files, headers and values are all checked
+    before the first table is replaced.
+    """
+    versions = check_declared(spark, raw_dir, manifest)
+    replace_bronze(spark, raw_dir, target, manifest, versions)
+    if external_location:
+        register_external(spark, target.table("bronze", "raw_data"), external_location, target.fmt)
     report = []
     for f, declared in manifest.items():
-        text = read_csv_text(spark, paths[f], has_line_breaks_in_fields(spark, paths[f]), declared.separator)
-        filled = text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in declared.columns])
-        rows = filled.select(*[strict(F.col(f"`{c}`"), typed_column(c, t), c).alias(c) for c, t in declared.columns.items()])
         name = bronze_table_name(f)
-        overwrite_table(rows, target.table("bronze", name), target.fmt, target.location("bronze", name))
         counts = read_table(spark, target.table("bronze", name)).agg(*[F.count(F.col(f"`{c}`")) for c in declared.columns]).first()
         report += [(name, c.upper(), t, n) for (c, t), n in zip(declared.columns.items(), counts)]
     return spark.createDataFrame(report, "table string, column string, type string, filled long")
 
 
-def stored_version(spark: SparkSession, name: str) -> str | None:
+def stored_source(spark: SparkSession, name: str) -> tuple[str | None, DeclaredFile | None]:
+    """Which file version a bronze table holds, and how that file was declared."""
     if not table_exists(spark, name):
-        return None
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return props.get(SOURCE_VERSION_PROPERTY)
+        return None, None
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    declaration = properties.get(DECLARATION_PROPERTY)
+    return properties.get(SOURCE_VERSION_PROPERTY), DeclaredFile.from_json(declaration) if declaration else None
 
 
 def resume_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
-                  files: Sequence[str] = DEFAULT_MANIFEST) -> DataFrame:
-    """Finish an interrupted bronze load: rewrite only tables that are missing or stale."""
-    versions = _check_inputs(spark, raw_dir, files)
+                  files: Sequence[str] | dict[str, DeclaredFile] = DEFAULT_MANIFEST) -> DataFrame:
+    """Finish an interrupted bronze load: rewrite only tables that are missing or stale.
+
+    ``files`` may declare columns. A file without a declaration keeps the one its table was loaded with, so
+    codes stay text and buckets stay; types of new tables are then inferred.
+    """
+    given = files if isinstance(files, dict) else {}
+    held = {f: stored_source(spark, target.table("bronze", bronze_table_name(f))) for f in files}
+    declared = {f: given.get(f) or held[f][1] or DeclaredFile({}, infer_rest=True) for f in files}
+    versions = check_declared(spark, raw_dir, declared)
     create_layers(spark, target)
-    report = []
-    for f in files:
-        name = target.table("bronze", bronze_table_name(f))
-        if stored_version(spark, name) == versions[f]:
-            report.append((target.display_name("bronze", bronze_table_name(f)), read_table(spark, name).count(), "kept"))
-        else:
-            rows = _load_one(spark, raw_dir, f, target, versions[f])
-            report.append((target.display_name("bronze", bronze_table_name(f)), rows, "loaded"))
-    return spark.createDataFrame(report, RESUME_SCHEMA)
+    stale = {f: d for f, d in declared.items() if held[f] != (versions[f], d)}
+    replace_bronze(spark, raw_dir, target, stale, versions)
+    return spark.createDataFrame(
+        [(target.display_name("bronze", bronze_table_name(f)), read_table(spark, target.table("bronze", bronze_table_name(f))).count(),
+          "loaded" if f in stale else "kept") for f in files], RESUME_SCHEMA)
 
 
 SILVER_INPUTS = ("patients_raw", "icustays_raw", "admissions_raw", "d_icd_diagnoses_raw")
@@ -237,19 +293,38 @@ def parse_step(argument: str) -> str:
     return parameters["STEP"]
 
 
+def parse_manifest(declarations: dict[str, dict]) -> dict[str, DeclaredFile]:
+    """Declared files from JSON: ``{"A.csv": {"columns": {"ROW_ID": "bigint"}, "separator": ";"}}``."""
+    return {f: DeclaredFile.from_json(json.dumps(d)) for f, d in declarations.items()}
+
+
 def run_step(spark: SparkSession, argument: str, raw_dir: str, target: Target = Target(),
-             files: Sequence[str] = DEFAULT_MANIFEST) -> DataFrame:
-    """Run the bronze or silver load named by the JSON argument; other steps write nothing."""
-    step = parse_step(argument)
+             files: Sequence[str] | dict[str, DeclaredFile] = DEFAULT_MANIFEST, external_location: str | None = None) -> DataFrame:
+    """Run the load named by the JSON argument; unknown steps write nothing.
+
+    Members MANIFEST (see :func:`parse_manifest`) and EXTERNAL_LOCATION of the argument replace the
+    parameters ``files`` and ``external_location``. The full load needs declared files.
+    """
+    step, members = parse_step(argument), json.loads(argument)
+    files = parse_manifest(members["MANIFEST"]) if members.get("MANIFEST") else files
+    external_location = members.get("EXTERNAL_LOCATION") or external_location
+    if step == FULL_STEP:
+        from carelake.plans.delivery import load_delivery
+
+        if not isinstance(files, dict):
+            raise ValueError("a full load needs a manifest of declared files")
+        return load_delivery(spark, raw_dir, files, target, external_location)
+    if step == BRONZE_STEP and isinstance(files, dict):
+        return load_bronze_declared(spark, raw_dir, files, target, external_location)
     if step == BRONZE_STEP:
-        return load_bronze(spark, raw_dir, target, files)
+        return load_bronze(spark, raw_dir, target, files, external_location)
     if step == SILVER_STEP:
         return load_silver(spark, target)
     return spark.createDataFrame([], SUMMARY_SCHEMA)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Command line: ``python -m carelake.plans.layers '<json>' --raw-dir DIR [--root DIR] [--format F]``."""
+    """Command line: ``python -m carelake.plans.layers '<json>' --raw-dir DIR [--root DIR] [--manifest FILE] ...``."""
     import argparse
 
     from carelake.session import build_session
@@ -260,12 +335,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--root", default=None, help="storage root for layer tables")
     parser.add_argument("--catalog", default="spark_catalog")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--manifest", default=None, help="JSON file that declares the files' columns, types and separators")
+    parser.add_argument("--external-location", default=None, help="storage location to register as the external raw table")
     args = parser.parse_args(argv)
-    step = parse_step(args.argument)
+    step, files = parse_step(args.argument), DEFAULT_MANIFEST
+    if args.manifest:
+        with open(args.manifest, encoding="utf-8") as handle:
+            files = parse_manifest(json.load(handle))
     spark = build_session("carelake-load")
-    result = run_step(spark, args.argument, args.raw_dir, Target(catalog=args.catalog, fmt=args.format, root=args.root))
-    for row in result.collect():
-        print(f"{row['table']}\t{row['rows']}")
+    target = Target(catalog=args.catalog, fmt=args.format, root=args.root)
+    for row in run_step(spark, args.argument, args.raw_dir, target, files, args.external_location).collect():
+        print(*row, sep="\t")
     print(f"step {step} finished")
     return 0
 

@@ -1,9 +1,9 @@
 """Headed CSV extracts: declared-schema reads with a quarantine, type inference, and writing.
 
 Quoting follows RFC 4180 as the extracts use it: fields in double quotes, quotes inside doubled,
-line breaks allowed inside quoted fields. A file whose fields may hold line breaks must be read
-with ``multi_line=True``, which makes it one task per file; keep it off for the large numeric
-extracts so they split across tasks.
+line breaks allowed inside quoted fields. A file whose fields may hold line breaks must be read with
+``multi_line=True``. Both ways split large files across tasks, but that one first stores the lines to tell
+which belong together, so keep it off for the large numeric extracts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.session import checkpoint_dir
+from carelake.sources.csv_records import parse_records, read_records
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -30,7 +31,10 @@ def csv_options(multi_line: bool) -> dict:
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False, separator: str = ",") -> DataFrame:
     """Every column as text, names from the header; empty fields are null."""
-    return spark.read.options(**csv_options(multi_line)).option("sep", separator).option("inferSchema", "false").csv(path)
+    text = spark.read.options(**csv_options(multi_line)).option("sep", separator).option("inferSchema", "false").csv(path)
+    if not multi_line:
+        return text
+    return parse_records(read_records(spark, path), [(c, "string") for c in text.columns], csv_options(False) | {"sep": separator})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -47,23 +51,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
         types = {r["column"]: r["type"] for r in infer_types(text).collect()}
         empty = spark.createDataFrame([], StructType([StructField("raw_record", StringType())]))
         return apply_types(text, types), empty
+    _check_header(spark, path, schema)
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
-    raw = (spark.read.options(**csv_options(multi_line))
-           .option("enforceSchema", "false").option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-           .schema(with_corrupt).csv(path))
-    _check_header(spark, path, schema, multi_line)
-    # Spark refuses queries that touch only the corrupt-record column of a raw CSV scan, so
-    # the parsed result is checkpointed once into the shared folder and both outputs read it.
-    checkpoint_dir(spark)
-    raw = raw.checkpoint(eager=True)
+    options = csv_options(False) | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    if multi_line:
+        raw = parse_records(read_records(spark, path), [(f.name, f.dataType.simpleString()) for f in with_corrupt], options)
+    else:
+        # Spark refuses queries that touch only the corrupt-record column of a raw CSV scan, so
+        # the parsed result is checkpointed once into the shared folder and both outputs read it.
+        checkpoint_dir(spark)
+        raw = spark.read.options(**options).option("enforceSchema", "false").schema(with_corrupt).csv(path).checkpoint(eager=True)
     rows = raw.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     quarantine = raw.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_record"))
     return rows, quarantine
 
 
-def _check_header(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> None:
-    header = read_csv_text(spark, path, multi_line).columns
+def _check_header(spark: SparkSession, path: str, schema: StructType) -> None:
+    header = read_csv_text(spark, path).columns
     wanted = [f.name for f in schema.fields]
     if [h.lower() for h in header] != [w.lower() for w in wanted]:
         raise ValueError(f"CSV header {header} does not match the declared columns {wanted}")

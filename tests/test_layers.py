@@ -85,3 +85,57 @@ def test_declared_types_line_breaks_and_removed_columns(spark):
     with pytest.raises(ValueError, match="DIAGNOSIS"):
         layers.load_bronze(spark, raw, target, ["ADMISSIONS.csv"])
     assert spark.table("spark_catalog.b_decl.admissions_raw").count() == 2
+
+
+def test_resume_keeps_declared_types_and_buckets(spark):
+    raw, root = tempfile.mkdtemp(prefix="carelake-raw-"), tempfile.mkdtemp(prefix="carelake-lake-")
+    target = Target(root=root, bronze="b_again", silver="s_again", gold="g_again")
+
+    def deliver(name, text):
+        with open(os.path.join(raw, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+
+    deliver("CODES.csv", "ROW_ID;CODE\n1;0389\n2;389\n")
+    deliver("ITEMS.csv", "ROW_ID,CODE\n1,0042\n")
+    manifest = {"CODES.csv": layers.DeclaredFile({"CODE": "string", "ROW_ID": "bigint"}, ";", bucket_by=("ROW_ID", 2))}
+    layers.load_bronze_declared(spark, raw, manifest, target)
+    layers.load_bronze(spark, raw, target, ["ITEMS.csv"], types={"ITEMS.csv": {"CODE": "string"}})
+    resume = lambda files: {r["table"].rsplit(".", 1)[1]: r["action"] for r in layers.resume_bronze(spark, raw, target, files).collect()}
+    assert resume(["CODES.csv", "ITEMS.csv"]) == {"codes_raw": "kept", "items_raw": "kept"}
+    deliver("CODES.csv", "ROW_ID;CODE\n1;0389\n2;389\n3;00\n")
+    assert resume(["CODES.csv", "ITEMS.csv"]) == {"codes_raw": "loaded", "items_raw": "kept"}
+    assert sorted(r.CODE for r in spark.table("spark_catalog.b_again.codes_raw").collect()) == ["00", "0389", "389"]
+    detail = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE TABLE EXTENDED spark_catalog.b_again.codes_raw").collect()}
+    assert detail["Num Buckets"] == "2"
+    # A new declaration makes the table stale, and a value that doesn't fit leaves all tables as they are.
+    deliver("ITEMS.csv", "ROW_ID,CODE\n1,12\n5,7\n")
+    with pytest.raises(Exception, match="cannot parse column CODE: '12x'"):
+        deliver("CODES.csv", "ROW_ID;CODE\n1;12x\n")
+        layers.resume_bronze(spark, raw, target, {"ITEMS.csv": layers.DeclaredFile({"CODE": "int"}), "CODES.csv": layers.DeclaredFile({"CODE": "int"}, ";")})
+    assert [r.CODE for r in spark.table("spark_catalog.b_again.items_raw").collect()] == ["0042"]
+    with pytest.raises(Exception, match="cannot parse column CODE: '12x'"):
+        deliver("CODES.csv", "ROW_ID,CODE\n1,12x\n")
+        layers.load_bronze(spark, raw, target, ["ITEMS.csv", "CODES.csv"], types={"ITEMS.csv": {"CODE": "int"}, "CODES.csv": {"CODE": "int"}})
+    assert spark.table("spark_catalog.b_again.items_raw").count() == 1 and spark.table("spark_catalog.b_again.codes_raw").count() == 3
+
+
+def test_command_line_takes_a_manifest_and_an_external_location(spark, monkeypatch, capsys):
+    import json
+
+    from carelake import session
+
+    raw, root = tempfile.mkdtemp(prefix="carelake-raw-"), tempfile.mkdtemp(prefix="carelake-lake-")
+    for name, text in SILVER_FILES.items():
+        with open(os.path.join(raw, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    declared = {name: {"columns": {c: "string" if c in ("ICD9_CODE", "DIAGNOSIS", "GENDER", "SHORT_TITLE") or c[-4:] == "TIME" or c[:2] == "DO" else "bigint"
+                                   for c in text.split("\n")[0].split(",")}} for name, text in SILVER_FILES.items()}
+    with open(f"{root}/manifest.json", "w", encoding="utf-8") as handle:
+        json.dump(declared, handle)
+    spark.range(3).write.parquet(f"{root}/external")
+    monkeypatch.setattr(session, "build_session", lambda *a, **k: spark)
+    options = ["--raw-dir", raw, "--root", f"{root}/lake", "--manifest", f"{root}/manifest.json", "--external-location", f"{root}/external"]
+    assert layers.main(['{"STEP": "BRONZE_LOAD"}', *options]) == 0
+    assert "d_icd_diagnoses_raw\tICD9_CODE\tstring\t2" in capsys.readouterr().out
+    assert spark.table("spark_catalog.bronze.raw_data").count() == 3
+    assert sorted(r[0] for r in spark.table("spark_catalog.bronze.d_icd_diagnoses_raw").select("ICD9_CODE").collect()) == ["0389", "V30"]

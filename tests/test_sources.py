@@ -1,6 +1,7 @@
 """CSV reads, type inference, catalog writes and registration on small files built here."""
 
 import os
+import random
 import tempfile
 import uuid
 
@@ -100,3 +101,28 @@ def test_registering_over_a_managed_table_keeps_its_files(spark):
 def test_text_with_a_line_break_at_its_end_is_not_parsed(spark):
     df = spark.createDataFrame([("42\n", "2150-01-02\n"), ("42", "2150-01-02")], "i string, t string")
     assert [tuple(r) for r in df.select(parse_int("i").isNull(), parse_timestamp("t").isNull()).collect()] == [(True, True), (False, False)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_over_several_lines_are_read_by_many_tasks(spark, folder, end):
+    """Two files cut every 1,000 bytes, against Spark's reader of whole files. Fields are made up of line
+    breaks, quotes, separators and blanks, and some records are longer than a part."""
+    rng = random.Random(end)
+    field = lambda: "".join(rng.choice(["a", " ", ",", '"', end, end + end, "é", "end"]) for _ in range(rng.choice([0, 1, 8, 8, 8, 900])))
+    quote = lambda text: '"' + text.replace('"', '""') + '"'
+    os.mkdir(f"{folder}/NOTES.csv")
+    for k in range(2):
+        rows = [f"{i}," + ",".join(quote(field()) for _ in range(2)) for i in range(40)] + ["7,plain,", "", "8,,x y"]
+        _write(f"{folder}/NOTES.csv", f"part-{k}.csv", end.join(["ID,TEXT,MORE", *rows]) + end)
+    whole = spark.read.options(header=True, multiLine=True, quote='"', escape='"').csv(f"{folder}/NOTES.csv")
+    want = sorted(map(tuple, whole.collect()), key=str)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        text = read_csv_text(spark, f"{folder}/NOTES.csv", multi_line=True)
+        assert spark.read.text(f"{folder}/NOTES.csv").rdd.getNumPartitions() > 12
+        assert sorted(map(tuple, text.collect()), key=str) == want and len(want) == 84
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
