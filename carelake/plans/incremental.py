@@ -90,7 +90,7 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table with data files exists at ``path``.
 
     A missing folder, or one holding no data files yet (an empty first write), is new. Any
@@ -119,7 +119,7 @@ def merge_lowest_record(spark: SparkSession, path: str, batch: DataFrame, key: s
     """
     buckets = stored_buckets(spark, path, buckets)
     tagged = batch.withColumn(BUCKET, key_bucket(key, buckets))
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         _create_bucketed(spark, dedup_by_key(tagged, key), path, buckets)
         return read_bucketed(spark, path)
     stored = spark.read.parquet(path)
@@ -142,7 +142,7 @@ def append_new_records(spark: SparkSession, path: str, delivery: DataFrame, key:
     fresh = drop_exact_repeats(delivery)
     if partition_by:
         fresh = fresh.withColumn(partition_by, F.coalesce(partition_by, F.lit("none")))
-    if _path_exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.parquet(path)
         if partition_by:
             stored = stored.where(F.col(partition_by).isin([r[0] for r in fresh.select(partition_by).distinct().collect()]))
@@ -214,7 +214,7 @@ def replace_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[
     buckets = stored_buckets(spark, path, buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     tagged = batch.withColumn(BUCKET, bucket)
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         _create_bucketed(spark, tagged, path, buckets)
         return
     stored = spark.read.parquet(path)

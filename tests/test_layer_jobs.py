@@ -52,6 +52,10 @@ def test_erased_patients_leave_no_row_in_any_file(spark, lake, odd):
     # The list comes from a table that the job changes.
     listed = spark.table(lake.table("bronze", "patients_raw")).select(F.col("SUBJECT_ID").alias("subject_id")).where("subject_id % 10 = 0")
     ids = {r.subject_id for r in listed.collect()}
+    overwrite_table(spark.table(lake.table("silver", "fact_admissions")).select("subject_id", "admittime"), lake.table("silver", "timeline"), path=lake.location("silver", "timeline"))
+    load_gold(spark, lake)
+    omop.load_omop(*(spark.table(lake.table("silver", t)) for t in ("dim_patients", "fact_admissions")),
+                   *(read_extract(spark, odd, t) for t in ("diagnoses_icd", "labevents", "noteevents")), lake)
     report = {r.table: r for r in erase_patients(spark, listed, lake).collect()}
     for t in PATIENT_TABLES:
         raw = read_extract(spark, odd, t[:-4])
@@ -64,6 +68,12 @@ def test_erased_patients_leave_no_row_in_any_file(spark, lake, odd):
         files = spark.read.parquet(lake.location("silver", t))
         assert files.where(F.col("subject_id").isin(ids)).count() == 0
         assert files.count() == report[t].rows_left
+    for layer, owner in (("silver", "subject_id"), ("gold", "subject_id"), ("omop", "person_id")):
+        tables = [r.tableName for r in spark.sql(f"SHOW TABLES IN {getattr(lake, layer)}").collect()]
+        owned = [t for t in tables if owner in spark.table(lake.table(layer, t)).columns]
+        assert owned and all(spark.read.parquet(lake.location(layer, t)).where(F.col(owner).isin(ids)).count() == 0 for t in owned)
+    facts = spark.table(lake.table("silver", "fact_admissions"))
+    assert_same_rows(spark.table(lake.table("gold", "readmissions_30d")).collect(), admissions.readmissions_30d(facts).collect())
     again = erase_patients(spark, spark.createDataFrame([(i,) for i in ids], "subject_id long"), lake).collect()
     assert all(r.rows_before == r.rows_left for r in again)
 
