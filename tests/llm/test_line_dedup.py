@@ -1,4 +1,6 @@
 import hashlib
+import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -36,12 +38,28 @@ def test_small_documents(spark, tmp_path, batches):
     assert out.where("doc_id = 0").first().text == f"own 0\n\n{other}"
 
 
-def test_runs_are_compacted_and_hold_each_line_once(spark):
+def test_runs_are_compacted_and_removed(spark):
     runs = LineRuns(spark, fanout=2, buckets=4)
     for start in (30, 20, 10, 0):
         runs.add(spark.createDataFrame([(i % 15, 0, start + i) for i in range(10 + start // 10)], "h1 long, h2 long, doc_id long"))
     assert [len(level) for level in runs.levels] == [0, 0, 1]
-    assert {r.h1: r.holder for r in runs.holders().collect()} == {i: 30 + i for i in range(13)}
+    assert {r.h1: r.holder for r in runs.common().collect()} == {i: 30 + i for i in range(11)}
+    folders = list(runs.folders.values())
+    runs.remove()
+    assert not any(os.path.exists(f.removeprefix("file:")) for f in folders) and not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
+def test_later_documents_are_checked_against_earlier_ones(spark):
+    rng = random.Random(3)
+    lines = [f"A line of more than twenty letters, {k}" for k in range(25)]
+    docs = [(i, "\n".join(rng.sample(lines, rng.randrange(5)) + [f"own {i}"])) for i in range(60)]
+    rng.shuffle(docs)
+    runs, want = LineRuns(spark, fanout=3), expected(docs)
+    drop_repeated_lines(spark.createDataFrame(docs[:40], "doc_id long, text string"), batches=5, runs=runs)
+    later = drop_repeated_lines(spark.createDataFrame(docs[40:], "doc_id long, text string"), batches=2, runs=runs)
+    runs.remove()
+    got = {(r.doc_id, r.n_lines, r.n_dropped, hashlib.sha256(r.text.encode()).hexdigest()) for r in later.collect()}
+    assert got == {w for w in want if w[0] in {d for d, _ in docs[40:]}} and any(w[2] for w in got)
 
 
 def test_odd_and_empty_tables(spark, odd):
