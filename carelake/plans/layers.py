@@ -228,10 +228,18 @@ def load_bronze_declared(spark: SparkSession, raw_dir: str, manifest: dict[str,
     return spark.createDataFrame(report, "table string, column string, type string, filled long")
 
 
-def stored_source(spark: SparkSession, name: str) -> tuple[str | None, DeclaredFile | None]:
-    """Which file version a bronze table holds, and how that file was declared."""
+def stored_source(spark: SparkSession, target: Target, file_name: str) -> tuple[str | None, DeclaredFile | None]:
+    """Which file version a bronze table holds, and how that file was declared.
+
+    A table of the same name that lies outside the target's storage root tells nothing.
+    """
+    name, location = target.table("bronze", bronze_table_name(file_name)), target.location("bronze", bronze_table_name(file_name))
     if not table_exists(spark, name):
         return None, None
+    plain = lambda path: path.split(":", 1)[-1].strip("/")
+    stored_at = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    if location and (not stored_at or plain(stored_at["data_type"]) != plain(location)):
+        return None, None
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     declaration = properties.get(DECLARATION_PROPERTY)
     return properties.get(SOURCE_VERSION_PROPERTY), DeclaredFile.from_json(declaration) if declaration else None
@@ -245,7 +253,7 @@ def resume_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),
     codes stay text and buckets stay; types of new tables are then inferred.
     """
     given = files if isinstance(files, dict) else {}
-    held = {f: stored_source(spark, target.table("bronze", bronze_table_name(f))) for f in files}
+    held = {f: stored_source(spark, target, f) for f in files}
     declared = {f: given.get(f) or held[f][1] or DeclaredFile({}, infer_rest=True) for f in files}
     versions = check_declared(spark, raw_dir, declared)
     create_layers(spark, target)
