@@ -1,6 +1,9 @@
 import math
+import struct
+import zlib
 from collections import Counter, defaultdict
 
+import xxhash
 from pyspark.sql import functions as F
 
 from carelake.llm.sharding import assign_shards, number_slots, run_shard_documents, shard_of
@@ -39,3 +42,19 @@ def test_manifest_of_odd_documents(spark, odd):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long")
     assert number_slots(assign_shards(empty)).count() == 0
+
+
+def test_manifest_matches_a_plain_version(spark, sf001):
+    """Rendezvous hashing written out: the shard of the highest score of a key."""
+    def shard(doc, shards):
+        key = xxhash.xxh64_intdigest(str(doc).encode(), seed=42)
+        unit = [((xxhash.xxh64_intdigest(struct.pack("<i", i), seed=key) >> 11) + 0.5) / 2 ** 53 for i in range(shards)]
+        return max(range(shards), key=lambda i: -1 / math.log(unit[i]))
+
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    rows, slots = run_shard_documents(spark, sf001).collect(), defaultdict(list)
+    assert {(r.doc_id, r.size, r.text_crc32, r.law, r.shard, r.grown_shard) for r in rows} == {
+        (d, len(t) + 1, zlib.crc32(t), "key", shard(d, 16), shard(d, 17)) for d, t in texts.items()}
+    for r in rows:
+        slots[r.shard].append(r.slot)
+    assert len(rows) == len(texts) and all(sorted(s) == list(range(len(s))) for s in slots.values())
