@@ -25,6 +25,8 @@ BUCKET = "key_bucket"
 # hundred megabytes at the expected table size.
 DEFAULT_BUCKETS = 64
 BUCKETS_MARKER = "_buckets_"
+# Appended rows per file of a partition, at most about so many.
+ROWS_PER_FILE = 5_000_000
 
 
 def _staged(spark: SparkSession, df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
@@ -147,11 +149,16 @@ def append_new_records(spark: SparkSession, path: str, delivery: DataFrame, key:
         if partition_by:
             stored = stored.where(F.col(partition_by).isin([r[0] for r in fresh.select(partition_by).distinct().collect()]))
         fresh = fresh.join(stored.select(key), key, "left_anti")
-    fresh = _staged(spark, fresh.select(*delivery.columns), "append-staging", partitioned=False)
-    if partition_by:
-        fresh.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
-    else:
-        fresh.write.mode("append").parquet(path)
+    fresh = fresh.select(*delivery.columns)
+    with staging(spark, "append-staging") as folder:
+        fresh.write.parquet(folder)
+        fresh = spark.read.schema(fresh.schema).parquet(folder)
+        if partition_by:
+            # A large delivery writes several files to a partition, so that no task holds a whole one.
+            files = 1 + fresh.count() // ROWS_PER_FILE
+            fresh.repartition(partition_by, F.pmod(F.xxhash64(key), F.lit(files))).write.mode("append").partitionBy(partition_by).parquet(path)
+        else:
+            fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

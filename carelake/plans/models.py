@@ -122,8 +122,8 @@ def length_of_stay_model(enriched: DataFrame, lab: DataFrame, admissions_fact: D
         "early_abnormal_f": F.coalesce("early_abnormal_share", F.lit(0.0)),
         "early_tests_f": F.coalesce("early_tests", F.lit(0)).cast("double"),
         # Stays have extreme outliers (years-long records); the model fits log(1 + days) with
-        # negative stays clipped to zero, and predictions are mapped back to days.
-        "label": F.log1p(F.greatest(F.col("length_of_stay_days"), F.lit(0)).cast("double")),
+        # negative stays clipped to zero, and predictions are mapped back to days. Unknown stays are left out.
+        "label": F.when(F.col("length_of_stay_days").isNotNull(), F.log1p(F.greatest(F.col("length_of_stay_days"), F.lit(0)).cast("double"))),
     }).filter(F.col("label").isNotNull())
     cats, cat_vecs = _categorical_stages(ADMISSION_CATEGORIES)
     assemble = VectorAssembler(inputCols=cat_vecs + ["early_results_f", "early_abnormal_f", "early_tests_f"],

@@ -74,3 +74,22 @@ def test_merge_keeps_the_bucket_count_of_the_table(spark):
     later = spark.createDataFrame([(100 + i, i, "later") for i in range(60)], "row_id long, hadm_id long, note string")
     merged = merge_lowest_record(spark, f"{folder}/t", later, "hadm_id")
     assert sorted(r["hadm_id"] for r in merged.collect()) == list(range(60)) and merged.where("note = 'first'").count() == 40
+
+
+def test_large_appends_are_split_and_leave_no_staging(spark, tmp_path, monkeypatch):
+    import glob
+    import os
+
+    from carelake.plans import incremental
+    from carelake.session import checkpoint_dir
+
+    monkeypatch.setattr(incremental, "ROWS_PER_FILE", 100)
+    rows = spark.range(1000).selectExpr("id AS ROW_ID", "'2150' AS year")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which puts such small parts together
+    try:
+        for _ in range(2):
+            stored = incremental.append_new_records(spark, f"{tmp_path}/t", rows, partition_by="year")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert stored.count() == 1000 and len(glob.glob(f"{tmp_path}/t/year=2150/*.parquet")) > 2
+    assert not glob.glob(os.path.join(checkpoint_dir(spark).removeprefix("file:"), "append-staging-*"))
