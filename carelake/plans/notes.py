@@ -20,12 +20,12 @@ DEFAULT_TERM = "effusion"
 LATE_HOURS = 24
 
 
-def _marked_in_error(col="ISERROR"):
+def marked_in_error(col="ISERROR"):
     return F.coalesce(F.trim(F.col(col)) == "1", F.lit(False))
 
 
 def notes_clean(notes: DataFrame) -> DataFrame:
-    kept = notes.filter(~_marked_in_error())
+    kept = notes.filter(~marked_in_error())
     cleaned = kept.select(F.col("ROW_ID").alias("row_id"), F.col("SUBJECT_ID").alias("subject_id"),
                           F.col("HADM_ID").alias("hadm_id"), F.trim("CATEGORY").alias("category"),
                           F.col("CHARTTIME").alias("charttime"), F.col("STORETIME").alias("storetime"),
@@ -35,13 +35,13 @@ def notes_clean(notes: DataFrame) -> DataFrame:
 
 def note_counts_by_category(notes: DataFrame) -> DataFrame:
     facts = drop_exact_repeats(notes.select("ROW_ID", F.trim("CATEGORY").alias("category"),
-                                            _marked_in_error().alias("err"), F.length("TEXT").alias("chars")))
+                                            marked_in_error().alias("err"), F.length("TEXT").alias("chars")))
     return facts.groupBy("category").agg(F.count("*").alias("notes"), F.count_if("err").alias("error_notes"),
                                          F.avg("chars").alias("mean_chars"))
 
 
 def note_search(notes: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
-    hits = notes.filter(~_marked_in_error()).select(
+    hits = notes.filter(~marked_in_error()).select(
         F.col("ROW_ID").alias("row_id"), F.col("SUBJECT_ID").alias("subject_id"), F.col("HADM_ID").alias("hadm_id"),
         F.trim("CATEGORY").alias("category"), count_occurrences("TEXT", term).alias("hits"))
     return drop_exact_repeats(hits.filter(F.col("hits") > 0))

@@ -16,6 +16,8 @@ TABLES = ("patients", "admissions", "icustays", "d_icd_diagnoses", "diagnoses_ic
 def _norm(value):
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, dict):  # a struct, by field order
+        return _norm(tuple(value.values()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "item"):
