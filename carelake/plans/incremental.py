@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from carelake.operators.dedup import dedup_by_key, dedup_by_keys, drop_exact_repeats
 from carelake.plans.silver import fact_admissions_enriched
 from carelake.session import work_dir
+from carelake.sources.versioned import read_versioned, replace_entities
 
 BUCKET = "key_bucket"
 # Buckets per stored fact table: the unit a merge rewrites. Size so that one bucket is a few
@@ -182,11 +183,11 @@ def refresh_enriched(spark: SparkSession, enriched_path: str, admissions_path: s
 
     A subject is touched when a batch admission names it, when a batch record re-assigns one of
     its stored admissions, or when a batch patient record carries it. Rerunning after an
-    interruption gives the same table. Only buckets of touched
-    subjects are rewritten in the enriched table; the result equals a full rebuild.
+    interruption gives the same table. The enriched table is one of :mod:`carelake.sources.versioned`
+    by subject_id: stored files stay as they are. The result equals a full rebuild.
     """
     stored_adm = read_bucketed(spark, admissions_path)
-    stored_enriched = read_bucketed(spark, enriched_path)
+    stored_enriched = read_versioned(spark, enriched_path, "subject_id")
     batch_keys = admissions_batch.select("hadm_id").distinct()
     # The enriched rows of batch admissions name their current patient even if the admission
     # merge already ran in an interrupted earlier attempt, so a rerun still finds every subject.
@@ -201,14 +202,8 @@ def refresh_enriched(spark: SparkSession, enriched_path: str, admissions_path: s
     pat = merge_lowest_record(spark, patients_path, patients_batch, "subject_id", buckets)
     recomputed = fact_admissions_enriched(adm.join(touched, "subject_id", "left_semi"),
                                           pat.join(touched, "subject_id", "left_semi"))
-    buckets = stored_buckets(spark, enriched_path, buckets)
-    recomputed = recomputed.withColumn(BUCKET, key_bucket("subject_id", buckets))
-    stored = spark.read.parquet(enriched_path)
-    touched_buckets = F.broadcast(touched.select(key_bucket("subject_id", buckets).alias(BUCKET)).distinct())
-    kept = (stored.join(touched_buckets, BUCKET, "left_semi")
-                  .join(touched, "subject_id", "left_anti"))
-    _overwrite_buckets(spark, kept.unionByName(recomputed.select(*stored.columns)), enriched_path, "refresh-staging")
-    return read_bucketed(spark, enriched_path)
+    replace_entities(spark, enriched_path, "subject_id", touched, recomputed)
+    return read_versioned(spark, enriched_path, "subject_id")
 
 
 def replace_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
