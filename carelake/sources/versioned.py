@@ -23,8 +23,8 @@ def create_versioned(df: DataFrame, path: str, entity: str) -> None:
 def read_versioned(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """The rows that count now."""
     rows = spark.read.parquet(f"{path}/rows")
-    last = spark.read.parquet(f"{path}/replaced").groupBy(entity).agg(F.max(VERSION).alias("__last"))
-    current = rows.join(last, entity, "left").where(F.col(VERSION) == F.coalesce("__last", F.lit(0)))
+    last = spark.read.parquet(f"{path}/replaced").groupBy(F.col(entity).alias("__entity")).agg(F.max(VERSION).alias("__last"))
+    current = rows.join(last, F.col(entity).eqNullSafe(F.col("__entity")), "left").where(F.col(VERSION) == F.coalesce("__last", F.lit(0)))
     return current.select([c for c in rows.columns if c != VERSION])
 
 

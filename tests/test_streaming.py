@@ -98,3 +98,27 @@ def test_alert_state_gives_the_earliest_alert_in_any_arrival_order(hours, seed,
             emitted.append(int(out["alert_time"].iloc[0].value // 1000))
     expected = earliest_alert([r[1] for r in rows], [r[0] for r in rows])
     assert (min(emitted) if emitted else None) == expected
+
+
+def test_overdue_tests_are_alerted_and_alerts_withdrawn_by_late_records(spark, tmp_path):
+    """All records are made up for the test."""
+    from carelake.streaming.overdue import OverdueTest
+
+    watch = OverdueTest(f"{tmp_path}/watch", item=5)
+    admissions, labs = "ROW_ID long, HADM_ID long, SUBJECT_ID long, ADMITTIME string", "SUBJECT_ID long, ITEMID long, CHARTTIME timestamp_ntz"
+
+    def arrive(part, records, results):
+        spark.createDataFrame(records, admissions).coalesce(1).write.parquet(f"{tmp_path}/admissions/{part}")
+        frame = spark.createDataFrame(results, "s long, i long, t string").selectExpr("s AS SUBJECT_ID", "i AS ITEMID", "CAST(t AS timestamp_ntz) AS CHARTTIME")
+        frame.coalesce(1).write.parquet(f"{tmp_path}/labs/{part}")
+        watch.run(spark.readStream.schema(admissions).parquet(f"{tmp_path}/admissions/*"),
+                  spark.readStream.schema(labs).parquet(f"{tmp_path}/labs/*"), f"{tmp_path}/checkpoint")
+        return sorted(r.hadm_id for r in watch.alerts(spark).collect())
+
+    day = "2100-01-0{} 08:00:00".format
+    first = [(10, 1, 100, day(1)), (11, 2, 200, day(1)), (12, 3, None, day(1)), (13, 4, 400, day(5)), (14, 5, 500, "unknown")]
+    assert arrive(0, first, [(900, 9, day(3)), (200, 5, day(2))]) == [1, 3]
+    assert arrive(1, [(15, 2, 600, day(1))], [(100, 5, day(1))]) == [3]  # a late result; a higher record id changes nothing
+    assert arrive(2, [(1, 2, 700, day(1))], [(900, 9, day(4))]) == [2, 3]  # admission 2 was another patient's
+    watch.finish(spark)
+    assert sorted(r.hadm_id for r in watch.alerts(spark).collect()) == [2, 3, 4]
