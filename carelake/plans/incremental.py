@@ -13,10 +13,11 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from carelake.operators.dedup import dedup_by_key, dedup_by_keys, drop_exact_repeats
+from carelake.operators.dedup import dedup_by_key, dedup_by_keys
 from carelake.plans.silver import fact_admissions_enriched
 from carelake.session import work_dir
 from carelake.sources.versioned import read_versioned, replace_entities
@@ -28,6 +29,8 @@ DEFAULT_BUCKETS = 64
 BUCKETS_MARKER = "_buckets_"
 # Appended rows per file of a partition, at most about so many.
 ROWS_PER_FILE = 5_000_000
+# Columns of an append in progress: whether a row is a stored key, and its file within the partition.
+STORED, FILE = "__stored", "__file"
 
 
 def _staged(spark: SparkSession, df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
@@ -141,25 +144,34 @@ def append_new_records(spark: SparkSession, path: str, delivery: DataFrame, key:
     Stored files are never rewritten. Rows sharing a key within the delivery are equal, so one
     copy of each is appended. With ``partition_by``, a text column that is equal in all copies of a
     record, the table is partitioned and only the delivery's partitions are read for stored keys.
+
+    The delivery's rows move between tasks once: they meet the stored keys in the task that writes them.
     """
-    fresh = drop_exact_repeats(delivery)
+    columns, place = delivery.columns, [key]
     if partition_by:
-        fresh = fresh.withColumn(partition_by, F.coalesce(partition_by, F.lit("none")))
+        delivery = delivery.withColumn(partition_by, F.coalesce(partition_by, F.lit("none")))
+        sizes = delivery.groupBy(partition_by).count().collect()
+    rows = delivery.withColumn(STORED, F.lit(False))
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
         if partition_by:
-            stored = stored.where(F.col(partition_by).isin([r[0] for r in fresh.select(partition_by).distinct().collect()]))
-        fresh = fresh.join(stored.select(key), key, "left_anti")
-    fresh = fresh.select(*delivery.columns)
-    with staging(spark, "append-staging") as folder:
-        fresh.write.parquet(folder)
-        fresh = spark.read.schema(fresh.schema).parquet(folder)
-        if partition_by:
-            # A large delivery writes several files to a partition, so that no task holds a whole one.
-            files = 1 + fresh.count() // ROWS_PER_FILE
-            fresh.repartition(partition_by, F.pmod(F.xxhash64(key), F.lit(files))).write.mode("append").partitionBy(partition_by).parquet(path)
-        else:
-            fresh.write.mode("append").parquet(path)
+            # The partition's text as written; Spark would read a year as a number.
+            stored = spark.read.schema(StructType([stored.schema[key], StructField(partition_by, StringType())])).parquet(path)
+            stored = stored.where(F.col(partition_by).isin([r[0] for r in sizes]))
+        stored = stored.select(key, *([partition_by] if partition_by else []), F.lit(True).alias(STORED))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    if partition_by:
+        # A large partition gets several files, so that no task holds a whole one.
+        files = spark.createDataFrame([(r[0], 1 + r[1] // ROWS_PER_FILE) for r in sizes], f"`{partition_by}` string, {FILE} long")
+        rows = rows.join(F.broadcast(files), partition_by).withColumn(FILE, F.pmod(F.xxhash64(key), FILE))
+        place = [partition_by, FILE]
+    same_key = Window.partitionBy(*dict.fromkeys([*place, key]))
+    same_row = Window.partitionBy(*dict.fromkeys([*place, key, *columns, STORED])).orderBy(key)
+    fresh = (rows.repartition(*place)
+             .withColumns({"__copy": F.row_number().over(same_row), "__known": F.max(STORED).over(same_key)})
+             .where(~F.col(STORED) & (F.col("__copy") == 1) & (~F.col("__known") | F.col(key).isNull())).select(*columns))
+    writer = fresh.write.mode("append")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -93,3 +93,25 @@ def test_large_appends_are_split_and_leave_no_staging(spark, tmp_path, monkeypat
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert stored.count() == 1000 and len(glob.glob(f"{tmp_path}/t/year=2150/*.parquet")) > 2
     assert not glob.glob(os.path.join(checkpoint_dir(spark).removeprefix("file:"), "append-staging-*"))
+
+
+def test_small_partitions_of_a_large_append_get_one_file(spark, tmp_path, monkeypatch):
+    from carelake.plans import incremental
+
+    monkeypatch.setattr(incremental, "ROWS_PER_FILE", 100)
+    rows = spark.range(1000).selectExpr("id AS ROW_ID", "if(id < 950, '2150', '0151') AS year")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for low in (500, 0):
+            incremental.append_new_records(spark, f"{tmp_path}/t", rows.where(f"ROW_ID >= {low}").unionAll(rows.where("ROW_ID > 990")), partition_by="year")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(f"{tmp_path}/t/year=0151/*.parquet")) == 1 and len(glob.glob(f"{tmp_path}/t/year=2150/*.parquet")) > 2
+    assert sorted(r.ROW_ID for r in spark.read.parquet(f"{tmp_path}/t").collect()) == list(range(1000))
+
+
+def test_append_keeps_rows_without_a_key(spark, tmp_path):
+    rows = spark.createDataFrame([(None, "x"), (None, "y"), (None, "y"), (1, "z")], "ROW_ID long, V string")
+    for _ in range(2):
+        stored = append_new_records(spark, f"{tmp_path}/t", rows)
+    assert sorted(r.V for r in stored.collect()) == ["x", "x", "y", "y", "z"]
