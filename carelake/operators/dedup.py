@@ -1,7 +1,7 @@
 """De-duplication by key.
 
 Raw deliveries repeat rows (same record id, same values) and re-send records (new record id,
-existing natural key). ``drop_exact_repeats`` removes the first kind with a hash aggregate;
+existing natural key). ``drop_exact_repeats`` removes the first kind by sorting, in bounded memory;
 ``dedup_by_keys`` resolves the second kind deterministically by keeping the first row of each
 key under an ordering (by default the lowest record id).
 
@@ -30,9 +30,13 @@ def _record_id(df: DataFrame) -> str | None:
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """One row per distinct row. Where equal record ids imply equal rows, one row per record id.
 
-    Prune columns before calling: the shuffle key is the whole row.
+    Prune columns before calling: the shuffle key is the whole row. Nearly all rows differ, so a hash
+    table of them would fill a task's memory before the shuffle without saving any; sorted rows can spill.
     """
-    return df.distinct()
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    marker = "__earlier_copy"
+    window = Window.partitionBy(*columns).orderBy(columns[0])
+    return df.withColumn(marker, F.lag(F.lit(True)).over(window)).filter(F.col(marker).isNull()).drop(marker)
 
 
 def dedup_by_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:

@@ -97,3 +97,12 @@ def test_unknown_on_error_mode_is_rejected(spark):
     df = spark.createDataFrame([("1",)], "v string")
     with pytest.raises(ValueError):
         cast_ints(df, ["v"], on_error="skip")
+
+
+def test_repeats_are_removed_without_a_hash_table_of_all_rows(spark):
+    from carelake.operators.dedup import drop_exact_repeats
+
+    rows = spark.createDataFrame([(1, None), (1, None), (1, "a"), (None, "a"), (None, "a"), (2, "b")], "id int, v string")
+    unique = drop_exact_repeats(rows)
+    assert sorted(map(tuple, unique.collect()), key=str) == sorted([(1, None), (1, "a"), (None, "a"), (2, "b")], key=str)
+    assert "HashAggregate" not in unique._jdf.queryExecution().executedPlan().toString()
