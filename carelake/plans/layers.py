@@ -99,7 +99,7 @@ def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
 
     Such a file is read whole, one task per file; all others line by line, split across tasks.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
@@ -128,14 +128,15 @@ class DeclaredFile:
 def typed_rows(spark: SparkSession, path: str, declared: DeclaredFile) -> DataFrame:
     """The file's rows. Empty text is null; other text that doesn't fit its declared type fails the job."""
     text = read_csv_text(spark, path, has_line_breaks_in_fields(spark, path), declared.separator)
-    types = dict(declared.columns)
+    types, inferred = dict(declared.columns), {}
     if declared.infer_rest:
         known = {c.lower(): t for c, t in types.items()}
         rest = [c for c in text.columns if c.lower() not in known]
         inferred = {r["column"]: r["type"] for r in infer_types(text.select(*[f"`{c}`" for c in rest])).collect()} if rest else {}
         types = {c: known.get(c.lower()) or inferred[c] for c in text.columns}
     filled = text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in types])
-    return filled.select(*[strict(F.col(f"`{c}`"), typed_column(c, t), c).alias(c) for c, t in types.items()])
+    # Every value was seen to fit an inferred type.
+    return filled.select(*[(typed_column(c, t) if c in inferred else strict(F.col(f"`{c}`"), typed_column(c, t), c)).alias(c) for c, t in types.items()])
 
 
 def _store(spark: SparkSession, rows: DataFrame, file_name: str, target: Target, version: str, declared: DeclaredFile) -> str:

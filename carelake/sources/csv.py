@@ -80,35 +80,40 @@ def infer_types(text: DataFrame) -> DataFrame:
     is the first of int (32-bit), bigint (64-bit), double, timestamp (``YYYY-MM-DD HH:MM:SS``
     naming a real time) that every value fits, else string.
 
-    The cells are unpivoted to (position, value) and grouped by position, so the five checks
+    The cells are unpivoted to (position, narrowest type) and grouped by position, so the checks
     are generated once whatever the number of columns, and each map task combines its cells
     before the small shuffle.
     """
     names = text.columns
     cells = text.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").alias("v")) for i, c in enumerate(names)
-    ])).alias("cell")).select("cell.position", "cell.v")
-    v = F.col("v")
-    present = v.isNotNull() & (v != "")
-    fits = {
-        "int": v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull(),
-        "bigint": v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull(),
-        "double": v.rlike(DOUBLE_PATTERN) & v.try_cast("double").isNotNull(),
-        "timestamp": v.rlike(TIMESTAMP_PATTERN) & v.try_cast("timestamp_ntz").isNotNull(),
-    }
-    stats = cells.groupBy("position").agg(
-        F.count_if(present).alias("n"), *[F.count_if(present & ~ok).alias(t) for t, ok in fits.items()])
+    ])).alias("cell")).select("cell.position", _narrowest_type(F.col("cell.v")).alias("t"))
+    stats = cells.groupBy("position").agg(F.min("t").alias("low"), F.max("t").alias("high"))
     # One row per header column, so columns without any cell (a header-only file) still appear.
     positions = text.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("position"))
     stats = positions.join(stats, "position", "left")
-    chosen = F.lit("string")
-    for t in reversed(INFERRED_TYPES[:-1]):
-        chosen = F.when(F.col(t) == 0, F.lit(t)).otherwise(chosen)
-    chosen = F.when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit("string")).otherwise(chosen)
+    # A number fits all wider number types. Times fit no other type.
+    timestamp, string = INFERRED_TYPES.index("timestamp"), len(INFERRED_TYPES) - 1
+    fits = (F.col("high") < timestamp) | ((F.col("low") == timestamp) & (F.col("high") == timestamp))
+    chosen = F.element_at(F.array(*[F.lit(t) for t in INFERRED_TYPES]), F.when(fits, F.col("high")).otherwise(string) + 1)
     column = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("position") + 1)
     return stats.select("position", column.alias("column"), chosen.alias("type")).orderBy("position")
 
 
+def _narrowest_type(v: Column) -> Column:
+    """Index in INFERRED_TYPES of the first type that a text fits; null for empty text.
+
+    Two cheap looks spare most cells most patterns: text from ":" on starts with no digit, sign or
+    point, and only times have a blank after ten characters.
+    """
+    code = {t: F.lit(i) for i, t in enumerate(INFERRED_TYPES)}
+    whole = F.when(v.try_cast("int").isNotNull(), code["int"]).when(v.try_cast("bigint").isNotNull(), code["bigint"]).otherwise(code["double"])
+    time = F.when(v.rlike(TIMESTAMP_PATTERN) & v.try_cast("timestamp_ntz").isNotNull(), code["timestamp"]).otherwise(code["string"])
+    return (F.when(v.isNull() | (v == ""), None).when(v >= ":", code["string"]).when(F.substring(v, 11, 1) == " ", time)
+            .when(v.rlike(INT_PATTERN), whole).when(v.rlike(DOUBLE_PATTERN) & v.try_cast("double").isNotNull(), code["double"])
+            .otherwise(code["string"]))
+
+
 def typed_column(name: str, type_name: str) -> Column:
     """A text column as one of the inferred type names (timestamps as wall-clock values); null if it doesn't fit."""
     text = F.col(f"`{name}`")

@@ -126,3 +126,13 @@ def test_records_over_several_lines_are_read_by_many_tasks(spark, folder, end):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_types_of_mixed_columns(spark):
+    columns = {"int": ["+1", "-2147483648", "007"], "bigint": ["1", "2147483648"], "double": ["1", "9" * 30, ".5", "1e-5", "12345678.1234"],
+               "timestamp": ["2150-01-01 00:00:00", "2150-02-28 23:59:59"]}
+    text = ["1 ", " 1", "2150-01-01 00:00:00x", "2150-02-30 00:00:00", "2150-01-01", "-", "1,5", "a", "é", "1234567890 2"]
+    cases = [(kind, cells) for kind, cells in columns.items()] + [("string", ["1", t]) for t in text] + [("string", ["1", "2150-01-01 00:00:00"]), ("string", ["", None])]
+    rows = [[cells[min(i, len(cells) - 1)] for _, cells in cases] for i in range(5)]
+    frame = spark.createDataFrame(rows, ", ".join(f"c{i} string" for i in range(len(cases))))
+    assert [r["type"] for r in infer_types(frame).collect()] == [kind for kind, _ in cases]
