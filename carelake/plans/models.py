@@ -16,17 +16,20 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import age_band, is_abnormal
 from carelake.functions.parsing import parse_date
 from carelake.operators.dedup import drop_exact_repeats
 from carelake.plans.silver import dim_patients, fact_admissions, fact_admissions_enriched
-from carelake.session import work_dir
+from carelake.session import checkpoint_dir, work_dir
 from carelake.sources.extracts import read_extract
 
 HOLDOUT_MODULUS = 5
+# Lab results that a task sorts at once, about; and tasks that share those of one patient.
+RESULTS_PER_TASK = 500_000
+TASKS_PER_PATIENT = 8
 # Admission attributes known when the patient is admitted.
 ADMISSION_CATEGORIES = ["admission_type", "admission_location", "insurance", "marital_status", "ethnicity",
                         "language", "gender", "age_band"]
@@ -138,27 +141,35 @@ def length_of_stay_model(enriched: DataFrame, lab: DataFrame, admissions_fact: D
 def patient_lab_profiles(lab: DataFrame, items: DataFrame) -> DataFrame:
     """Per patient: share of results in each lab category, abnormal share, volume and breadth.
 
-    Results are first counted per (patient, category), so a patient with a huge number of
-    results is combined map-side; the category pivot has one column per dictionary category.
+    Results move between tasks once and are sorted there by patient and test, so repeats and the first
+    result of each test are told from the row before, and a task holds totals of its own patients only. The
+    number of tasks grows with the results, so that each takes the same memory whatever their number. A
+    patient's tests are dealt over several tasks, as one patient can have a huge number of results.
     """
     categories = sorted(r[0] for r in items.select(F.coalesce("CATEGORY", F.lit("OTHER"))).distinct().collect())
-    results = (drop_exact_repeats(lab.select("ROW_ID", "SUBJECT_ID", "ITEMID", "FLAG"))
-               .join(items.select("ITEMID", F.coalesce("CATEGORY", F.lit("OTHER")).alias("category")), "ITEMID", "left")
-               .withColumn("category", F.coalesce("category", F.lit("OTHER"))))
-    per_category = results.groupBy("SUBJECT_ID").pivot("category", categories).agg(F.count(F.lit(1)))
-    totals = results.groupBy("SUBJECT_ID").agg(
+    dealt = lab.filter(F.col("SUBJECT_ID").isNotNull()).select(
+        "SUBJECT_ID", F.pmod(F.hash("ITEMID"), F.lit(TASKS_PER_PATIENT)).alias("deal"), "ITEMID", "ROW_ID", "FLAG")
+    tasks = 1 + lab.count() // RESULTS_PER_TASK
+    same_test = Window.partitionBy("SUBJECT_ID", "deal", "ITEMID").orderBy("ROW_ID", "FLAG")
+    results = (drop_exact_repeats(dealt.repartition(tasks, "SUBJECT_ID", "deal"))
+               .withColumn("first_of_test", F.col("ITEMID").isNotNull() & F.lag(F.lit(True)).over(same_test).isNull()))
+    # A test that the dictionary names twice is still one test.
+    entries = items.select("ITEMID", F.coalesce("CATEGORY", F.lit("OTHER")).alias("category"),
+                           F.row_number().over(Window.partitionBy("ITEMID").orderBy("CATEGORY")).alias("entry"))
+    results = results.join(F.broadcast(entries), "ITEMID", "left").withColumn("category", F.coalesce("category", F.lit("OTHER")))
+    counts = [F.count_if(F.col("category") == c).alias(f"count_{i}") for i, c in enumerate(categories)]
+    profile = results.groupBy("SUBJECT_ID").agg(
         F.count("*").alias("results"), F.avg(is_abnormal("FLAG").cast("double")).alias("abnormal_share"),
-        F.countDistinct("ITEMID").alias("tests"))
-    profile = per_category.join(totals, "SUBJECT_ID")
-    shares = {f"share_{i}": F.coalesce(F.col(f"`{c}`"), F.lit(0)) / F.col("results") for i, c in enumerate(categories)}
-    return (profile.withColumns(shares)
-            .withColumn("log_results", F.log1p("results"))
-            .select(F.col("SUBJECT_ID").alias("subject_id"), "results", "tests", "abnormal_share", "log_results",
-                    *shares.keys()))
+        F.count_if(F.col("first_of_test") & (F.coalesce("entry", F.lit(1)) == 1)).alias("tests"), *counts)
+    shares = [(F.col(f"count_{i}") / F.col("results")).alias(f"share_{i}") for i in range(len(categories))]
+    return profile.select(F.col("SUBJECT_ID").alias("subject_id"), "results", "tests", "abnormal_share",
+                          F.log1p("results").alias("log_results"), *shares)
 
 
 def patient_lab_clusters(lab: DataFrame, items: DataFrame, k: int = 6, seed: int = 5) -> DataFrame:
-    profiles = patient_lab_profiles(lab, items)
+    """Clusters of patients by their profiles, which are computed once and stored for all passes of the fit."""
+    checkpoint_dir(lab.sparkSession)
+    profiles = patient_lab_profiles(lab, items).sortWithinPartitions("subject_id").checkpoint()
     inputs = [c for c in profiles.columns if c.startswith("share_")] + ["abnormal_share", "log_results", "tests"]
     assemble = VectorAssembler(inputCols=inputs, outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
