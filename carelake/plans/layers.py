@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import TypeVar
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -30,7 +32,7 @@ from carelake.plans.incremental import staging
 from carelake.sources.catalog import (
     Target, create_layers, overwrite_table, read_table, register_external, require_tables, table_exists,
 )
-from carelake.sources.csv import infer_types, read_csv_text, typed_column
+from carelake.sources.csv import infer_types, inferred_column, read_csv_text, typed_column
 
 # The raw extract files of the hospital database, in load order.
 DEFAULT_MANIFEST = (
@@ -49,6 +51,13 @@ SOURCE_VERSION_PROPERTY = "carelake.source_version"
 # Table property holding how its file was declared, as JSON.
 DECLARATION_PROPERTY = "carelake.declaration"
 
+# Rows that give the first types of inferred columns, before all values are checked; and the type of a column
+# that is empty in them.
+FIRST_ROWS = 10_000
+NO_VALUES = "none"
+
+T = TypeVar("T")
+
 SUMMARY_SCHEMA = StructType([StructField("table", StringType()), StructField("rows", LongType())])
 RESUME_SCHEMA = StructType([StructField("table", StringType()), StructField("rows", LongType()),
                             StructField("action", StringType())])
@@ -125,18 +134,38 @@ class DeclaredFile:
         return DeclaredFile(**parts | {"bucket_by": tuple(parts["bucket_by"]) if parts.get("bucket_by") else None})
 
 
-def typed_rows(spark: SparkSession, path: str, declared: DeclaredFile) -> DataFrame:
-    """The file's rows. Empty text is null; other text that doesn't fit its declared type fails the job."""
+def write_typed(spark: SparkSession, path: str, declared: DeclaredFile, write: Callable[[DataFrame], T]) -> T:
+    """Pass the file's typed rows to ``write``, which replaces what an earlier call wrote.
+
+    Empty text is null; other text that doesn't fit its declared type fails the job. Columns to infer first get
+    the types that some rows need, and every value is checked as it is written. Most files are so parsed once. If
+    a value doesn't fit, the write stops, types are inferred from all values, and the rows are written again.
+    Both ways give the same types, as all values need at least the type that some of them need.
+    """
     text = read_csv_text(spark, path, has_line_breaks_in_fields(spark, path), declared.separator)
-    types, inferred = dict(declared.columns), {}
-    if declared.infer_rest:
-        known = {c.lower(): t for c, t in types.items()}
-        rest = [c for c in text.columns if c.lower() not in known]
-        inferred = {r["column"]: r["type"] for r in infer_types(text.select(*[f"`{c}`" for c in rest])).collect()} if rest else {}
-        types = {c: known.get(c.lower()) or inferred[c] for c in text.columns}
+    known = {c.lower(): t for c, t in declared.columns.items()}
+    rest = [c for c in text.columns if c.lower() not in known] if declared.infer_rest else []
+    if not rest:
+        return write(_typed(text, declared.columns, {}))
+    inferred = text.select(*[f"`{c}`" for c in rest])
+    kinds = {c: known.get(c.lower()) for c in text.columns}
+    first = {r["column"]: r["type"] if r["filled"] else NO_VALUES for r in infer_types(inferred.limit(FIRST_ROWS)).collect()}
+    try:
+        return write(_typed(text, kinds | first, first))
+    except SparkRuntimeException:
+        types = {r["column"]: r["type"] for r in infer_types(inferred).collect()}
+        return write(_typed(text, kinds | types, types))
+
+
+def _typed(text: DataFrame, types: dict[str, str], inferred: dict[str, str]) -> DataFrame:
+    """Columns of these types; text that doesn't fit fails the job, as does any text in a column of NO_VALUES."""
+    def parsed(c: str, t: str) -> Column:
+        if t == NO_VALUES:
+            return F.lit(None).cast("string")
+        return inferred_column(c, t) if c in inferred else typed_column(c, t)
+
     filled = text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in types])
-    # Every value was seen to fit an inferred type.
-    return filled.select(*[(typed_column(c, t) if c in inferred else strict(F.col(f"`{c}`"), typed_column(c, t), c)).alias(c) for c, t in types.items()])
+    return filled.select(*[(F.col(f"`{c}`") if t == "string" else strict(F.col(f"`{c}`"), parsed(c, t), c)).alias(c) for c, t in types.items()])
 
 
 def _store(spark: SparkSession, rows: DataFrame, file_name: str, target: Target, version: str, declared: DeclaredFile) -> str:
@@ -154,15 +183,18 @@ def replace_bronze(spark: SparkSession, raw_dir: str, target: Target, files: dic
     first table is replaced, so a value that doesn't fit leaves the layer as it was."""
     paths = {f: f"{raw_dir.rstrip('/')}/{f}" for f in files}
     with staging(spark, "bronze-rows") as folder:
-        staged = {}
-        for f, declared in files.items():
-            if declared.columns:
-                rows = typed_rows(spark, paths[f], declared)
-                rows.write.parquet(f"{folder}/{bronze_table_name(f)}")
-                staged[f] = spark.read.schema(rows.schema).parquet(f"{folder}/{bronze_table_name(f)}")
+        def stage(file_name: str, rows: DataFrame) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{folder}/{bronze_table_name(file_name)}")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{bronze_table_name(file_name)}")
+
+        staged = {f: write_typed(spark, paths[f], declared, partial(stage, f)) for f, declared in files.items() if declared.columns}
         create_layers(spark, target, ("bronze",))
         for f, declared in files.items():
-            _store(spark, staged[f] if f in staged else typed_rows(spark, paths[f], declared), f, target, versions[f], declared)
+            store = partial(_store, spark, file_name=f, target=target, version=versions[f], declared=declared)
+            if f in staged:
+                store(staged[f])
+            else:
+                write_typed(spark, paths[f], declared, store)
 
 
 def load_bronze(spark: SparkSession, raw_dir: str, target: Target = Target(),

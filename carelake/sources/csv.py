@@ -74,9 +74,9 @@ def _check_header(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def infer_types(text: DataFrame) -> DataFrame:
-    """One row per column of an all-text frame: (position, column, type), in one aggregate pass.
+    """One row per column of an all-text frame: (position, column, type, filled), in one aggregate pass.
 
-    Empty and null fields are ignored; a column without values is 'string'. Otherwise the type
+    Empty and null fields are ignored; a column without values is 'string' and not filled. Otherwise the type
     is the first of int (32-bit), bigint (64-bit), double, timestamp (``YYYY-MM-DD HH:MM:SS``
     naming a real time) that every value fits, else string.
 
@@ -97,7 +97,7 @@ def infer_types(text: DataFrame) -> DataFrame:
     fits = (F.col("high") < timestamp) | ((F.col("low") == timestamp) & (F.col("high") == timestamp))
     chosen = F.element_at(F.array(*[F.lit(t) for t in INFERRED_TYPES]), F.when(fits, F.col("high")).otherwise(string) + 1)
     column = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("position") + 1)
-    return stats.select("position", column.alias("column"), chosen.alias("type")).orderBy("position")
+    return stats.select("position", column.alias("column"), chosen.alias("type"), F.col("high").isNotNull().alias("filled")).orderBy("position")
 
 
 def _narrowest_type(v: Column) -> Column:
@@ -120,6 +120,13 @@ def typed_column(name: str, type_name: str) -> Column:
     return text if type_name == "string" else text.try_cast("timestamp_ntz" if type_name == "timestamp" else type_name)
 
 
+def inferred_column(name: str, type_name: str) -> Column:
+    """:func:`typed_column`, but also null if type inference would not take the text for this type."""
+    patterns = {"int": INT_PATTERN, "bigint": INT_PATTERN, "double": DOUBLE_PATTERN, "timestamp": TIMESTAMP_PATTERN}
+    typed = typed_column(name, type_name)
+    return F.when(F.col(f"`{name}`").rlike(patterns[type_name]), typed) if type_name in patterns else typed
+
+
 def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast text columns to the inferred type names."""
     return text.select(*[typed_column(c, types[c]).alias(c) for c in text.columns])

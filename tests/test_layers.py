@@ -7,6 +7,7 @@ import pytest
 
 from carelake.plans import layers
 from carelake.sources.catalog import Target
+from carelake.sources.csv import infer_types
 
 # Made-up two-row extracts; the four files the silver load reads carry the columns it needs.
 SILVER_FILES = {
@@ -139,3 +140,24 @@ def test_command_line_takes_a_manifest_and_an_external_location(spark, monkeypat
     assert "d_icd_diagnoses_raw\tICD9_CODE\tstring\t2" in capsys.readouterr().out
     assert spark.table("spark_catalog.bronze.raw_data").count() == 3
     assert sorted(r[0] for r in spark.table("spark_catalog.bronze.d_icd_diagnoses_raw").select("ICD9_CODE").collect()) == ["0389", "V30"]
+
+
+def test_types_come_from_some_rows_unless_a_later_value_needs_more(spark, monkeypatch):
+    monkeypatch.setattr(layers, "FIRST_ROWS", 3)
+    seen = []
+    monkeypatch.setattr(layers, "infer_types", lambda text: seen.append(text.count()) or infer_types(text))
+    folder = tempfile.mkdtemp(prefix="carelake-raw-")
+    rows = [f"{i},{i}.5,2150-01-01 00:00:0{i},w{i}," for i in range(9)]
+    for name, last in (("EVEN.csv", "9,9,2150-01-01 00:00:09,w,"), ("LATE.csv", "3000000000,1d,2150-02-30 00:00:00,w,7")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(["a,b,c,d,e", *rows, last, ""]))
+    target = Target(root=tempfile.mkdtemp(prefix="carelake-lake-"), bronze="b_some", silver="s_some", gold="g_some")
+    layers.load_bronze(spark, folder, target, ["EVEN.csv"])
+    assert seen == [3]
+    layers.load_bronze(spark, folder, target, ["LATE.csv"])
+    assert seen == [3, 3, 10]
+    even, late = (spark.table(f"spark_catalog.b_some.{t}_raw") for t in ("even", "late"))
+    assert [t for _, t in even.dtypes] == ["int", "double", "timestamp_ntz", "string", "string"]
+    assert [t for _, t in late.dtypes] == ["bigint", "string", "string", "string", "int"]
+    assert even.count() == late.count() == 10
+    assert tuple(late.where("a = 3000000000").first()) == (3000000000, "1d", "2150-02-30 00:00:00", "w", 7)
