@@ -39,7 +39,7 @@ def parse_int(value) -> Column:
 
 
 def strict(raw, parsed: Column, column_name: str) -> Column:
-    """Fail the job on non-null input that did not parse, naming the column and the text."""
+    """Fail the job on non-null input that did not parse, naming the column and the text. Each text is parsed once."""
     r = _as_column(raw)
     message = F.concat(F.lit(f"cannot parse column {column_name}: '"), r.cast("string"), F.lit("'"))
-    return F.when(r.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.coalesce(parsed, F.when(r.isNotNull(), F.raise_error(message)))

@@ -32,7 +32,8 @@ from carelake.plans.incremental import staging
 from carelake.sources.catalog import (
     Target, create_layers, overwrite_table, read_table, register_external, require_tables, table_exists,
 )
-from carelake.sources.csv import infer_types, inferred_column, read_csv_text, typed_column
+from carelake.sources.csv import infer_types, inferred_column, read_csv_text, read_csv_text_and_start, typed_column
+from carelake.sources.csv_records import has_odd_quotes
 
 # The raw extract files of the hospital database, in load order.
 DEFAULT_MANIFEST = (
@@ -51,7 +52,7 @@ SOURCE_VERSION_PROPERTY = "carelake.source_version"
 # Table property holding how its file was declared, as JSON.
 DECLARATION_PROPERTY = "carelake.declaration"
 
-# Rows that give the first types of inferred columns, before all values are checked; and the type of a column
+# Rows, or lines of each file, that give the first types of inferred columns, before all values are checked; and the type of a column
 # that is empty in them.
 FIRST_ROWS = 10_000
 NO_VALUES = "none"
@@ -108,8 +109,7 @@ def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
 
     Such a file is read whole, one task per file; all others line by line, split across tasks.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(has_odd_quotes("value")).isEmpty()
 
 
 @dataclass(frozen=True)
@@ -142,18 +142,18 @@ def write_typed(spark: SparkSession, path: str, declared: DeclaredFile, write: C
     a value doesn't fit, the write stops, types are inferred from all values, and the rows are written again.
     Both ways give the same types, as all values need at least the type that some of them need.
     """
-    text = read_csv_text(spark, path, has_line_breaks_in_fields(spark, path), declared.separator)
+    text, start = read_csv_text_and_start(spark, path, has_line_breaks_in_fields(spark, path), declared.separator, FIRST_ROWS)
     known = {c.lower(): t for c, t in declared.columns.items()}
     rest = [c for c in text.columns if c.lower() not in known] if declared.infer_rest else []
     if not rest:
         return write(_typed(text, declared.columns, {}))
-    inferred = text.select(*[f"`{c}`" for c in rest])
+    names = [f"`{c}`" for c in rest]
     kinds = {c: known.get(c.lower()) for c in text.columns}
-    first = {r["column"]: r["type"] if r["filled"] else NO_VALUES for r in infer_types(inferred.limit(FIRST_ROWS)).collect()}
+    first = {r["column"]: r["type"] if r["filled"] else NO_VALUES for r in infer_types(start.select(*names)).collect()}
     try:
         return write(_typed(text, kinds | first, first))
     except SparkRuntimeException:
-        types = {r["column"]: r["type"] for r in infer_types(inferred).collect()}
+        types = {r["column"]: r["type"] for r in infer_types(text.select(*names)).collect()}
         return write(_typed(text, kinds | types, types))
 
 

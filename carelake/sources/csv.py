@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.session import checkpoint_dir
-from carelake.sources.csv_records import parse_records, read_records
+from carelake.sources.csv_records import first_records, join_lines, parse_records, read_records, store_lines
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -37,6 +37,17 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False, sepa
     return parse_records(read_records(spark, path), [(c, "string") for c in text.columns], csv_options(False) | {"sep": separator})
 
 
+def read_csv_text_and_start(spark: SparkSession, path: str, multi_line: bool, separator: str, rows: int) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_csv_text`, and some of its rows that are found without reading all: at most ``rows``, or from so
+    many lines of each file if fields may hold line breaks."""
+    text = read_csv_text(spark, path, separator=separator)
+    if not multi_line:
+        return text, text.limit(rows)
+    lines, fields = store_lines(spark, path), [(c, "string") for c in text.columns]
+    whole, start = (parse_records(r, fields, csv_options(False) | {"sep": separator}) for r in (join_lines(lines), first_records(lines, rows)))
+    return whole, start
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read a headed CSV, with a declared schema bound by header name or with inferred types.
@@ -121,10 +132,16 @@ def typed_column(name: str, type_name: str) -> Column:
 
 
 def inferred_column(name: str, type_name: str) -> Column:
-    """:func:`typed_column`, but also null if type inference would not take the text for this type."""
+    """:func:`typed_column`, but also null if type inference would not take the text for this type.
+
+    Whole numbers written as Spark writes them need no look at their pattern.
+    """
     patterns = {"int": INT_PATTERN, "bigint": INT_PATTERN, "double": DOUBLE_PATTERN, "timestamp": TIMESTAMP_PATTERN}
-    typed = typed_column(name, type_name)
-    return F.when(F.col(f"`{name}`").rlike(patterns[type_name]), typed) if type_name in patterns else typed
+    text, typed = F.col(f"`{name}`"), typed_column(name, type_name)
+    if type_name not in patterns:
+        return typed
+    fits = text.rlike(patterns[type_name])
+    return F.when((typed.cast("string") == text) | fits if patterns[type_name] == INT_PATTERN else fits, typed)
 
 
 def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:

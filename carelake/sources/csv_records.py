@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.session import ensure_importable_on_workers, work_dir
@@ -43,18 +43,34 @@ def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              ["file", "part", "line", "odd", "ends_odd", "start_even", "start_odd", "value"])
 
 
+def has_odd_quotes(text: str) -> Column:
+    """Whether a quoted field that starts in this text goes on after it, or the other way round."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record of the files at ``path`` as one text (column ``record``), without headers and empty lines.
+    """Each record of the files at ``path`` as one text (column ``record``), without headers and empty lines."""
+    return join_lines(store_lines(spark, path))
 
-    Numbered lines are stored in the shared folder, so that parts stay the same in all later steps. A
-    record must fit in memory.
-    """
+
+def store_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of the files, kept in the shared folder so that parts stay the same in all later steps."""
     ensure_importable_on_workers(spark)
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), "value")
     folder = work_dir(spark, "csv-lines")
     lines.mapInArrow(_number_lines, LINES).write.parquet(folder)
-    lines = spark.read.schema(LINES).parquet(folder)
+    return spark.read.schema(LINES).parquet(folder)
+
+
+def first_records(lines: DataFrame, count: int) -> DataFrame:
+    """The records that lie within the first ``count`` lines of each file, without bringing other lines together."""
+    # Where the last record is cut off, one of its fields is still open.
+    return join_lines(lines.where((F.col("part") == 0) & (F.col("line") < count))).where(~has_odd_quotes("record"))
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The records that numbered lines make up. A record must fit in memory."""
     order = Window.partitionBy("file").orderBy("part")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     ends = lines.groupBy(*PART).agg(F.max(F.struct("line", "ends_odd", "start_even", "start_odd")).alias("last"))

@@ -161,3 +161,20 @@ def test_types_come_from_some_rows_unless_a_later_value_needs_more(spark, monkey
     assert [t for _, t in late.dtypes] == ["bigint", "string", "string", "string", "int"]
     assert even.count() == late.count() == 10
     assert tuple(late.where("a = 3000000000").first()) == (3000000000, "1d", "2150-02-30 00:00:00", "w", 7)
+
+
+def test_first_types_of_records_with_line_breaks_need_only_the_start_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr(layers, "FIRST_ROWS", 6)
+    seen = []
+    monkeypatch.setattr(layers, "infer_types", lambda text: seen.append(sorted(map(tuple, text.collect()))) or infer_types(text))
+    folder = tempfile.mkdtemp(prefix="carelake-raw-")
+    # Made-up notes; the sixth line lies in the third one, whose end must not be taken for other columns.
+    notes = [f'"{i}","note\n,{i}","{i}.5"' for i in range(9)]
+    with open(os.path.join(folder, "NOTES.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(['"id","text","score"', *notes, ""]))
+    target = Target(root=tempfile.mkdtemp(prefix="carelake-lake-"), bronze="b_start", silver="s_start", gold="g_start")
+    layers.load_bronze(spark, folder, target, ["NOTES.csv"])
+    assert seen == [[("0", "note\n,0", "0.5"), ("1", "note\n,1", "1.5")]]
+    stored = spark.table("spark_catalog.b_start.notes_raw")
+    assert [t for _, t in stored.dtypes] == ["int", "string", "double"]
+    assert sorted(map(tuple, stored.collect())) == [(i, f"note\n,{i}", i + 0.5) for i in range(9)]

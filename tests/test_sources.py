@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carelake.functions.parsing import parse_int, parse_timestamp
 from carelake.sources.catalog import overwrite_table, read_table, register_external
-from carelake.sources.csv import infer_types, read_csv, read_csv_text
+from carelake.sources.csv import infer_types, inferred_column, read_csv, read_csv_text
 
 
 def _write(folder, name, text):
@@ -98,6 +98,14 @@ def test_registering_over_a_managed_table_keeps_its_files(spark):
     spark.sql(f"DROP TABLE {name}")
 
 
+def test_inferred_numbers_are_plain_digits(spark):
+    texts = ["7", "-7", "+7", "007", "-0", " 7", "7 ", "\t7", "7\n", "7.0", "3000000000", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "n string")
+    got = df.select(inferred_column("n", "int"), inferred_column("n", "bigint")).collect()
+    assert [r[0] for r in got] == [7, -7, 7, 7, 0] + [None] * 8
+    assert [r[1] for r in got] == [7, -7, 7, 7, 0] + [None] * 5 + [3000000000, None, None]
+
+
 def test_text_with_a_line_break_at_its_end_is_not_parsed(spark):
     df = spark.createDataFrame([("42\n", "2150-01-02\n"), ("42", "2150-01-02")], "i string, t string")
     assert [tuple(r) for r in df.select(parse_int("i").isNull(), parse_timestamp("t").isNull()).collect()] == [(True, True), (False, False)]
